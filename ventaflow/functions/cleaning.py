@@ -4,6 +4,11 @@ Extract cells arrive as raw text. Codes and months become integers, amounts
 become whole currency units, and a few spreadsheet spellings of "missing"
 become null. All rules are Catalyst expressions, so they run inside
 whole-stage code generation with no Python worker.
+
+Each rule is one small expression with a single regular-expression extract
+per cell. For a named column it is built from SQL text (one parse instead of
+one gateway call per literal); for an arbitrary Column the same rule is built
+with the Column API.
 """
 
 from __future__ import annotations
@@ -17,30 +22,51 @@ from pyspark.sql import functions as F
 # one of these (exactly) is read as null.
 MISSING_TOKENS = ("N/A", "#N/A", "NA", "NULL", "null", "NaN", "nan", "n/a", "None", "<NA>")
 
-# The first run of minus signs followed by digits; group 1 is the signs.
-_SIGNED_INT = r"(-*)([0-9]+)"
+# The first run of minus signs followed by digits.
+_SIGNED_INT = "-*[0-9]+"
+_TOKENS_SQL = ", ".join("'" + t + "'" for t in MISSING_TOKENS)
+_NULL = "CAST(NULL AS BIGINT)"
+_ZERO = "CAST(0 AS BIGINT)"
 
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def null_tokens(c: str | Column) -> Column:
-    """The cell text, with the missing-value tokens turned into null."""
-    c = _col(c)
-    return F.when(~c.isin(*MISSING_TOKENS) | c.isNull(), c)
+def _ident(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _signed_int_sql(text: str, blank: str) -> str:
+    """SQL for the first signed integer in ``text``: ``blank`` for null or
+    empty text, 0 when there are no digits, null for two or more '-' or a
+    64-bit overflow. The sign count is read off the single regex match."""
+    m = f"regexp_extract({text}, '{_SIGNED_INT}', 0)"
+    return (
+        f"CASE WHEN {text} IS NULL OR {text} = '' THEN {blank} "
+        f"WHEN {m} = '' THEN {_ZERO} "
+        f"WHEN startswith({m}, '--') THEN {_NULL} "
+        f"ELSE try_cast({m} AS BIGINT) END"
+    )
 
 
-def _first_signed_int(text: Column, no_digits: Column) -> Column:
-    signs = F.regexp_extract(text, _SIGNED_INT, 1)
-    digits = F.regexp_extract(text, _SIGNED_INT, 2)
+def _signed_int(text: Column, blank: Column) -> Column:
+    m = F.regexp_extract(text, _SIGNED_INT, 0)
     return (
-        F.when(digits == "", no_digits)
-        .when(F.length(signs) >= 2, F.lit(None).cast("bigint"))
-        .otherwise(F.concat(signs, digits).try_cast("bigint"))
+        F.when(text.isNull() | (text == ""), blank)
+        .when(m == "", F.lit(0).cast("bigint"))
+        .when(m.startswith("--"), F.lit(None).cast("bigint"))
+        .otherwise(m.try_cast("bigint"))
     )
 
 
+def null_tokens(c: str | Column) -> Column:
+    """The cell text, with the missing-value tokens turned into null."""
+    if isinstance(c, str):
+        return F.expr(f"CASE WHEN {_ident(c)} IN ({_TOKENS_SQL}) THEN NULL ELSE {_ident(c)} END")
+    return F.when(~c.isin(*MISSING_TOKENS) | c.isNull(), c)
+
+
 def clean_code(c: str | Column) -> Column:
     """Code or month text to an integer.
 
@@ -49,9 +75,11 @@ def clean_code(c: str | Column) -> Column:
     two or more '-' or a value outside 64 bits gives null. Dots and commas are
     kept, so '03.2026' reads as 3 and 'AC-0042' as -42.
     """
-    text = null_tokens(c)
-    return F.when(text.isNull() | (text == ""), F.lit(None).cast("bigint")).otherwise(
-        _first_signed_int(text, F.lit(0).cast("bigint"))
+    if isinstance(c, str):
+        x = _ident(c)
+        return F.expr(f"CASE WHEN {x} IN ({_TOKENS_SQL}) THEN {_NULL} ELSE {_signed_int_sql(x, _NULL)} END")
+    return F.when(c.isin(*MISSING_TOKENS), F.lit(None).cast("bigint")).otherwise(
+        _signed_int(c, F.lit(None).cast("bigint"))
     )
 
 
@@ -62,10 +90,9 @@ def clean_amount(c: str | Column) -> Column:
     the code rule applies, except that null, empty, a token or text without
     digits gives 0. '1.234,56' reads as 123456 and '(1.200)' as 1200.
     """
-    text = F.regexp_replace(_col(c), "[.,]", "")
-    return F.when(text.isNull() | (text == ""), F.lit(0).cast("bigint")).otherwise(
-        _first_signed_int(text, F.lit(0).cast("bigint"))
-    )
+    if isinstance(c, str):
+        return F.expr(_signed_int_sql(f"regexp_replace({_ident(c)}, '[.,]', '')", _ZERO))
+    return _signed_int(F.regexp_replace(c, "[.,]", ""), F.lit(0).cast("bigint"))
 
 
 def clean_text(c: str | Column) -> Column:

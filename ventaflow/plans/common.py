@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ventaflow.plans import sql_fragments as frag
 from ventaflow.sources import lookup_sheet as sheet
 from ventaflow.sources.extracts import load_extract
 from ventaflow.sources.tables import read_table
@@ -35,25 +36,35 @@ def load_street_sales(spark: SparkSession, folder: str) -> DataFrame:
     return loaded(spark, folder, STREET)
 
 
-@dataclass(frozen=True)
 class Lookups:
-    """The five lookups cut from one lookup sheet."""
+    """The five lookups of one lookup sheet, each cut when first used."""
 
-    products: DataFrame
-    shop_types: DataFrame
-    formats: DataFrame
-    recodes: DataFrame
-    customers: DataFrame
+    def __init__(self, sheet_df: DataFrame):
+        self.sheet = sheet_df
+
+    @cached_property
+    def products(self) -> DataFrame:
+        return sheet.products(self.sheet)
+
+    @cached_property
+    def shop_types(self) -> DataFrame:
+        return sheet.shop_types(self.sheet)
+
+    @cached_property
+    def formats(self) -> DataFrame:
+        return sheet.formats(self.sheet)
+
+    @cached_property
+    def recodes(self) -> DataFrame:
+        return sheet.agent_recodes(self.sheet)
+
+    @cached_property
+    def customers(self) -> DataFrame:
+        return sheet.customers(self.sheet)
 
     @classmethod
     def from_sheet(cls, s: DataFrame) -> Lookups:
-        return cls(
-            products=sheet.products(s),
-            shop_types=sheet.shop_types(s),
-            formats=sheet.formats(s),
-            recodes=sheet.agent_recodes(s),
-            customers=sheet.customers(s),
-        )
+        return cls(s)
 
 
 def lookup_sheet(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,3 +98,15 @@ def lookup_agent_recodes(spark: SparkSession, folder: str) -> DataFrame:
 def lookup_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Customer block: name and sales office per agent code."""
     return sheet.customers(lookup_sheet(spark, folder))
+
+
+# ---- reference SQL (DuckDB) stating what the queries above return ---------
+
+LOAD_PURCHASES_SQL = frag.statement([], "SELECT * FROM load_purchases")
+LOAD_DIRECT_SALES_SQL = frag.statement([], "SELECT * FROM load_direct_sales")
+LOAD_STREET_SALES_SQL = frag.statement([], "SELECT * FROM load_street_sales")
+LOOKUP_PRODUCTS_SQL = frag.statement([], "SELECT * FROM lk_products")
+LOOKUP_SHOP_TYPES_SQL = frag.statement([], "SELECT * FROM lk_shop_types")
+LOOKUP_FORMATS_SQL = frag.statement([], "SELECT * FROM lk_formats")
+LOOKUP_AGENT_RECODES_SQL = frag.statement([], "SELECT * FROM lk_recodes")
+LOOKUP_CUSTOMERS_SQL = frag.statement([], "SELECT * FROM lk_customers")

@@ -13,6 +13,7 @@ from ventaflow.operators import allocate as alloc
 from ventaflow.operators.enrich import normalize_products as normalize
 from ventaflow.operators.enrich import recode_agents
 from ventaflow.operators.lookup import lookup_replace
+from ventaflow.plans import sql_fragments as frag
 from ventaflow.plans.common import Lookups, load_purchases, lookups
 from ventaflow.spec import (
     ACTUAL,
@@ -230,3 +231,95 @@ def clean_text(spark: SparkSession, folder: str) -> DataFrame:
 def drop_all_zero(spark: SparkSession, folder: str) -> DataFrame:
     """Purchases lines whose three cleaned amounts are not all zero."""
     return agg.drop_all_zero(load_purchases(spark, folder), MEASURES).select(*LINE_KEY, *MEASURES)
+
+
+# ---- reference SQL (DuckDB) stating what the queries above return ---------
+
+_K = frag.GROUP_KEYS
+NORMALIZE_PRODUCTS_SQL = frag.statement(
+    [frag.normalized_cte("norm_purchases", "load_purchases")],
+    f"SELECT src_file, src_line, {frag.PRODUCT_SQL}, mapped FROM norm_purchases",
+)
+ENRICH_PURCHASES_SQL = frag.statement(
+    frag.PURCHASE_ENRICH, f"SELECT src_file, src_line, cod_agente, agente, {frag.PRODUCT_SQL} FROM enr_purchases"
+)
+GROUP_SUM_SQL = frag.statement(frag.PURCHASE_GROUPS, "SELECT * FROM groups")
+GROUP_SUM_NONZERO_SQL = frag.statement(
+    frag.PURCHASE_GROUPS, f"SELECT {_K}, sum_venta_actual FROM groups WHERE sum_venta_actual <> 0"
+)
+CLASSIFY_ROWS_SQL = frag.statement(frag.CLASSIFIED, "SELECT * FROM classified")
+SHARE_OF_TOTAL_SQL = frag.statement(
+    frag.CLASSIFIED,
+    f"SELECT {_K}, CAST(v AS DOUBLE) / sum(v) OVER (PARTITION BY oficina_venta, cod_agente, sector, mes) AS share "
+    "FROM classified WHERE role = 'recipient'",
+)
+ALLOCATE_PRORATA_SQL = frag.statement(
+    frag.CLASSIFIED,
+    f"SELECT {_K}, role, value FROM (SELECT *, CASE WHEN role = 'recipient' THEN CAST(v AS DOUBLE) * (1 + p / t) "
+    "WHEN role = 'negative' THEN CAST(v AS DOUBLE) WHEN role = 'pool' AND t = 0 THEN CAST(v AS DOUBLE) END AS value "
+    "FROM (SELECT *, sum(CASE WHEN role = 'recipient' THEN v ELSE 0 END) OVER w AS t, "
+    "sum(CASE WHEN role = 'pool' THEN v ELSE 0 END) OVER w AS p FROM classified WHERE role <> 'excluded' "
+    "WINDOW w AS (PARTITION BY oficina_venta, cod_agente, sector, mes))) WHERE value IS NOT NULL",
+)
+ALLOCATE_HIERARCHICAL_SQL = frag.statement(
+    frag.ALLOCATED, f"SELECT {_K}, role, value FROM alloc WHERE value IS NOT NULL"
+)
+ORPHAN_POOLS_SQL = frag.statement(
+    frag.CLASSIFIED,
+    "SELECT oficina_venta, cod_agente, sector, mes, sum(v) FILTER (WHERE role = 'pool') AS pool_total "
+    "FROM classified GROUP BY ALL HAVING count(*) FILTER (WHERE role = 'pool') > 0 "
+    "AND sum(v) FILTER (WHERE role = 'pool') <> 0 AND count(*) FILTER (WHERE role = 'recipient') = 0",
+)
+ESCALATED_ROWS_SQL = frag.statement(
+    frag.ALLOCATED, f"SELECT {_K}, v, CAST(pool_level AS INTEGER) AS level FROM alloc WHERE role = 'pool'"
+)
+UNALLOCATED_RESIDUAL_SQL = frag.statement(
+    frag.ALLOCATED,
+    f"SELECT {_K}, v, 'sin receptor' AS description FROM alloc WHERE role = 'pool' AND pool_level IS NULL",
+)
+MERGE_MEASURES_SQL = frag.statement(
+    frag.ALLOCATED
+    + [
+        f"classified_prev AS (SELECT {_K}, sum_venta_anterior AS v, {frag.role_sql('sum_venta_anterior')} AS role "
+        "FROM groups)",
+        frag.hierarchical_cte("alloc_prev", "classified_prev", frag.PURCHASE_LEVEL_SQL, _K),
+    ],
+    f"SELECT {', '.join('c.' + k.strip() for k in _K.split(','))}, c.value AS ventas, "
+    "coalesce(p.value, 0.0) AS ventas_anterior, g.sum_venta_ppto AS ppto FROM alloc c "
+    "LEFT JOIN (SELECT * FROM alloc_prev WHERE value IS NOT NULL) p USING ("
+    + _K + ") JOIN groups g USING (" + _K + ") WHERE c.value IS NOT NULL",
+)
+BUDGET_VS_ACTUAL_SQL = frag.statement(
+    frag.PURCHASE_GROUPS,
+    "SELECT oficina_venta, sector, mes, actual, budget, prior, CASE WHEN budget <> 0 THEN actual / budget END "
+    "AS achievement, CASE WHEN prior <> 0 THEN actual / prior - 1 END AS growth FROM (SELECT oficina_venta, "
+    "sector, mes, CAST(sum(sum_venta_actual) AS BIGINT) AS actual, CAST(sum(sum_venta_ppto) AS BIGINT) AS budget, "
+    "CAST(sum(sum_venta_anterior) AS BIGINT) AS prior FROM groups GROUP BY ALL)",
+)
+UNASSIGNED_SHARE_BY_OFFICE_SQL = frag.statement(
+    frag.CLASSIFIED,
+    "SELECT oficina_venta, pool, total, CASE WHEN total <> 0 THEN pool / total END AS share, pool_groups FROM ("
+    "SELECT oficina_venta, CAST(coalesce(sum(v) FILTER (WHERE role = 'pool'), 0) AS BIGINT) AS pool, "
+    "CAST(sum(v) AS BIGINT) AS total, count(*) FILTER (WHERE role = 'pool') AS pool_groups "
+    "FROM classified WHERE role <> 'excluded' GROUP BY ALL)",
+)
+RECONCILE_TOTALS_SQL = frag.statement(
+    frag.ALLOCATED,
+    "SELECT oficina_venta, total_in, total_out, residual, total_in - total_out - residual AS diff, "
+    "abs(total_in - total_out - residual) <= 1000 AS ok FROM (SELECT oficina_venta, "
+    "CAST(sum(v) AS BIGINT) AS total_in, coalesce(sum(value), 0.0) AS total_out, "
+    "CAST(coalesce(sum(v) FILTER (WHERE role = 'pool' AND pool_level IS NULL), 0) AS BIGINT) AS residual "
+    "FROM alloc GROUP BY ALL)",
+)
+COMPOSITE_KEY_SQL = frag.statement(
+    [], "SELECT src_file, src_line, sector || categoria || sub_categoria || linea || marca AS clave FROM load_purchases"
+)
+CLEAN_TEXT_SQL = frag.statement(
+    [], "SELECT src_file, src_line, coalesce(barrio, '') AS barrio, coalesce(nombre_comercial, '') AS nombre_comercial "
+    "FROM load_purchases"
+)
+DROP_ALL_ZERO_SQL = frag.statement(
+    [],
+    "SELECT src_file, src_line, venta_nta_acum_anio_actual, ppto_nta_acum_anio_actual, venta_nta_acum_anio_anterior "
+    f"FROM load_purchases WHERE {frag.NOT_ALL_ZERO}",
+)
