@@ -10,6 +10,7 @@ from ventaflow.operators import aggregate as agg
 from ventaflow.operators import consolidate as cons
 from ventaflow.operators.quality import reconcile
 from ventaflow.plans import purchases as purch
+from ventaflow.plans import sql_fragments as frag
 from ventaflow.plans import street
 from ventaflow.spec import (
     ACTUAL,
@@ -133,3 +134,37 @@ def consolidated(purchase_groups: DataFrame, enriched_street: DataFrame) -> Data
 def consolidated_report(spark: SparkSession, folder: str) -> DataFrame:
     """Allocated purchases with budget, split by street mix, with attributes."""
     return consolidated(purch.purchase_groups(spark, folder), street.enriched_street(spark, folder))
+
+
+# ---- reference SQL (DuckDB) stating what the queries above return ---------
+
+_ATTR = "canal, sub_canal, trans_canal, trans_sub_canal, trans_segmento"
+CLAMPED_WEIGHTS_SQL = frag.statement(frag.WEIGHTS, "SELECT * FROM clamped")
+ATTACH_FIRST_ATTRIBUTES_SQL = frag.statement(frag.WEIGHTS, "SELECT * FROM first_attrs")
+_FACTS = [f"facts AS (SELECT {frag.K_SQL}, mes, sum_venta_actual AS v FROM groups)"]
+SPLIT_BY_WEIGHTS_SQL = frag.statement(
+    frag.PURCHASE_GROUPS + frag.WEIGHTS + _FACTS + frag.split_ctes("facts"), "SELECT * FROM split"
+)
+FALLBACK_SHARE_SQL = frag.statement(
+    frag.PURCHASE_GROUPS + frag.WEIGHTS + _FACTS,
+    "SELECT oficina_venta, total, fallback, rows_total, rows_fallback, CASE WHEN total <> 0 THEN fallback / total END "
+    "AS share FROM (SELECT oficina_venta, CAST(sum(v) AS BIGINT) AS total, CAST(coalesce(sum(v) FILTER (WHERE fb), 0) "
+    "AS BIGINT) AS fallback, count(*) AS rows_total, count(*) FILTER (WHERE fb) AS rows_fallback FROM (SELECT f.*, "
+    f"NOT EXISTS (SELECT 1 FROM clamped w WHERE w.total_weight > 0 AND {frag.K_JOIN}) AS fb FROM facts f) GROUP BY ALL)",
+)
+RECONCILE_CONSOLIDATION_SQL = frag.statement(
+    frag.PURCHASE_GROUPS + frag.WEIGHTS + _FACTS + frag.split_ctes("facts"),
+    "SELECT oficina_venta, before, after, CASE WHEN before <> 0 THEN abs(before - after) / abs(before) END AS rel_diff, "
+    "CASE WHEN before = 0 THEN after = 0 ELSE abs(before - after) / abs(before) <= 0.01 END AS ok FROM ("
+    "SELECT oficina_venta, CAST(coalesce(b.before, 0) AS BIGINT) AS before, coalesce(a.after, 0.0) AS after FROM "
+    "(SELECT oficina_venta, sum(sum_venta_actual) AS before FROM groups GROUP BY ALL) b FULL JOIN "
+    "(SELECT oficina_venta, sum(ventas) AS after FROM split GROUP BY ALL) a USING (oficina_venta))",
+)
+CONSOLIDATED_CURRENT_YEAR_SQL = frag.statement(
+    frag.ALLOCATED
+    + frag.WEIGHTS
+    + [f"facts AS (SELECT {frag.K_SQL}, mes, value AS v FROM alloc WHERE value IS NOT NULL)"]
+    + frag.split_ctes("facts"),
+    f"SELECT s.*, {', '.join('a.' + c.strip() for c in _ATTR.split(','))} FROM split s "
+    "LEFT JOIN first_attrs a USING (tipologia)",
+)

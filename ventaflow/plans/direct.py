@@ -13,6 +13,7 @@ from ventaflow.operators import allocate as alloc
 from ventaflow.operators.enrich import normalize_products
 from ventaflow.operators.lookup import lookup_switch
 from ventaflow.operators.quality import null_column_alerts
+from ventaflow.plans import sql_fragments as frag
 from ventaflow.plans.common import Lookups, load_direct_sales, lookups
 from ventaflow.spec import (
     ACTUAL,
@@ -118,3 +119,39 @@ def alert_missing_values(spark: SparkSession, folder: str) -> DataFrame:
 def direct_report(spark: SparkSession, folder: str) -> DataFrame:
     """Direct sales report with current and prior year allocated."""
     return report(enriched_direct(spark, folder))
+
+
+# ---- reference SQL (DuckDB) stating what the queries above return ---------
+
+ENRICH_DIRECT_SQL = frag.statement(frag.DIRECT_ENRICH, f"SELECT {frag.DIRECT_COLUMNS} FROM enr_direct")
+ALERT_MISSING_VALUES_SQL = frag.statement(
+    frag.DIRECT_ENRICH,
+    "SELECT src_file, src_line, nc AS null_columns FROM (SELECT src_file, src_line, list_filter(["
+    + ", ".join(f"CASE WHEN {c.strip()} IS NULL THEN '{c.strip()}' END" for c in frag.DIRECT_COLUMNS.split(","))
+    + "], lambda x: x IS NOT NULL) AS nc FROM enr_direct) WHERE len(nc) > 0",
+)
+_DG = (
+    "cod_oficina, oficina_venta, canal, sub_canal, tipologia, trans_canal, trans_sub_canal, trans_segmento, "
+    "trans_agrupacion, trans_formato, sector, categoria, sub_categoria, linea, marca, mes"
+)
+_DL = [
+    "oficina_venta, trans_segmento, trans_agrupacion, trans_formato, sector, mes",
+    "oficina_venta, trans_segmento, trans_agrupacion, trans_formato, sector",
+    "oficina_venta, sector",
+]
+DIRECT_REPORT_SQL = frag.statement(
+    frag.DIRECT_ENRICH
+    + [
+        f"dgroups AS (SELECT {_DG}, CAST(sum(coalesce(venta_nta_acum_anio_actual, 0)) AS BIGINT) AS v_cur, "
+        "CAST(sum(coalesce(venta_nta_acum_anio_anterior, 0)) AS BIGINT) AS v_prev FROM enr_direct "
+        f"WHERE {frag.NOT_ALL_ZERO} AND " + " AND ".join(f"{k.strip()} IS NOT NULL" for k in _DG.split(","))
+        + f" GROUP BY {_DG})",
+        f"dcur AS (SELECT {_DG}, v_cur AS v, {frag.role_sql('v_cur')} AS role FROM dgroups)",
+        f"dprev AS (SELECT {_DG}, v_prev AS v, {frag.role_sql('v_prev')} AS role FROM dgroups)",
+        frag.hierarchical_cte("acur", "dcur", _DL, _DG),
+        frag.hierarchical_cte("aprev", "dprev", _DL, _DG),
+    ],
+    f"SELECT {', '.join('c.' + k.strip() for k in _DG.split(','))}, c.value AS sum_venta_actual, "
+    f"coalesce(p.value, 0.0) AS sum_venta_anterior FROM acur c LEFT JOIN (SELECT * FROM aprev WHERE value IS NOT NULL) p "
+    f"USING ({_DG}) WHERE c.value IS NOT NULL",
+)

@@ -14,6 +14,7 @@ from ventaflow.functions import predicates as pred
 from ventaflow.operators.lookup import lookup_overwrite as overwrite
 from ventaflow.operators.lookup import lookup_replace as replace
 from ventaflow.operators.lookup import lookup_replace_where as replace_where
+from ventaflow.plans import sql_fragments as frag
 from ventaflow.plans.common import load_purchases, lookup_sheet, lookups, raw
 from ventaflow.sources.extracts import data_lines
 from ventaflow.spec import BUNDLE, LINE_KEY, MEASURES, PURCHASES, SHOP_TYPE_BLOCK
@@ -119,3 +120,75 @@ def lookup_replace_where(spark: SparkSession, folder: str) -> DataFrame:
         mask=F.col("cod_oficina").isNull(),
     )
     return df.select(*LINE_KEY, "cod_oficina", "oficina_venta")
+
+
+# ---- reference SQL (DuckDB) stating what the queries above return ---------
+
+_STRIP = "regexp_replace({}, '^\\s+|\\s+$', '', 'g')"
+FILTER_COMPARE_SQL = frag.statement(
+    [], "SELECT src_file, src_line, tipologia FROM load_purchases WHERE tipologia IS DISTINCT FROM 'Tienda Mixta'"
+)
+FILTER_COMPOUND_SQL = frag.statement([], "SELECT src_file, src_line, mes FROM load_purchases WHERE mes = 6 OR mes < 6")
+FILTER_REGEX_SQL = frag.statement(
+    [], "SELECT src_file, src_line, sub_categoria FROM load_purchases WHERE regexp_matches(sub_categoria, '(?i)amarr')"
+)
+FILTER_CRITERIA_SQL = frag.statement(
+    [],
+    "SELECT src_file, src_line, sector, tipologia, venta_nta_acum_anio_actual FROM load_purchases WHERE "
+    "coalesce(contains(lower(sector), 'lacteos') AND venta_nta_acum_anio_actual > 0, false) OR "
+    "coalesce(tipologia = 'Drogueria' AND barrio IS NOT NULL, false)",
+)
+FIRST_N_MATCHES_SQL = frag.statement(
+    [],
+    "SELECT src_file, src_line, nombre_comercial FROM load_purchases WHERE starts_with("
+    + _STRIP.format("nombre_comercial") + ", 'Tienda') ORDER BY src_file, src_line LIMIT 10",
+)
+FLAG_EMPTY_OR_ZERO_SQL = frag.statement(
+    [
+        "raw_lines AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY src_file, src_line) AS __rn "
+        "FROM purchases WHERE src_line >= 3) WHERE __rn = 1)",
+        "ez AS (SELECT src_file, src_line, "
+        + " AND ".join(
+            f"coalesce({_STRIP.format(m)} IN ('', '0'), true)"
+            for m in ("venta_nta_acum_anio_actual", "ppto_nta_acum_anio_actual", "venta_nta_acum_anio_anterior")
+        )
+        + " AS e FROM raw_lines)",
+    ],
+    "SELECT src_file, src_line, e AS empty_or_zero, NOT e AS not_empty_or_zero FROM ez",
+)
+FLAG_BLANK_ROWS_SQL = (
+    "SELECT fila, "
+    + " AND ".join(f"coalesce({_STRIP.format(c)}, '') = ''" for c in SHOP_TYPE_BLOCK)
+    + " AS blank FROM lookup_sheet"
+)
+FLAG_PREFIX_SQL = frag.statement(
+    [],
+    "SELECT src_file, src_line, coalesce(starts_with(" + _STRIP.format("nombre_comercial") + ", 'Tienda') OR "
+    "starts_with(" + _STRIP.format("nombre_comercial") + ", 'Super'), false) AS starts FROM load_purchases",
+)
+FLAG_CONTAINS_SQL = frag.statement(
+    [],
+    "SELECT src_file, src_line, coalesce(contains(lower(agente), 'mayorista') OR contains(lower(agente), 'central'), "
+    "false) AS contains FROM load_purchases",
+)
+FLAG_NOT_CONTAINS_SQL = frag.statement(
+    [],
+    "SELECT src_file, src_line, NOT coalesce(contains(lower(agente), 'mayorista') OR contains(lower(agente), "
+    "'central'), false) AS not_contains FROM load_purchases",
+)
+LOOKUP_REPLACE_SQL = frag.statement(
+    [],
+    "SELECT p.src_file, p.src_line, p.cod_agente AS original_cod_agente, coalesce(r.cod_ac_reemplazar, p.cod_agente) "
+    "AS cod_agente FROM load_purchases p LEFT JOIN lk_recodes r ON r.actual_codigo_ac = p.cod_agente",
+)
+LOOKUP_OVERWRITE_SQL = frag.statement(
+    [],
+    "SELECT p.src_file, p.src_line, p.cod_agente, c.nombre_cliente AS agente FROM load_purchases p "
+    "LEFT JOIN lk_customers c ON c.codigo_cliente = p.cod_agente",
+)
+LOOKUP_REPLACE_WHERE_SQL = frag.statement(
+    [],
+    "SELECT p.src_file, p.src_line, p.cod_oficina, CASE WHEN p.cod_oficina IS NULL THEN c.oficina_ventas_ecom "
+    "ELSE p.oficina_venta END AS oficina_venta FROM load_purchases p "
+    "LEFT JOIN lk_customers c ON c.codigo_cliente = p.cod_agente",
+)

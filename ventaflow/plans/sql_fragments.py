@@ -197,3 +197,82 @@ ALLOCATED = CLASSIFIED + [hierarchical_cte("alloc", "classified", PURCHASE_LEVEL
 def statement(ctes: list[str], body: str) -> str:
     """A full statement: every fragment as a CTE, then ``body``."""
     return "WITH " + ",\n".join([*LOADS, *LOOKUPS, *ctes]) + "\n" + body
+
+
+STREET_ENRICH = [
+    normalized_cte("norm_street", "load_street_sales"),
+    "street_st AS (SELECT n.*, s.canal_transformado AS trans_canal, s.subcanal_transformado AS trans_sub_canal, "
+    "s.segmento_transformado AS trans_segmento FROM norm_street n LEFT JOIN lk_shop_types s ON s.tipologia = n.tipologia)",
+    "street_def AS (SELECT * REPLACE ("
+    + ", ".join(
+        f"CASE WHEN contains(lower(tipologia), 'sin asignar') THEN '{v}' ELSE {c} END AS {c}"
+        for c, v in (
+            ("cod_canal", "T"), ("canal", "Tradicional"), ("cod_sub_canal", "TD"), ("sub_canal", "Tiendas"),
+            ("cod_tipologia", "TG"), ("tipologia", "Tienda Mixta"),
+        )
+    )
+    + ") FROM street_st)",
+    "street_rc AS (SELECT s.* EXCLUDE (cod_agente_comercial), coalesce(r.cod_ac_reemplazar, s.cod_agente_comercial) "
+    "AS cod_agente_comercial FROM street_def s LEFT JOIN lk_recodes r ON r.actual_codigo_ac = s.cod_agente_comercial)",
+    "enr_street AS (SELECT s.*, c.nombre_cliente AS nombre_ac, c.oficina_ventas_ecom AS oficina_venta "
+    "FROM street_rc s LEFT JOIN lk_customers c ON c.codigo_cliente = s.cod_agente_comercial)",
+]
+
+STREET_COLUMNS = (
+    "src_file, src_line, cod_canal, canal, cod_sub_canal, sub_canal, cod_tipologia, tipologia, cod_agente_comercial, "
+    "nombre_ac, oficina_venta, trans_canal, trans_sub_canal, trans_segmento, sector, categoria, sub_categoria, linea, "
+    "marca, mes, venta_nta_acum_anio_actual, ppto_nta_acum_anio_actual, venta_nta_acum_anio_anterior"
+)
+
+DIRECT_ENRICH = [
+    normalized_cte("norm_direct", "load_direct_sales"),
+    "enr_direct AS (SELECT d.* EXCLUDE (u), "
+    "CASE WHEN u THEN s.canal_transformado ELSE f.canal_transformado2 END AS trans_canal, "
+    "CASE WHEN u THEN s.subcanal_transformado ELSE f.subcanal_transformado2 END AS trans_sub_canal, "
+    "CASE WHEN u THEN s.segmento_transformado ELSE f.segmento2 END AS trans_segmento, "
+    "CASE WHEN u THEN '-' ELSE f.agrupacion END AS trans_agrupacion, "
+    "CASE WHEN u THEN '-' ELSE f.formato END AS trans_formato "
+    "FROM (SELECT *, coalesce(contains(lower(formato), 'sin asignar'), false) AS u FROM norm_direct) d "
+    "LEFT JOIN lk_shop_types s ON s.tipologia = d.tipologia LEFT JOIN lk_formats f ON f.formato_orig = d.formato)",
+]
+
+DIRECT_COLUMNS = (
+    "src_file, src_line, cod_oficina, oficina_venta, canal, sub_canal, tipologia, formato, trans_canal, "
+    "trans_sub_canal, trans_segmento, trans_agrupacion, trans_formato, sector, categoria, sub_categoria, linea, "
+    "marca, mes, venta_nta_acum_anio_actual, ppto_nta_acum_anio_actual, venta_nta_acum_anio_anterior"
+)
+
+K_SQL = "oficina_venta, cod_agente, sector, categoria, sub_categoria, linea, marca"
+K_STREET_SQL = "oficina_venta, cod_agente_comercial, sector, categoria, sub_categoria, linea, marca"
+K_JOIN = (
+    "f.oficina_venta = w.oficina_venta AND f.cod_agente = w.cod_agente_comercial AND f.sector = w.sector "
+    "AND f.categoria = w.categoria AND f.sub_categoria = w.sub_categoria AND f.linea = w.linea AND f.marca = w.marca"
+)
+
+WEIGHTS = STREET_ENRICH + [
+    "cw AS (SELECT " + K_STREET_SQL + ", tipologia, CAST(greatest(sum(coalesce(venta_nta_acum_anio_actual, 0)), 0) "
+    "AS BIGINT) AS weight FROM enr_street WHERE " + NOT_ALL_ZERO + " AND "
+    + " AND ".join(f"{k.strip()} IS NOT NULL" for k in (K_STREET_SQL + ", tipologia").split(","))
+    + " GROUP BY ALL)",
+    "clamped AS (SELECT *, CAST(sum(weight) OVER (PARTITION BY " + K_STREET_SQL + ") AS BIGINT) AS total_weight FROM cw)",
+    "first_attrs AS (SELECT tipologia, canal, sub_canal, trans_canal, trans_sub_canal, trans_segmento FROM ("
+    "SELECT *, row_number() OVER (PARTITION BY tipologia ORDER BY src_file, src_line) AS __rn FROM enr_street "
+    "WHERE " + NOT_ALL_ZERO + " AND tipologia IS NOT NULL) WHERE __rn = 1)",
+]
+
+
+def split_ctes(facts: str) -> list[str]:
+    """Split ``facts`` (K, mes, v) across shop types by the clamped weights."""
+    fk = ", ".join("f." + k.strip() for k in K_SQL.split(","))
+    return [
+        "pos AS (SELECT * FROM clamped WHERE total_weight > 0)",
+        f"split_rows AS (SELECT {fk}, f.mes, w.tipologia, CAST(f.v AS DOUBLE) * w.weight / w.total_weight AS ventas "
+        f"FROM {facts} f JOIN pos w ON {K_JOIN} UNION ALL SELECT {fk}, f.mes, 'Tienda Mixta' AS tipologia, "
+        f"CAST(f.v AS DOUBLE) AS ventas FROM {facts} f WHERE NOT EXISTS (SELECT 1 FROM pos w WHERE {K_JOIN}))",
+        "split AS (SELECT " + K_SQL + ", mes, tipologia, sum(ventas) AS ventas FROM split_rows GROUP BY ALL "
+        "HAVING sum(ventas) <> 0)",
+    ]
+
+
+def statement_recursive(ctes: list[str], body: str) -> str:
+    return "WITH RECURSIVE " + ",\n".join([*LOADS, *LOOKUPS, *ctes]) + "\n" + body

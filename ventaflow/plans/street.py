@@ -11,6 +11,7 @@ from ventaflow.operators import aggregate as agg
 from ventaflow.operators.enrich import normalize_products, recode_agents
 from ventaflow.operators.lookup import lookup_enrich, lookup_overwrite
 from ventaflow.operators.quality import null_column_alerts
+from ventaflow.plans import sql_fragments as frag
 from ventaflow.plans.common import Lookups, load_street_sales, lookups
 from ventaflow.spec import (
     LINE_KEY,
@@ -114,3 +115,36 @@ def lookup_enrich_street(spark: SparkSession, folder: str) -> DataFrame:
         default="-",
     )
     return df.select(*LINE_KEY, "cod_agente_comercial", "nombre_ac", "oficina_venta")
+
+
+# ---- reference SQL (DuckDB) stating what the queries above return ---------
+
+ENRICH_STREET_SQL = frag.statement(frag.STREET_ENRICH, f"SELECT {frag.STREET_COLUMNS} FROM enr_street")
+_SG = (
+    "oficina_venta, canal, sub_canal, tipologia, cod_agente_comercial, nombre_ac, trans_canal, trans_sub_canal, "
+    "trans_segmento, sector, categoria, sub_categoria, linea, marca, mes"
+)
+STREET_REPORT_SQL = frag.statement(
+    frag.STREET_ENRICH,
+    f"SELECT {_SG}, CAST(sum(coalesce(venta_nta_acum_anio_actual, 0)) AS BIGINT) AS sum_venta_actual, "
+    "CAST(sum(coalesce(ppto_nta_acum_anio_actual, 0)) AS BIGINT) AS sum_venta_ppto, "
+    "CAST(sum(coalesce(venta_nta_acum_anio_anterior, 0)) AS BIGINT) AS sum_venta_anterior FROM enr_street "
+    f"WHERE {frag.NOT_ALL_ZERO} AND "
+    + " AND ".join(f"{k.strip()} IS NOT NULL" for k in _SG.split(","))
+    + f" GROUP BY {_SG}",
+)
+OVERRIDE_WHERE_SQL = frag.statement(
+    [],
+    "SELECT src_file, src_line, "
+    + ", ".join(
+        f"CASE WHEN contains(lower(tipologia), 'sin asignar') THEN '{v}' ELSE {c} END AS {c}"
+        for c, v in STREET_DEFAULTS.items()
+    )
+    + " FROM load_street_sales",
+)
+LOOKUP_ENRICH_STREET_SQL = frag.statement(
+    [],
+    "SELECT s.src_file, s.src_line, s.cod_agente_comercial, CASE WHEN c.codigo_cliente IS NULL THEN '-' "
+    "ELSE c.nombre_cliente END AS nombre_ac, CASE WHEN c.codigo_cliente IS NULL THEN '-' ELSE c.oficina_ventas_ecom "
+    "END AS oficina_venta FROM load_street_sales s LEFT JOIN lk_customers c ON c.codigo_cliente = s.cod_agente_comercial",
+)
