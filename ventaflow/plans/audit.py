@@ -15,6 +15,7 @@ from ventaflow.operators.lookup import join_coalesce as coalesce_join
 from ventaflow.operators.lookup import sized_broadcast
 from ventaflow.operators.recode import chain_issues, resolve_chains
 from ventaflow.plans import purchases as purch
+from ventaflow.plans import sql_fragments as frag
 from ventaflow.plans import street
 from ventaflow.plans.common import load_purchases, load_street_sales, loaded, lookups, raw
 from ventaflow.sources.landing import route
@@ -259,3 +260,141 @@ def route_files(spark: SparkSession, folder: str) -> DataFrame:
         "file_path", "feed", "last_received_at", "uploads"
     )
 
+
+
+# ---- reference SQL (DuckDB) stating what the queries above return ---------
+
+
+def _feeds_union(select: str) -> str:
+    """``select`` (with {table}, {feed}, {hdr}) over the three extracts."""
+    parts = [
+        select.format(table=s.table, feed=s.feed, hdr=s.header_lines) for s in FEEDS.values()
+    ]
+    return " UNION ALL ".join(f"({p})" for p in parts)
+
+
+DUPLICATE_LINES_SQL = _feeds_union(
+    "SELECT '{feed}' AS feed, src_file, src_line, count(*) AS copies FROM {table} GROUP BY ALL HAVING count(*) > 1"
+)
+FILE_LOAD_AUDIT_SQL = _feeds_union(
+    "SELECT '{feed}' AS feed, src_file, count(*) AS rows, count(*) FILTER (WHERE src_line <= {hdr}) AS header_rows, "
+    "count(DISTINCT src_line) FILTER (WHERE src_line > {hdr}) AS data_lines, "
+    "count(*) - count(DISTINCT src_line) AS repeated_rows, "
+    "(SELECT count(*) FROM (SELECT DISTINCT t2.src_line, t2.venta_nta_acum_anio_actual, t2.ppto_nta_acum_anio_actual, "
+    "t2.venta_nta_acum_anio_anterior FROM {table} t2 WHERE t2.src_file = t.src_file AND t2.src_line > {hdr}) d WHERE "
+    + " OR ".join(f"{frag.amount_sql('d.' + m)} IS NULL" for m in MEASURES)
+    + ") AS bad_amounts, "
+    "(SELECT CAST(coalesce(sum(coalesce(" + frag.amount_sql("d.venta_nta_acum_anio_actual") + ", 0)), 0) AS BIGINT) "
+    "FROM (SELECT DISTINCT t2.src_line, t2.venta_nta_acum_anio_actual FROM {table} t2 WHERE t2.src_file = t.src_file "
+    "AND t2.src_line > {hdr}) d) AS actual_total FROM {table} t GROUP BY src_file"
+)
+LATE_ROWS_SQL = frag.statement(
+    [],
+    "SELECT src_file, file_month, count(*) AS late_lines, CAST(sum(coalesce(venta_nta_acum_anio_actual, 0)) AS BIGINT) "
+    "AS late_amount, min(mes) AS min_mes FROM (SELECT *, try_cast(regexp_extract(src_file, "
+    "'entrada/[0-9]{4}-([0-9]{2})/', 1) AS BIGINT) AS file_month FROM load_purchases) "
+    "WHERE mes IS NOT NULL AND mes < file_month GROUP BY ALL",
+)
+UNKNOWN_AGENTS_SQL = frag.statement(
+    frag.PURCHASE_ENRICH + frag.STREET_ENRICH,
+    "SELECT feed, code, count(*) AS lines, CAST(sum(coalesce(venta_nta_acum_anio_actual, 0)) AS BIGINT) AS amount "
+    "FROM (SELECT 'compra' AS feed, cod_agente AS code, venta_nta_acum_anio_actual FROM enr_purchases UNION ALL "
+    "SELECT 'calle', cod_agente_comercial, venta_nta_acum_anio_actual FROM enr_street) "
+    "WHERE code IS NOT NULL AND code NOT IN (SELECT codigo_cliente FROM lk_customers) GROUP BY ALL",
+)
+UNMAPPED_PRODUCTS_SQL = frag.statement(
+    [frag.normalized_cte("norm_purchases", "(SELECT *, sector || categoria || sub_categoria || linea || marca "
+                         "AS clave FROM load_purchases)")],
+    "SELECT clave, count(*) AS lines, CAST(sum(coalesce(venta_nta_acum_anio_actual, 0)) AS BIGINT) AS amount "
+    "FROM norm_purchases WHERE NOT mapped GROUP BY clave",
+)
+OFFICE_SPELLING_MISMATCH_SQL = frag.statement(
+    frag.PURCHASE_ENRICH,
+    "SELECT p.cod_agente, p.oficina_venta, c.oficina_ventas_ecom AS lookup_office, "
+    "coalesce(lower(trim(p.oficina_venta)) = lower(trim(c.oficina_ventas_ecom)), false) AS same_ignoring_case_space, "
+    "p.lines FROM (SELECT cod_agente, oficina_venta, count(*) AS lines FROM enr_purchases WHERE cod_agente IS NOT NULL "
+    "AND oficina_venta IS NOT NULL GROUP BY ALL) p LEFT JOIN lk_customers c ON c.codigo_cliente = p.cod_agente "
+    "WHERE p.oficina_venta IS DISTINCT FROM c.oficina_ventas_ecom",
+)
+RECODE_CHAINS_SQL = frag.statement(
+    [],
+    "SELECT actual_codigo_ac, cod_ac_reemplazar, issue, next_code FROM (SELECT r.actual_codigo_ac, r.cod_ac_reemplazar, "
+    "CASE WHEN r.cod_ac_reemplazar IS NULL THEN 'sin destino' WHEN r.cod_ac_reemplazar = 0 THEN 'cero' "
+    "WHEN n.actual_codigo_ac IS NOT NULL THEN 'cadena' END AS issue, CASE WHEN r.cod_ac_reemplazar <> 0 THEN "
+    "n.cod_ac_reemplazar END AS next_code FROM lk_recodes r LEFT JOIN lk_recodes n ON n.actual_codigo_ac = "
+    "r.cod_ac_reemplazar AND n.actual_codigo_ac <> r.actual_codigo_ac) WHERE issue IS NOT NULL",
+)
+RECODE_CLOSURE_SQL = frag.statement_recursive(
+    [
+        "edges AS (SELECT actual_codigo_ac AS s, cod_ac_reemplazar AS d FROM lk_recodes WHERE cod_ac_reemplazar "
+        "IS NOT NULL)",
+        "walk(code, cur, hops, path, status) AS (SELECT actual_codigo_ac, actual_codigo_ac, 0, [actual_codigo_ac], "
+        "'active' FROM lk_recodes UNION ALL SELECT w.code, CASE WHEN e.d IS NULL OR list_contains(w.path, e.d) THEN "
+        "w.cur ELSE e.d END, CASE WHEN e.d IS NULL OR list_contains(w.path, e.d) THEN w.hops ELSE w.hops + 1 END, "
+        "CASE WHEN e.d IS NULL OR list_contains(w.path, e.d) THEN w.path ELSE list_append(w.path, e.d) END, "
+        "CASE WHEN e.d IS NULL THEN 'done' WHEN list_contains(w.path, e.d) THEN 'cycle' ELSE 'active' END "
+        "FROM walk w LEFT JOIN edges e ON e.s = w.cur WHERE w.status = 'active')",
+    ],
+    "SELECT code AS actual_codigo_ac, CASE WHEN status = 'cycle' THEN NULL ELSE cur END AS final_code, "
+    "CAST(hops AS INTEGER) AS hops, status = 'cycle' AS cycle FROM walk WHERE status <> 'active'",
+)
+CLEAN_AMOUNTS_SQL = (
+    "SELECT raw, " + frag.amount_sql("raw") + " AS amount FROM (SELECT DISTINCT raw FROM ("
+    + " UNION ALL ".join(
+        f"SELECT {m} AS raw FROM {s.table} WHERE src_line > {s.header_lines}" for s in FEEDS.values() for m in MEASURES
+    )
+    + "))"
+)
+CLEAN_CODES_SQL = (
+    "SELECT raw, " + frag.code_sql("raw") + " AS code FROM (SELECT DISTINCT raw FROM ("
+    + " UNION ALL ".join(
+        f"SELECT {c} AS raw FROM {s.table} WHERE src_line > {s.header_lines}" for s in FEEDS.values() for c in s.codes
+    )
+    + "))"
+)
+UNION_ALL_SQL = frag.statement(
+    [],
+    "SELECT 'compra' AS feed, src_file, src_line, oficina_venta, tipologia, sector, categoria, sub_categoria, linea, "
+    "marca, mes, venta_nta_acum_anio_actual, ppto_nta_acum_anio_actual, venta_nta_acum_anio_anterior FROM "
+    "load_purchases UNION ALL SELECT 'directa', src_file, src_line, oficina_venta, tipologia, sector, categoria, "
+    "sub_categoria, linea, marca, mes, venta_nta_acum_anio_actual, ppto_nta_acum_anio_actual, "
+    "venta_nta_acum_anio_anterior FROM load_direct_sales UNION ALL SELECT 'calle', src_file, src_line, NULL, "
+    "tipologia, sector, categoria, sub_categoria, linea, marca, mes, venta_nta_acum_anio_actual, "
+    "ppto_nta_acum_anio_actual, venta_nta_acum_anio_anterior FROM load_street_sales",
+)
+JOIN_COALESCE_SQL = frag.statement(
+    [],
+    "SELECT coalesce(l.cod_agente, r.cod_agente) AS cod_agente, coalesce(l.mes, r.mes) AS mes, l.compras, "
+    "r.ventas_calle FROM (SELECT cod_agente, mes, CAST(sum(coalesce(venta_nta_acum_anio_actual, 0)) AS BIGINT) "
+    "AS compras FROM load_purchases WHERE cod_agente IS NOT NULL AND mes IS NOT NULL GROUP BY ALL) l FULL JOIN ("
+    "SELECT cod_agente_comercial AS cod_agente, mes, CAST(sum(coalesce(venta_nta_acum_anio_actual, 0)) AS BIGINT) "
+    "AS ventas_calle FROM load_street_sales WHERE cod_agente_comercial IS NOT NULL AND mes IS NOT NULL GROUP BY ALL) r "
+    "ON l.cod_agente = r.cod_agente AND l.mes = r.mes",
+)
+_BUNDLES = [
+    "bundles AS (SELECT l.*, p.clave IS NOT NULL AS mapped FROM load_purchases l LEFT JOIN lk_products p "
+    "ON p.clave = l.sector || l.categoria || l.sub_categoria || l.linea || l.marca)",
+]
+ALERT_UNMAPPED_BUNDLES_SQL = frag.statement(
+    _BUNDLES,
+    f"SELECT src_file, src_line, {frag.PRODUCT_SQL}, venta_nta_acum_anio_actual FROM bundles "
+    "WHERE NOT mapped AND contains(lower(sub_categoria), 'amarr')",
+)
+COLLECT_ALERTS_SQL = frag.statement(
+    _BUNDLES,
+    "SELECT src_file, src_line, 'valor faltante' AS description FROM bundles WHERE "
+    + " OR ".join(f"{c} IS NULL" for c in ("src_file", "src_line", *PURCHASES.columns))
+    + " UNION ALL SELECT src_file, src_line, 'monto invalido' FROM bundles WHERE "
+    + " OR ".join(f"{m} IS NULL" for m in MEASURES)
+    + " UNION ALL SELECT src_file, src_line, 'amarre sin homologar' FROM bundles WHERE NOT mapped AND "
+    "contains(lower(sub_categoria), 'amarr')",
+)
+ROUTE_FILES_SQL = (
+    "SELECT file_path, feed, max(received_at) AS last_received_at, count(*) AS uploads FROM ("
+    + " UNION ALL ".join(
+        f"SELECT file_path, '{feed}' AS feed, received_at FROM landing_files WHERE (contains(file_path, 'csv') "
+        f"OR contains(file_path, 'txt')) AND contains(file_path, '{marker}')"
+        for feed, marker in (("directa", "directa"), ("calle", "calle"), ("compra", "compra"), ("driver", "drive"))
+    )
+    + ") GROUP BY ALL"
+)
