@@ -9,8 +9,9 @@ import pytest
 
 from tests.conftest import assert_frames_match, duck
 from ventaflow.plans import audit, common, consolidated, direct, purchases, selections, street
+from ventaflow.streaming import ingest, totals
 
-MODULES = (common, purchases, street, direct, consolidated, selections, audit)
+MODULES = (common, purchases, street, direct, consolidated, selections, audit, ingest, totals)
 
 
 def _pairs():

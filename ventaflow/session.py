@@ -3,6 +3,7 @@ folder used for checkpoints and stage snapshots."""
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import tempfile
 import uuid
@@ -53,3 +54,9 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, kind: str) -> str:
     """A fresh, unique folder under the shared folder for one run's outputs."""
     return f"{shared_dir(spark)}/{kind}-{uuid.uuid4().hex[:12]}"
+
+
+def run_key(folder: str) -> str:
+    """A stable short key for runs over one input folder, so that a rerun on
+    the same folder finds the checkpoints and snapshots of the earlier one."""
+    return hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
