@@ -91,8 +91,33 @@ def clean_amount(c: str | Column) -> Column:
     digits gives 0. '1.234,56' reads as 123456 and '(1.200)' as 1200.
     """
     if isinstance(c, str):
-        return F.expr(_signed_int_sql(f"regexp_replace({_ident(c)}, '[.,]', '')", _ZERO))
-    return _signed_int(F.regexp_replace(c, "[.,]", ""), F.lit(0).cast("bigint"))
+        return F.expr(_signed_int_sql(f"translate({_ident(c)}, '.,', '')", _ZERO))
+    return _signed_int(F.translate(c, ".,", ""), F.lit(0).cast("bigint"))
+
+
+def signed_int_match(c: str | Column, amount: bool) -> Column:
+    """The first run of '-' signs and digits of a cell ('' when none), after
+    removing '.' and ',' for amounts. Computing it once per cell lets a
+    table-wide cleaning evaluate one regular expression per cell."""
+    text = F.translate(_col(c), ".,", "") if amount else _col(c)
+    return F.regexp_extract(text, _SIGNED_INT, 0)
+
+
+def from_match(c: str | Column, match: str | Column, amount: bool) -> Column:
+    """The cleaned value of cell ``c`` given its ``signed_int_match``."""
+    x, m = _col(c), _col(match)
+    if amount:
+        x = F.translate(x, ".,", "")
+    blank = F.lit(0 if amount else None).cast("bigint")
+    out = (
+        F.when(x.isNull() | (x == ""), blank)
+        .when(m == "", F.lit(0).cast("bigint"))
+        .when(m.startswith("--"), F.lit(None).cast("bigint"))
+        .otherwise(m.try_cast("bigint"))
+    )
+    if not amount:
+        out = F.when(_col(c).isin(*MISSING_TOKENS), F.lit(None).cast("bigint")).otherwise(out)
+    return out
 
 
 def clean_text(c: str | Column) -> Column:

@@ -130,9 +130,9 @@ def allocate(
     """Recipients and negatives of ``df`` with their allocated ``out`` value."""
     fine = list(levels[0])
     g = level_factors(df, levels, [(value, role_col)])
-    rows = df.where(F.col(role_col).isin(RECIPIENT, NEGATIVE))
-    j = _with_factors(rows, g, fine, ["factor_0"])
-    return j.withColumn(out, allocated_value(value, role_col, "factor_0")).drop("factor_0")
+    j = _with_factors(df, g, fine, ["factor_0"])
+    j = j.withColumn(out, allocated_value(value, role_col, "factor_0")).drop("factor_0")
+    return j.where(F.col(out).isNotNull())
 
 
 def pool_levels(

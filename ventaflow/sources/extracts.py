@@ -18,31 +18,49 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ventaflow.functions.cleaning import clean_amount, clean_code, null_tokens
+from ventaflow.functions.cleaning import from_match, null_tokens, signed_int_match
 from ventaflow.spec import LINE_KEY, MEASURES, FeedSpec
 
 
 def data_lines(raw: DataFrame, spec: FeedSpec) -> DataFrame:
     """The file lines after the header lines, each (src_file, src_line) once.
 
-    Copies of a line are identical, so any one may stand for it. Dropping them
-    is a hash aggregate on the line key: partial aggregation removes copies
-    inside each input split before the shuffle.
+    Copies of a line are identical, so any one may stand for it. The lines
+    are hash-partitioned on the line key and copies dropped inside each
+    partition: copies are rare, so a map-side partial dedup would sort every
+    input split for little gain, while the shuffle itself spreads the later
+    per-cell cleaning over all tasks. The key is close to unique, so no
+    partition can be hot.
+
+    Copies are identical, so ``min`` of each column picks the one value. It
+    is deterministic (``first`` is not), which lets Spark reuse this shuffle
+    when a plan reads the loaded table twice, and unused columns are still
+    pruned away.
     """
-    return raw.where(F.col("src_line") > spec.header_lines).dropDuplicates(list(LINE_KEY))
+    lines = raw.where(F.col("src_line") > spec.header_lines).repartition(*LINE_KEY)
+    rest = [c for c in lines.columns if c not in LINE_KEY]
+    return lines.groupBy(*LINE_KEY).agg(*[F.min(c).alias(c) for c in rest])
 
 
 def typed(lines: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Apply the cleaning rules to raw cells, keeping the column order."""
+    """Apply the cleaning rules to raw cells, keeping the column order.
+
+    Two projections: the first extracts each numeric cell's signed-integer
+    match once, the second derives the value from it. The optimizer keeps
+    the match as its own column because it is used several times, so each
+    cell costs one regular-expression evaluation.
+    """
+    numeric = [c for c in spec.columns if c in MEASURES or c in spec.codes]
+    matched = lines.withColumns(
+        {f"__m_{c}": signed_int_match(c, amount=c in MEASURES) for c in numeric}
+    )
     cols = [F.col(c) for c in LINE_KEY]
     for c in spec.columns:
-        if c in MEASURES:
-            cols.append(clean_amount(c).alias(c))
-        elif c in spec.codes:
-            cols.append(clean_code(c).alias(c))
+        if c in numeric:
+            cols.append(from_match(c, f"__m_{c}", amount=c in MEASURES).alias(c))
         else:
             cols.append(null_tokens(c).alias(c))
-    return lines.select(*cols)
+    return matched.select(*cols)
 
 
 def load_extract(raw: DataFrame, spec: FeedSpec) -> DataFrame:
