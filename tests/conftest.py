@@ -85,8 +85,13 @@ def assert_frames_match(actual: pd.DataFrame, expected: pd.DataFrame, rel: float
     a.sort(key=lambda r: _sort_key(r, float_cols))
     b.sort(key=lambda r: _sort_key(r, float_cols))
     for ra, rb in zip(a, b):
+        # Sums of doubles depend on their order; a value computed by
+        # cancellation (a difference of large totals) carries an error
+        # proportional to the largest number on its row, not to itself.
+        scale = max([abs(float(v)) for v in (*ra, *rb) if isinstance(v, (int, float)) and v is not None] + [0.0])
+        tol = max(abs_, 1e-12 * scale)
         for i, (x, y) in enumerate(zip(ra, rb)):
             if i in float_cols and x is not None and y is not None:
-                assert math.isclose(float(x), float(y), rel_tol=rel, abs_tol=abs_), (actual.columns[i], ra, rb)
+                assert math.isclose(float(x), float(y), rel_tol=rel, abs_tol=tol), (actual.columns[i], ra, rb)
             else:
                 assert x == y, (actual.columns[i], ra, rb)
