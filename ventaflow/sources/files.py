@@ -69,10 +69,17 @@ def write_alerts(df: DataFrame, path: str, partition_by: tuple[str, ...] = ("fee
 
 
 def read_delimited(
-    spark: SparkSession, path: str, sep: str = ",", encoding: str = LATIN1, schema: str | None = None
+    spark: SparkSession,
+    path: str,
+    sep: str = ",",
+    encoding: str = LATIN1,
+    schema: str | None = None,
+    infer: bool = False,
 ) -> DataFrame:
-    """Read a folder written by ``write_delimited`` (or any delimited text
-    with a header), with every column as text unless a schema is given."""
+    """Read delimited text with a header (a folder written by
+    ``write_delimited``, or any CSV/TXT files). Columns are text unless a
+    schema is given or ``infer`` asks Spark to infer types (an extra pass
+    over the data)."""
     r = (
         spark.read.option("header", True)
         .option("sep", sep)
@@ -84,4 +91,6 @@ def read_delimited(
     )
     if schema:
         r = r.schema(schema)
+    elif infer:
+        r = r.option("inferSchema", True)
     return r.csv(path)
