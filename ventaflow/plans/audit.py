@@ -398,3 +398,11 @@ ROUTE_FILES_SQL = (
     )
     + ") GROUP BY ALL"
 )
+BAD_AMOUNT_LINES_SQL = " UNION ALL ".join(
+    f"(SELECT '{feed}' AS feed, src_file, src_line, venta_nta_acum_anio_actual, ppto_nta_acum_anio_actual, "
+    f"venta_nta_acum_anio_anterior, 'monto invalido' AS description FROM {load} WHERE "
+    + " OR ".join(f"{m} IS NULL" for m in MEASURES)
+    + ")"
+    for feed, load in (("compra", "load_purchases"), ("directa", "load_direct_sales"), ("calle", "load_street_sales"))
+)
+BAD_AMOUNT_LINES_SQL = frag.statement([], BAD_AMOUNT_LINES_SQL)

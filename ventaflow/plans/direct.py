@@ -121,6 +121,12 @@ def direct_report(spark: SparkSession, folder: str) -> DataFrame:
     return report(enriched_direct(spark, folder))
 
 
+def direct_unallocated(spark: SparkSession, folder: str) -> DataFrame:
+    """Direct sales groups whose unassigned amount finds no recipient at any
+    level, per measure (reported as alerts beside the direct report)."""
+    return unallocated(enriched_direct(spark, folder))
+
+
 # ---- reference SQL (DuckDB) stating what the queries above return ---------
 
 ENRICH_DIRECT_SQL = frag.statement(frag.DIRECT_ENRICH, f"SELECT {frag.DIRECT_COLUMNS} FROM enr_direct")
@@ -155,3 +161,19 @@ DIRECT_REPORT_SQL = frag.statement(
     f"coalesce(p.value, 0.0) AS sum_venta_anterior FROM acur c LEFT JOIN (SELECT * FROM aprev WHERE value IS NOT NULL) p "
     f"USING ({_DG}) WHERE c.value IS NOT NULL",
 )
+DIRECT_UNALLOCATED_SQL = frag.statement(
+    frag.DIRECT_ENRICH
+    + [
+        f"dgroups AS (SELECT {_DG}, CAST(sum(coalesce(venta_nta_acum_anio_actual, 0)) AS BIGINT) AS v_cur, "
+        "CAST(sum(coalesce(venta_nta_acum_anio_anterior, 0)) AS BIGINT) AS v_prev FROM enr_direct "
+        f"WHERE {frag.NOT_ALL_ZERO} AND " + " AND ".join(f"{k.strip()} IS NOT NULL" for k in _DG.split(","))
+        + f" GROUP BY {_DG})",
+        f"dcur AS (SELECT {_DG}, v_cur AS v, {frag.role_sql('v_cur')} AS role FROM dgroups)",
+        f"dprev AS (SELECT {_DG}, v_prev AS v, {frag.role_sql('v_prev')} AS role FROM dgroups)",
+        frag.hierarchical_cte("acur", "dcur", _DL, _DG),
+        frag.hierarchical_cte("aprev", "dprev", _DL, _DG),
+    ],
+    f"SELECT {_DG}, v, 'actual' AS measure, 'sin receptor' AS description FROM acur WHERE role = 'pool' "
+    f"AND pool_level IS NULL UNION ALL SELECT {_DG}, v, 'anterior', 'sin receptor' FROM aprev WHERE role = 'pool' "
+    "AND pool_level IS NULL",
+)

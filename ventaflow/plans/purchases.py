@@ -323,3 +323,13 @@ DROP_ALL_ZERO_SQL = frag.statement(
     "SELECT src_file, src_line, venta_nta_acum_anio_actual, ppto_nta_acum_anio_actual, venta_nta_acum_anio_anterior "
     f"FROM load_purchases WHERE {frag.NOT_ALL_ZERO}",
 )
+GROUP_SUM_NULL_KEYS_SQL = frag.statement(
+    frag.PURCHASE_ENRICH,
+    "SELECT src_file, src_line, 'clave de agrupacion nula' AS description, list_filter(["
+    + ", ".join(f"CASE WHEN {k.strip()} IS NULL THEN '{k.strip()}' END" for k in _K.split(","))
+    + "], lambda x: x IS NOT NULL) AS null_columns FROM enr_purchases WHERE "
+    + frag.NOT_ALL_ZERO
+    + " AND ("
+    + " OR ".join(f"{k.strip()} IS NULL" for k in _K.split(","))
+    + ")",
+)

@@ -148,3 +148,10 @@ LOOKUP_ENRICH_STREET_SQL = frag.statement(
     "ELSE c.nombre_cliente END AS nombre_ac, CASE WHEN c.codigo_cliente IS NULL THEN '-' ELSE c.oficina_ventas_ecom "
     "END AS oficina_venta FROM load_street_sales s LEFT JOIN lk_customers c ON c.codigo_cliente = s.cod_agente_comercial",
 )
+ENRICH_STREET_ALERTS_SQL = frag.statement(
+    frag.STREET_ENRICH,
+    "SELECT src_file, src_line, nc AS null_columns, 'valor faltante' AS description FROM (SELECT src_file, "
+    "src_line, list_filter(["
+    + ", ".join(f"CASE WHEN {c.strip()} IS NULL THEN '{c.strip()}' END" for c in frag.STREET_COLUMNS.split(","))
+    + "], lambda x: x IS NOT NULL) AS nc FROM enr_street) WHERE len(nc) > 0",
+)
