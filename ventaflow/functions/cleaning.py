@@ -99,25 +99,27 @@ def signed_int_match(c: str | Column, amount: bool) -> Column:
     """The first run of '-' signs and digits of a cell ('' when none), after
     removing '.' and ',' for amounts. Computing it once per cell lets a
     table-wide cleaning evaluate one regular expression per cell."""
-    text = F.translate(_col(c), ".,", "") if amount else _col(c)
+    if isinstance(c, str):
+        x = f"translate({_ident(c)}, '.,', '')" if amount else _ident(c)
+        return F.expr(f"regexp_extract({x}, '{_SIGNED_INT}', 0)")
+    text = F.translate(c, ".,", "") if amount else c
     return F.regexp_extract(text, _SIGNED_INT, 0)
 
 
-def from_match(c: str | Column, match: str | Column, amount: bool) -> Column:
-    """The cleaned value of cell ``c`` given its ``signed_int_match``."""
-    x, m = _col(c), _col(match)
+def from_match(c: str, match: str, amount: bool) -> Column:
+    """The cleaned value of the named cell ``c`` given its ``signed_int_match``
+    column ``match``."""
+    x, m = _ident(c), _ident(match)
     if amount:
-        x = F.translate(x, ".,", "")
-    blank = F.lit(0 if amount else None).cast("bigint")
-    out = (
-        F.when(x.isNull() | (x == ""), blank)
-        .when(m == "", F.lit(0).cast("bigint"))
-        .when(m.startswith("--"), F.lit(None).cast("bigint"))
-        .otherwise(m.try_cast("bigint"))
+        x = f"translate({x}, '.,', '')"
+    blank = _ZERO if amount else _NULL
+    rule = (
+        f"CASE WHEN {x} IS NULL OR {x} = '' THEN {blank} WHEN {m} = '' THEN {_ZERO} "
+        f"WHEN startswith({m}, '--') THEN {_NULL} ELSE try_cast({m} AS BIGINT) END"
     )
     if not amount:
-        out = F.when(_col(c).isin(*MISSING_TOKENS), F.lit(None).cast("bigint")).otherwise(out)
-    return out
+        rule = f"CASE WHEN {_ident(c)} IN ({_TOKENS_SQL}) THEN {_NULL} ELSE {rule} END"
+    return F.expr(rule)
 
 
 def clean_text(c: str | Column) -> Column:

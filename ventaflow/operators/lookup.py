@@ -16,7 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest estimated size, in bytes, of a dimension that is broadcast outright.
-BROADCAST_MAX_BYTES = 64 * 1024 * 1024
+# The estimate of a Parquet-derived plan starts from the compressed size on
+# disk, which understates the in-memory size several times, so the limit is
+# kept well below what executors could hold.
+BROADCAST_MAX_BYTES = 32 * 1024 * 1024
 
 HIT = "__lk_hit"
 
