@@ -16,7 +16,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
-
 class StageStore:
     """Snapshots of a named run under ``root`` (a shared folder)."""
 
