@@ -168,3 +168,46 @@ CONSOLIDATED_CURRENT_YEAR_SQL = frag.statement(
     f"SELECT s.*, {', '.join('a.' + c.strip() for c in _ATTR.split(','))} FROM split s "
     "LEFT JOIN first_attrs a USING (tipologia)",
 )
+_MERGED = frag.ALLOCATED + [
+    f"classified_prev AS (SELECT {frag.GROUP_KEYS}, sum_venta_anterior AS v, {frag.role_sql('sum_venta_anterior')} "
+    "AS role FROM groups)",
+    frag.hierarchical_cte("alloc_prev", "classified_prev", frag.PURCHASE_LEVEL_SQL, frag.GROUP_KEYS),
+    f"merged AS (SELECT c.*, coalesce(p.value, 0.0) AS ventas_anterior, g.sum_venta_ppto AS ppto FROM "
+    f"(SELECT {frag.GROUP_KEYS}, value AS ventas FROM alloc WHERE value IS NOT NULL) c LEFT JOIN "
+    f"(SELECT {frag.GROUP_KEYS}, value FROM alloc_prev WHERE value IS NOT NULL) p USING ({frag.GROUP_KEYS}) "
+    f"JOIN groups g USING ({frag.GROUP_KEYS}))",
+    "cw3 AS (SELECT " + frag.K_STREET_SQL + ", tipologia, "
+    + ", ".join(
+        f"CAST(greatest(sum(coalesce({m}, 0)), 0) AS BIGINT) AS {w}"
+        for m, w in (
+            ("venta_nta_acum_anio_actual", "w_cur"),
+            ("venta_nta_acum_anio_anterior", "w_prev"),
+            ("ppto_nta_acum_anio_actual", "w_bud"),
+        )
+    )
+    + " FROM enr_street WHERE " + frag.NOT_ALL_ZERO + " AND "
+    + " AND ".join(f"{k.strip()} IS NOT NULL" for k in (frag.K_STREET_SQL + ", tipologia").split(","))
+    + " GROUP BY ALL)",
+    "w3 AS (SELECT *, " + ", ".join(
+        f"sum({w}) OVER (PARTITION BY {frag.K_STREET_SQL}) AS t_{w}" for w in ("w_cur", "w_prev", "w_bud")
+    ) + " FROM cw3)",
+    "long_rows AS ("
+    + " UNION ALL ".join(
+        f"SELECT {', '.join('f.' + k.strip() for k in frag.K_SQL.split(','))}, f.mes, w.tipologia, '{m}' AS measure, "
+        f"CAST(f.{m} AS DOUBLE) * w.{w} / w.t_{w} AS amount FROM merged f JOIN w3 w ON {frag.K_JOIN} "
+        f"WHERE w.t_{w} > 0 UNION ALL SELECT {', '.join('f.' + k.strip() for k in frag.K_SQL.split(','))}, f.mes, "
+        f"'Tienda Mixta', '{m}', CAST(f.{m} AS DOUBLE) FROM merged f WHERE NOT EXISTS (SELECT 1 FROM w3 w "
+        f"WHERE w.t_{w} > 0 AND {frag.K_JOIN})"
+        for m, w in (("ventas", "w_cur"), ("ventas_anterior", "w_prev"), ("ppto", "w_bud"))
+    )
+    + ")",
+    "report AS (SELECT " + frag.K_SQL + ", mes, tipologia, "
+    "coalesce(sum(amount) FILTER (WHERE measure = 'ventas'), 0.0) AS ventas, "
+    "coalesce(sum(amount) FILTER (WHERE measure = 'ventas_anterior'), 0.0) AS ventas_anterior, "
+    "coalesce(sum(amount) FILTER (WHERE measure = 'ppto'), 0.0) AS ppto FROM long_rows GROUP BY ALL)",
+]
+CONSOLIDATED_REPORT_SQL = frag.statement(
+    frag.WEIGHTS + _MERGED,
+    f"SELECT r.*, {', '.join('a.' + c.strip() for c in _ATTR.split(','))} FROM report r "
+    "LEFT JOIN first_attrs a USING (tipologia) WHERE r.ventas <> 0",
+)
