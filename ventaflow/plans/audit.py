@@ -50,7 +50,7 @@ def file_load_audit(spark: SparkSession, folder: str) -> DataFrame:
     def audit(df, spec):
         per_line = df.groupBy(*LINE_KEY).agg(
             F.count(F.lit(1)).alias("copies"),
-            *[F.first(m).alias(m) for m in MEASURES],
+            *[F.min(m).alias(m) for m in MEASURES],
         )
         cleaned = per_line.select(
             *LINE_KEY, "copies", *[clean_amount(m).alias(m) for m in MEASURES]

@@ -47,7 +47,10 @@ def shared_dir(spark: SparkSession) -> str:
         path = tempfile.mkdtemp(prefix="ventaflow-ckpt-")
         log.warning("%s is unset; using local folder %s", CHECKPOINT_CONF, path)
         spark.conf.set(CHECKPOINT_CONF, path)
-    spark.sparkContext.setCheckpointDir(path)
+    try:
+        spark.sparkContext.setCheckpointDir(path)
+    except Exception:  # sessions without a SparkContext handle (Spark Connect)
+        log.info("cannot set the RDD checkpoint folder on this session")
     return path.rstrip("/")
 
 
