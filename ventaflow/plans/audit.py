@@ -262,7 +262,7 @@ def route_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 
-# ---- reference SQL (DuckDB) stating what the queries above return ---------
+# ---- DuckDB statements of what the queries above return ------------------
 
 
 def _feeds_union(select: str) -> str:

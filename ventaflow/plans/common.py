@@ -100,7 +100,7 @@ def lookup_customers(spark: SparkSession, folder: str) -> DataFrame:
     return sheet.customers(lookup_sheet(spark, folder))
 
 
-# ---- reference SQL (DuckDB) stating what the queries above return ---------
+# ---- DuckDB statements of what the queries above return ------------------
 
 LOAD_PURCHASES_SQL = frag.statement([], "SELECT * FROM load_purchases")
 LOAD_DIRECT_SALES_SQL = frag.statement([], "SELECT * FROM load_direct_sales")

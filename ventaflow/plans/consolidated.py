@@ -136,7 +136,7 @@ def consolidated_report(spark: SparkSession, folder: str) -> DataFrame:
     return consolidated(purch.purchase_groups(spark, folder), street.enriched_street(spark, folder))
 
 
-# ---- reference SQL (DuckDB) stating what the queries above return ---------
+# ---- DuckDB statements of what the queries above return ------------------
 
 _ATTR = "canal, sub_canal, trans_canal, trans_sub_canal, trans_segmento"
 CLAMPED_WEIGHTS_SQL = frag.statement(frag.WEIGHTS, "SELECT * FROM clamped")

@@ -127,7 +127,7 @@ def direct_unallocated(spark: SparkSession, folder: str) -> DataFrame:
     return unallocated(enriched_direct(spark, folder))
 
 
-# ---- reference SQL (DuckDB) stating what the queries above return ---------
+# ---- DuckDB statements of what the queries above return ------------------
 
 ENRICH_DIRECT_SQL = frag.statement(frag.DIRECT_ENRICH, f"SELECT {frag.DIRECT_COLUMNS} FROM enr_direct")
 ALERT_MISSING_VALUES_SQL = frag.statement(

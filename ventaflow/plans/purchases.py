@@ -233,7 +233,7 @@ def drop_all_zero(spark: SparkSession, folder: str) -> DataFrame:
     return agg.drop_all_zero(load_purchases(spark, folder), MEASURES).select(*LINE_KEY, *MEASURES)
 
 
-# ---- reference SQL (DuckDB) stating what the queries above return ---------
+# ---- DuckDB statements of what the queries above return ------------------
 
 _K = frag.GROUP_KEYS
 NORMALIZE_PRODUCTS_SQL = frag.statement(

@@ -172,6 +172,6 @@ def resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     return purchase_run(spark, folder, store)
 
 
-# ---- reference SQL (DuckDB) stating what resume_after_stop returns ---------
+# ---- DuckDB statement of what resume_after_stop returns ------------------
 
 RESUME_AFTER_STOP_SQL = purchases.GROUP_SUM_SQL

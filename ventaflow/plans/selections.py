@@ -122,7 +122,7 @@ def lookup_replace_where(spark: SparkSession, folder: str) -> DataFrame:
     return df.select(*LINE_KEY, "cod_oficina", "oficina_venta")
 
 
-# ---- reference SQL (DuckDB) stating what the queries above return ---------
+# ---- DuckDB statements of what the queries above return ------------------
 
 _STRIP = "regexp_replace({}, '^\\s+|\\s+$', '', 'g')"
 FILTER_COMPARE_SQL = frag.statement(

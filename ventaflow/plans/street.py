@@ -117,7 +117,7 @@ def lookup_enrich_street(spark: SparkSession, folder: str) -> DataFrame:
     return df.select(*LINE_KEY, "cod_agente_comercial", "nombre_ac", "oficina_venta")
 
 
-# ---- reference SQL (DuckDB) stating what the queries above return ---------
+# ---- DuckDB statements of what the queries above return ------------------
 
 ENRICH_STREET_SQL = frag.statement(frag.STREET_ENRICH, f"SELECT {frag.STREET_COLUMNS} FROM enr_street")
 _SG = (

@@ -95,7 +95,7 @@ def ingest_new_files_stream(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# ---- reference SQL (DuckDB) stating what the query above returns ----------
+# ---- DuckDB statement of what the query above returns --------------------
 
 INGEST_NEW_FILES_STREAM_SQL = (
     "SELECT file_path, feed, min(received_at) AS first_received_at, max(received_at) AS last_received_at, "

@@ -85,7 +85,7 @@ def running_totals_stream(spark: SparkSession, folder: str) -> DataFrame:
     return current_totals(spark, root)
 
 
-# ---- reference SQL (DuckDB) stating what the query above returns ----------
+# ---- DuckDB statement of what the query above returns --------------------
 
 RUNNING_TOTALS_STREAM_SQL = frag.statement(
     [],
