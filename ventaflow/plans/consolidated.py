@@ -12,6 +12,7 @@ from ventaflow.operators.quality import reconcile
 from ventaflow.plans import purchases as purch
 from ventaflow.plans import sql_fragments as frag
 from ventaflow.plans import street
+from ventaflow.session import materialize
 from ventaflow.spec import (
     ACTUAL,
     BUDGET,
@@ -35,6 +36,16 @@ def street_weights(enriched_street: DataFrame, measures: dict[str, str]) -> Data
     return cons.clamped_weights(rows, K_STREET, "tipologia", measures)
 
 
+def street_profile(enriched_street: DataFrame, measures: dict[str, str]) -> DataFrame:
+    """Per office, agent, product and shop type: clamped weights and the
+    first line's channel attributes, from one pass over street lines that
+    are not all zero, written once to the shared folder (weights and
+    attributes read it with different columns)."""
+    rows = agg.drop_all_zero(enriched_street, MEASURES)
+    profile = cons.sellout_profile(rows, K_STREET, "tipologia", measures, ATTRIBUTES, ["src_file", "src_line"])
+    return materialize(profile, "street-profile")
+
+
 def attributes(enriched_street: DataFrame) -> DataFrame:
     """Channel attributes of each shop type from its first street line in
     file order, over lines not all zero."""
@@ -102,11 +113,12 @@ def reconcile_consolidation(spark: SparkSession, folder: str) -> DataFrame:
 
 def consolidated_current_year(spark: SparkSession, folder: str) -> DataFrame:
     """Allocated current-year purchases split by street mix, with attributes."""
-    enriched = street.enriched_street(spark, folder)
+    profile = street_profile(street.enriched_street(spark, folder), {"weight": ACTUAL})
     merged = purch.allocated_measures(purch.purchase_groups(spark, folder))
     facts = merged.select(*SPLIT_GROUP, "ventas")
-    split = split_current(facts, street_weights(enriched, {"weight": ACTUAL}), "ventas")
-    out = with_attributes(split, attributes(enriched))
+    weights = cons.profile_weights(profile, K_STREET, "tipologia", ["weight"])
+    split = split_current(facts, weights, "ventas")
+    out = with_attributes(split, cons.profile_attributes(profile, "tipologia", ATTRIBUTES))
     return out.select(*SPLIT_GROUP, "tipologia", "ventas", *ATTRIBUTES)
 
 
@@ -119,7 +131,8 @@ def consolidated(purchase_groups: DataFrame, enriched_street: DataFrame) -> Data
     result is not 0; missing prior-year or budget results are 0.
     """
     merged = purch.allocated_measures(purchase_groups)
-    weights = street_weights(enriched_street, {"w_cur": ACTUAL, "w_prev": PRIOR, "w_bud": BUDGET})
+    profile = street_profile(enriched_street, {"w_cur": ACTUAL, "w_prev": PRIOR, "w_bud": BUDGET})
+    weights = cons.profile_weights(profile, K_STREET, "tipologia", ["w_cur", "w_prev", "w_bud"])
     parts = [
         cons.Part("ventas", "w_cur", "ventas"),
         cons.Part("ventas_anterior", "w_prev", "ventas_anterior"),
@@ -127,7 +140,7 @@ def consolidated(purchase_groups: DataFrame, enriched_street: DataFrame) -> Data
     ]
     split = cons.split_by_weights(merged, weights, ON, "tipologia", parts, DEFAULT_SHOP_TYPE, SPLIT_GROUP)
     split = split.where(F.col("ventas") != 0)
-    out = with_attributes(split, attributes(enriched_street))
+    out = with_attributes(split, cons.profile_attributes(profile, "tipologia", ATTRIBUTES))
     return out.select(*SPLIT_GROUP, "tipologia", "ventas", "ventas_anterior", "ppto", *ATTRIBUTES)
 
 

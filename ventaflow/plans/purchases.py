@@ -15,6 +15,7 @@ from ventaflow.operators.enrich import recode_agents
 from ventaflow.operators.lookup import lookup_replace
 from ventaflow.plans import sql_fragments as frag
 from ventaflow.plans.common import Lookups, load_purchases, lookups
+from ventaflow.session import materialize
 from ventaflow.spec import (
     ACTUAL,
     BUDGET,
@@ -138,9 +139,11 @@ def allocated_measures(groups_df: DataFrame) -> DataFrame:
 
     Both allocations come from one factor table (one aggregation, one window
     partitioning) joined back once, instead of two allocations and a join of
-    their results.
+    their results. The grouped table feeds both the factor table and the
+    join back with different columns, so it is written once to the shared
+    folder rather than built twice from the lines.
     """
-    df = groups_df.select(
+    df = materialize(groups_df, "purchase-groups").select(
         *PURCHASE_GROUP,
         F.col("sum_venta_actual").alias("v_cur"),
         F.col("sum_venta_anterior").alias("v_prev"),

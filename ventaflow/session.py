@@ -8,7 +8,7 @@ import logging
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
@@ -63,3 +63,18 @@ def run_key(folder: str) -> str:
     """A stable short key for runs over one input folder, so that a rerun on
     the same folder finds the checkpoints and snapshots of the earlier one."""
     return hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as Parquet into a new folder under the shared folder
+    and return it read back.
+
+    For a table that several branches of a plan read with different columns:
+    the optimizer prunes each branch on its own, so it would build the table
+    once per branch; a written table is built once, cuts the lineage, and
+    survives the loss of the executors that built it.
+    """
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/tables/{label}-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
