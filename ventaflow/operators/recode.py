@@ -3,8 +3,8 @@
 A recode maps a retired code to its replacement, and a replacement may
 itself be retired. Resolution follows chains hop by hop as distributed
 joins; each round joins only the chains still moving, and the state is
-checkpointed to the shared folder so lineage stays short and a lost
-executor costs one round at most.
+written to the shared folder after each round, so lineage stays short and a
+lost executor costs one round at most.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ventaflow.operators.lookup import sized_broadcast
-from ventaflow.session import shared_dir
+from ventaflow.session import materialize
 
 SRC, DST = "actual_codigo_ac", "cod_ac_reemplazar"
 
@@ -36,7 +36,7 @@ def chain_issues(recodes: DataFrame) -> DataFrame:
     ).where(F.col("issue").isNotNull())
 
 
-def resolve_chains(recodes: DataFrame, checkpoint_every: int = 1) -> DataFrame:
+def resolve_chains(recodes: DataFrame) -> DataFrame:
     """Follow every recode to its final code.
 
     Output per retired code: ``final_code`` (where replacing stops: the code
@@ -45,8 +45,9 @@ def resolve_chains(recodes: DataFrame, checkpoint_every: int = 1) -> DataFrame:
     counts the replacements before the repeat). The loop runs at most once
     per recode row, since a chain cannot grow longer without repeating.
     """
-    spark = recodes.sparkSession
-    shared_dir(spark)
+    # The recode table is derived from the sheet; write it once so the rounds
+    # do not re-derive it.
+    recodes = materialize(recodes.select(SRC, DST), "recodes")
     edges = recodes.where(F.col(DST).isNotNull()).select(F.col(SRC).alias("__e_src"), F.col(DST).alias("__e_dst"))
     state = recodes.select(
         F.col(SRC).alias("code"),
@@ -56,7 +57,7 @@ def resolve_chains(recodes: DataFrame, checkpoint_every: int = 1) -> DataFrame:
         F.lit("active").alias("status"),
     )
     limit = recodes.count() + 1
-    for i in range(limit):
+    for _ in range(limit):
         active = state.where(F.col("status") == "active")
         settled = state.where(F.col("status") != "active")
         j = active.join(sized_broadcast(edges), F.col("cur") == F.col("__e_src"), "left")
@@ -70,9 +71,7 @@ def resolve_chains(recodes: DataFrame, checkpoint_every: int = 1) -> DataFrame:
             F.when(stop | repeat, F.col("path")).otherwise(F.concat(F.col("path"), F.array(nxt))).alias("path"),
             F.when(stop, F.lit("done")).when(repeat, F.lit("cycle")).otherwise(F.lit("active")).alias("status"),
         )
-        state = settled.unionByName(stepped)
-        if (i + 1) % checkpoint_every == 0:
-            state = state.checkpoint(eager=True)
+        state = materialize(settled.unionByName(stepped), "recode-chains")
         if state.where(F.col("status") == "active").limit(1).count() == 0:
             break
     cycle = F.col("status") == "cycle"

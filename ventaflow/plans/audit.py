@@ -155,6 +155,24 @@ def recode_closure(spark: SparkSession, folder: str) -> DataFrame:
     return resolve_chains(lookups(spark, folder).recodes)
 
 
+def misrouted_recodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases lines whose one-hop agent recode differs from the code the
+    full recode chain ends at (or whose chain is a cycle), with the amount
+    at stake."""
+    lk = lookups(spark, folder)
+    closure = resolve_chains(lk.recodes).select(
+        F.col("actual_codigo_ac").alias("__code"), F.col("final_code"), F.col("cycle")
+    )
+    df = load_purchases(spark, folder).select(*LINE_KEY, F.col("cod_agente").alias("loaded_cod_agente"), ACTUAL)
+    one_hop = lk.recodes.select(F.col("actual_codigo_ac").alias("__one"), F.col("cod_ac_reemplazar").alias("__to"))
+    j = df.join(sized_broadcast(one_hop), F.col("loaded_cod_agente") == F.col("__one"), "left")
+    j = j.join(sized_broadcast(closure), F.col("loaded_cod_agente") == F.col("__code"), "inner")
+    one = F.coalesce(F.col("__to"), F.col("loaded_cod_agente"))
+    return j.where(F.col("cycle") | ~one.eqNullSafe(F.col("final_code"))).select(
+        *LINE_KEY, "loaded_cod_agente", one.alias("one_hop_cod_agente"), "final_code", "cycle", ACTUAL
+    )
+
+
 def approx_distinct_products(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct products per agent (HyperLogLog++ sketches merged
     across tasks, so a hot agent costs one sketch per task)."""
@@ -406,3 +424,21 @@ BAD_AMOUNT_LINES_SQL = " UNION ALL ".join(
     for feed, load in (("compra", "load_purchases"), ("directa", "load_direct_sales"), ("calle", "load_street_sales"))
 )
 BAD_AMOUNT_LINES_SQL = frag.statement([], BAD_AMOUNT_LINES_SQL)
+MISROUTED_RECODES_SQL = frag.statement_recursive(
+    [
+        "edges AS (SELECT actual_codigo_ac AS s, cod_ac_reemplazar AS d FROM lk_recodes WHERE cod_ac_reemplazar "
+        "IS NOT NULL)",
+        "walk(code, cur, hops, path, status) AS (SELECT actual_codigo_ac, actual_codigo_ac, 0, [actual_codigo_ac], "
+        "'active' FROM lk_recodes UNION ALL SELECT w.code, CASE WHEN e.d IS NULL OR list_contains(w.path, e.d) THEN "
+        "w.cur ELSE e.d END, CASE WHEN e.d IS NULL OR list_contains(w.path, e.d) THEN w.hops ELSE w.hops + 1 END, "
+        "CASE WHEN e.d IS NULL OR list_contains(w.path, e.d) THEN w.path ELSE list_append(w.path, e.d) END, "
+        "CASE WHEN e.d IS NULL THEN 'done' WHEN list_contains(w.path, e.d) THEN 'cycle' ELSE 'active' END "
+        "FROM walk w LEFT JOIN edges e ON e.s = w.cur WHERE w.status = 'active')",
+        "closure AS (SELECT code, CASE WHEN status = 'cycle' THEN NULL ELSE cur END AS final_code, "
+        "status = 'cycle' AS cycle FROM walk WHERE status <> 'active')",
+    ],
+    "SELECT p.src_file, p.src_line, p.cod_agente AS loaded_cod_agente, coalesce(r.cod_ac_reemplazar, p.cod_agente) "
+    "AS one_hop_cod_agente, c.final_code, c.cycle, p.venta_nta_acum_anio_actual FROM load_purchases p "
+    "JOIN closure c ON c.code = p.cod_agente LEFT JOIN lk_recodes r ON r.actual_codigo_ac = p.cod_agente "
+    "WHERE c.cycle OR coalesce(r.cod_ac_reemplazar, p.cod_agente) IS DISTINCT FROM c.final_code",
+)
