@@ -15,8 +15,9 @@ settle at level k in that group,
 and a pool settles at the smallest k with ``T_k > 0`` (none: residual).
 All of this is computed on the finest-level group table, which has one row
 per group rather than per product, and joined back to the rows. A hot agent
-therefore never puts its rows in one task: the rows are only touched by a
-map-side join with the small factor table.
+therefore never puts its rows in one task: the rows meet the factor table in
+a broadcast join when its size check passes, otherwise in a shuffle join on
+the finest group key.
 """
 
 from __future__ import annotations
