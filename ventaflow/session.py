@@ -61,8 +61,12 @@ def new_run_dir(spark: SparkSession, kind: str) -> str:
 
 def run_key(folder: str) -> str:
     """A stable short key for runs over one input folder, so that a rerun on
-    the same folder finds the checkpoints and snapshots of the earlier one."""
-    return hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
+    the same folder finds the checkpoints and snapshots of the earlier one.
+    The library version is part of the key: a new version never resumes from
+    state written by the logic of an older one."""
+    from ventaflow import __version__
+
+    return hashlib.sha1(f"{__version__}:{folder.rstrip('/')}".encode()).hexdigest()[:12]
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
