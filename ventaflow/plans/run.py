@@ -117,6 +117,9 @@ def budget_run(spark: SparkSession, folder: str, out_root: str | None = None) ->
     )
     s_nulls = quality.null_column_alerts(enriched_s, street.ENRICHED_COLUMNS, LINE_KEY)
     alerts = alerts.unionByName(_alerts(s_nulls, "calle", "valor faltante", F.concat_ws(",", "null_columns")))
+    for feed in ("directa", "calle"):
+        bad = loaded[feed].where(quality.any_null(MEASURES))
+        alerts = alerts.unionByName(_alerts(bad, feed, "monto invalido"))
     write_alerts(alerts.select(*ALERT_COLUMNS), f"{out}/alerts")
 
     summary = None
