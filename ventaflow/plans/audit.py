@@ -251,6 +251,8 @@ def _bundle_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unmapped_bundle(mapped: str = "mapped", sub_categoria: str = "loaded_sub_categoria"):
+    """A line is an unmapped bundle when its product found no lookup row and
+    its loaded sub-category marks a bundle (case-insensitive substring)."""
     return ~F.col(mapped) & contains_any(sub_categoria, [BUNDLE])
 
 
