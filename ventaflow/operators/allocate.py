@@ -16,8 +16,9 @@ and a pool settles at the smallest k with ``T_k > 0`` (none: residual).
 All of this is computed on the finest-level group table, which has one row
 per group rather than per product, and joined back to the rows. A hot agent
 therefore never puts its rows in one task: the rows meet the factor table in
-a broadcast join when its size check passes, otherwise in a shuffle join on
-the finest group key.
+a broadcast join when Spark's size check lets it (the planner's estimate,
+then the measured size under adaptive execution), otherwise in a shuffle
+join on the finest group key.
 """
 
 from __future__ import annotations
@@ -28,7 +29,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ventaflow.functions.predicates import contains_any
-from ventaflow.operators.lookup import sized_broadcast
 from ventaflow.spec import EXCLUDED_SECTORS, UNASSIGNED
 
 EXCLUDED, POOL, NEGATIVE, RECIPIENT = "excluded", "pool", "negative", "recipient"
@@ -108,7 +108,7 @@ def level_factors(
 
 def _with_factors(df: DataFrame, factors: DataFrame, fine: Sequence[str], cols: Sequence[str]) -> DataFrame:
     f = factors.select(*fine, *cols)
-    return df.join(sized_broadcast(f), list(fine), "left")
+    return df.join(f, list(fine), "left")
 
 
 def allocated_value(value: str, role_col: str, factor: str) -> Column:
@@ -183,5 +183,5 @@ def share_of_total(df: DataFrame, keys: Sequence[str], value: str = "v", role_co
     """Each recipient's share of its group's recipients' total."""
     rec = df.where(F.col(role_col) == RECIPIENT)
     totals = rec.groupBy(*keys).agg(F.sum(value).alias("__total"))
-    j = rec.join(sized_broadcast(totals), list(keys))
+    j = rec.join(totals, list(keys))
     return j.withColumn("share", F.col(value).cast("double") / F.col("__total").cast("double")).drop("__total")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ventaflow.operators.aggregate import no_null_key
-from ventaflow.operators.lookup import first_per_key, sized_broadcast
+from ventaflow.operators.lookup import first_per_key
 
 
 def _dbl(c: str):
@@ -108,8 +108,9 @@ def split_by_weights(
     each bucket; otherwise ``v`` goes whole to ``default``. Results are summed
     per output group and bucket.
 
-    One left join to the weight table: each fact row fans out to its key's
-    buckets, and one bucket row per key (the carrier) also emits the
+    One left join to the weight table (broadcast when Spark's size check
+    allows, under adaptive execution with measured sizes): each fact row
+    fans out to its key's buckets, and one bucket row per key (the carrier) also emits the
     fallback amounts for parts whose total is not positive.
     """
     wkeys = list(on.values())
@@ -127,7 +128,7 @@ def split_by_weights(
     for fc, wc in on.items():
         p = F.col(fc) == F.col(ren[wc])
         cond = p if cond is None else cond & p
-    j = facts.join(sized_broadcast(w), cond, "left")
+    j = facts.join(w, cond, "left")
 
     matched = F.col(ren[bucket]).isNotNull()
     shares, fallbacks = [], []
@@ -157,7 +158,7 @@ def fallback_flags(facts: DataFrame, weights: DataFrame, on: Mapping[str, str],
     for fc, wc in on.items():
         p = F.col(fc) == F.col(ren[wc])
         cond = p if cond is None else cond & p
-    j = facts.join(sized_broadcast(pos), cond, "left")
+    j = facts.join(pos, cond, "left")
     return j.select(*facts.columns, F.col("__pos").isNull().alias("fallback"))
 
 

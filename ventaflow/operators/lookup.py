@@ -5,7 +5,10 @@ Every join is a left equi-join that keeps the fact row count, so the
 dimension must be unique on its key; ``first_per_key`` makes it so. Small
 dimensions are broadcast after a size check against the optimizer's estimate;
 larger ones fall back to a shuffle join (and adaptive execution may still
-broadcast them once their real size is known).
+broadcast them once their real size is known). Tables derived from the facts
+themselves (allocation factors, weights) are left to Spark's own size check
+instead: their estimate would cost a full optimizer pass over the upstream
+plan, and adaptive execution decides on their measured size.
 """
 
 from __future__ import annotations

@@ -54,7 +54,7 @@ def attributes(enriched_street: DataFrame) -> DataFrame:
 
 
 def with_attributes(split: DataFrame, attrs: DataFrame) -> DataFrame:
-    return split.join(cons.sized_broadcast(attrs), "tipologia", "left")
+    return split.join(attrs, "tipologia", "left")
 
 
 def split_current(facts: DataFrame, weights: DataFrame, value: str) -> DataFrame:

@@ -79,7 +79,7 @@ def report(enriched: DataFrame) -> DataFrame:
     g = g.withColumn("role_cur", alloc.role("v_cur")).withColumn("role_prev", alloc.role("v_prev"))
     fine = list(DIRECT_LEVELS[0])
     f = alloc.level_factors(g, DIRECT_LEVELS, [("v_cur", "role_cur"), ("v_prev", "role_prev")])
-    j = g.join(alloc.sized_broadcast(f.select(*fine, "factor_0", "factor_1")), fine, "left")
+    j = g.join(f.select(*fine, "factor_0", "factor_1"), fine, "left")
     return j.select(
         *DIRECT_GROUP,
         alloc.allocated_value("v_cur", "role_cur", "factor_0").alias("sum_venta_actual"),

@@ -153,7 +153,7 @@ def allocated_measures(groups_df: DataFrame) -> DataFrame:
     fine = list(PURCHASE_LEVELS[0])
     g = alloc.level_factors(df, PURCHASE_LEVELS, [("v_cur", "role_cur"), ("v_prev", "role_prev")])
     j = df.join(
-        alloc.sized_broadcast(g.select(*fine, "factor_0", "factor_1")), fine, "left"
+        g.select(*fine, "factor_0", "factor_1"), fine, "left"
     )
     return j.select(
         *PURCHASE_GROUP,
@@ -203,7 +203,7 @@ def reconcile_totals(spark: SparkSession, folder: str, tolerance: float = 1000)
     fine = list(PURCHASE_LEVELS[0])
     g = alloc.level_factors(c, PURCHASE_LEVELS, [("v", "role")])
     j = c.where(F.col("role") != alloc.EXCLUDED).join(
-        alloc.sized_broadcast(g.select(*fine, "factor_0", "level_0")), fine, "left"
+        g.select(*fine, "factor_0", "level_0"), fine, "left"
     )
     out = j.groupBy("oficina_venta").agg(
         F.sum("v").alias("total_in"),
