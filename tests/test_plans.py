@@ -43,3 +43,15 @@ def test_grouped_stage_is_computed_once(spark, folder):
     df.collect()
     final = df._jdf.queryExecution().executedPlan().toString()
     assert "ReusedExchange" in final
+
+
+def test_size_estimate_drives_broadcast_hint(spark, folder):
+    from ventaflow.operators.lookup import estimated_bytes, sized_broadcast
+    from ventaflow.plans.common import lookups
+
+    dim = lookups(spark, folder).customers
+    size = estimated_bytes(dim)
+    assert isinstance(size, int) and 0 < size < 32 * 1024 * 1024
+    hinted = sized_broadcast(dim)
+    assert "broadcast" in hinted._jdf.queryExecution().analyzed().toString().lower()
+    assert sized_broadcast(dim, max_bytes=0) is dim

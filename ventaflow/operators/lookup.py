@@ -30,9 +30,12 @@ HIT = "__lk_hit"
 def estimated_bytes(df: DataFrame) -> int | None:
     """The optimizer's size estimate of a plan, or None when unavailable."""
     try:
-        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+        size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     except Exception:  # Spark Connect sessions expose no plan statistics
         return None
+    # The gateway hands a Scala BigInt over as a Python int, or as an object
+    # whose text is the number.
+    return int(size) if isinstance(size, int) else int(str(size))
 
 
 def sized_broadcast(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
