@@ -16,6 +16,7 @@ from ventaflow.plans import purchases, run
 from ventaflow.plans.audit import route_files
 from ventaflow.sources.extracts import load_extract, read_delimited_lines
 from ventaflow.sources.files import read_delimited, write_alerts, write_report
+from ventaflow.sources.landing import route
 from ventaflow.sources.snapshots import StageStore
 from ventaflow.spec import DIRECT
 from ventaflow.streaming import ingest, totals
@@ -98,9 +99,17 @@ def test_snapshots_resume_after_each_stage(spark, data_root, scratch):
 
 
 def test_budget_run_writes_reports_and_alerts(spark, data_root, scratch):
-    summary = {r.output: r.rows for r in run.budget_run(spark, os.path.join(data_root, "sf0.001"), scratch).collect()}
+    folder = os.path.join(data_root, "sf0.001")
+    summary = {r.output: r.rows for r in run.budget_run(spark, folder, scratch).collect()}
     assert {"direct_report", "street_report", "consolidated_report"} <= summary.keys()
     assert all(v > 0 for v in summary.values())
+    # A second run over the same landed files resumes from the same stage
+    # snapshots and writes the same outputs into a new folder.
+    again = {r.output: r.rows for r in run.budget_run(spark, folder, os.path.join(scratch, "second")).collect()}
+    assert again == summary
+    routed = route(spark.read.parquet(os.path.join(folder, "landing_files.parquet")))
+    stages = os.path.join(spark.conf.get("spark.checkpoint.dir"), f"budget-stages-{run.manifest_key(folder, routed)}")
+    assert len(os.listdir(os.path.join(stages, "summed_compra"))) == 1
 
 
 def test_budget_run_fails_without_a_feed(spark, data_root, scratch):

@@ -77,15 +77,30 @@ def purchase_alerts(loaded: DataFrame, enriched: DataFrame, groups: DataFrame, p
     return out
 
 
+def manifest_key(folder: str, routed: DataFrame) -> str:
+    """Key of a run's inputs: the folder plus every routed file with its
+    latest arrival and upload count (one small row per landed file), so a
+    rerun over the same landed files resumes from its stage snapshots and a
+    run over different ones starts afresh."""
+    rows = sorted(
+        f"{r.file_path}|{r.feed}|{r.last_received_at}|{r.uploads}"
+        for r in routed.select("file_path", "feed", "last_received_at", "uploads").collect()
+    )
+    return run_key(folder + "\n" + "\n".join(rows))
+
+
 def budget_run(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
     """Route the landed files, load the three extracts and the lookup sheet,
     and write the direct, street and consolidated reports plus alert files
     into a new folder. Returns one row per written output with its row count,
-    read back from the files."""
+    read back from the files.
+
+    Stage snapshots live under the shared folder, keyed by the landed files:
+    a run that stopped part-way is resumed by running it again."""
     routed = route(read_table(spark, folder, "landing_files"))
     require_feeds(routed, NEEDED_FEEDS)
     out = (out_root.rstrip("/") + "/budget-run") if out_root else new_run_dir(spark, "budget-run")
-    store = StageStore(spark, f"{out}/stages")
+    store = StageStore(spark, f"{shared_dir(spark)}/budget-stages-{manifest_key(folder, routed)}")
     lk = Lookups(lookup_sheet(spark, folder))
 
     def load(spec):
