@@ -165,3 +165,44 @@ def test_running_totals_count_each_line_once(spark, data_root, scratch):
     got = sorted(tuple(r) for r in totals.current_totals(spark, root).collect())
     want = sorted(tuple(r) for r in totals.running_totals_stream(spark, src).collect())
     assert got == want
+
+
+def _write_feed_files(spark, folder, spec, root, encoding):
+    """Write an extract table back out as one ';'-delimited file per source
+    file under ``root``, each line once, as the source system produces them."""
+    table = spark.read.parquet(os.path.join(folder, f"{spec.table}.parquet")).dropDuplicates(["src_file", "src_line"])
+    rows = table.orderBy("src_file", "src_line").collect()
+    files = {}
+    for r in rows:
+        files.setdefault(r.src_file, []).append(";".join("" if r[c] is None else r[c] for c in spec.columns))
+    for name, lines in files.items():
+        path = os.path.join(root, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding=encoding, errors="replace") as fh:
+            fh.write("\n".join(lines) + "\n")
+    return table
+
+
+def test_landing_folder_reads_like_the_tables(spark, data_root, scratch):
+    from ventaflow.sources.landing import read_landed_feed
+    from ventaflow.spec import DIRECT, PURCHASES, STREET
+
+    folder = os.path.join(data_root, "sf0.001")
+    root = os.path.join(scratch, "landing")
+    for spec in (PURCHASES, STREET):
+        _write_feed_files(spark, folder, spec, root, "utf-8")
+    _write_feed_files(spark, folder, DIRECT, root, "latin-1")
+    # Decoys the routing rule leaves out: wrong case, or not csv/txt.
+    os.makedirs(os.path.join(root, "entrada", "2026-09"), exist_ok=True)
+    with open(os.path.join(root, "entrada", "2026-09", "Compra_anterior.csv"), "w") as fh:
+        fh.write("x;y\n1;2\n")
+    with open(os.path.join(root, "entrada", "2026-09", "extracto_compra_notas.xlsx"), "wb") as fh:
+        fh.write(b"PK\x03\x04 not a text file")
+    for spec in (PURCHASES, STREET, DIRECT):
+        got = load_extract(read_landed_feed(spark, root, spec), spec)
+        prefix_len = len("file:" + root + "/")
+        got = got.withColumn("src_file", F.expr(f"substring(src_file, {prefix_len + 1})"))
+        want = load_extract(spark.read.parquet(os.path.join(folder, f"{spec.table}.parquet")), spec)
+        # A text file cannot tell an empty cell from a missing one: both read as missing.
+        want = want.select(*[F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) if t == "string" else F.col(c) for c, t in want.dtypes])
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))

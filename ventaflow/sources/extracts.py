@@ -82,6 +82,8 @@ def read_delimited_lines(
     columns: Sequence[str],
     sep: str = ";",
     encoding: str = "UTF-8",
+    name_glob: str | None = None,
+    recursive: bool = False,
 ) -> DataFrame:
     """Read delimited text files as a raw-line table.
 
@@ -96,9 +98,13 @@ def read_delimited_lines(
     task.
     """
     one_line = T.StructType([T.StructField("line", T.StringType())])
+    reader = spark.read.schema(one_line)
+    if name_glob:
+        reader = reader.option("pathGlobFilter", name_glob)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     lines = (
-        spark.read.schema(one_line)
-        .option("sep", "\u0001")
+        reader.option("sep", "\u0001")
         .option("quote", "\u0000")
         .option("encoding", encoding)
         .option("ignoreLeadingWhiteSpace", "false")

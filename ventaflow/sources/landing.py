@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ventaflow.sources.extracts import read_delimited_lines
+from ventaflow.spec import FeedSpec
+
 # Case-sensitive substrings of a file path that mark each feed, in the order
 # feeds are listed; a path may belong to several feeds.
 FEED_MARKERS = (("directa", "directa"), ("calle", "calle"), ("compra", "compra"), ("driver", "drive"))
@@ -49,3 +52,17 @@ def require_feeds(routed: DataFrame, feeds: tuple[str, ...]) -> None:
     missing = [f for f in feeds if f not in present]
     if missing:
         raise MissingFeedError(f"no landed file for feed(s): {', '.join(missing)}")
+
+
+def read_landed_feed(spark: SparkSession, landing_root: str, spec: FeedSpec) -> DataFrame:
+    """Raw-line table of one feed straight from a landing folder.
+
+    Every file under ``landing_root`` (any depth) whose name mentions the
+    feed is read with the feed's encoding and numbered per file, then only
+    the files the routing rule gives to this feed are kept.
+    """
+    marker = dict(FEED_MARKERS)[spec.feed]
+    raw = read_delimited_lines(
+        spark, landing_root, spec.columns, encoding=spec.encoding, name_glob=f"*{marker}*", recursive=True
+    )
+    return raw.where(F.array_contains(feeds_of(F.col("src_file")), spec.feed))
