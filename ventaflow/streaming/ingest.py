@@ -24,8 +24,14 @@ UPLOADS = "uploads"
 def _stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").schema
     # Every file named <name>*.parquet in the folder is part of the stream, so
-    # new parts can land next to the first one.
-    return spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
+    # new parts can land next to the first one. One manifest file per
+    # micro-batch keeps each batch's uploads small.
+    return (
+        spark.readStream.schema(schema)
+        .option("pathGlobFilter", f"{name}*.parquet")
+        .option("maxFilesPerTrigger", 1)
+        .parquet(folder)
+    )
 
 
 def routed_uploads(landing: DataFrame) -> DataFrame:
@@ -55,8 +61,12 @@ def ingest(spark: SparkSession, landing_folder: str, extract_folder: str, root:
         mine = uploads.where(F.col("feed") == spec.feed).select(
             F.col("file_path").alias("src_file"), "received_at"
         )
-        # Stream-static join: each new upload picks up its file's lines.
-        loaded = mine.join(lines, "src_file")
+        # Stream-static join: each new upload picks up its file's lines. The
+        # micro-batch's uploads (one manifest file's worth) are broadcast, so
+        # the static lines are never shuffled; with extracts stored
+        # partitioned by file, dynamic partition pruning reads only the
+        # uploaded files.
+        loaded = lines.join(F.broadcast(mine), "src_file")
         queries.append(
             loaded.writeStream.format("parquet")
             .option("checkpointLocation", f"{root}/checkpoints/{spec.feed}")
