@@ -78,15 +78,16 @@ def purchase_alerts(loaded: DataFrame, enriched: DataFrame, groups: DataFrame, p
 
 
 def manifest_key(folder: str, routed: DataFrame) -> str:
-    """Key of a run's inputs: the folder plus every routed file with its
-    latest arrival and upload count (one small row per landed file), so a
-    rerun over the same landed files resumes from its stage snapshots and a
-    run over different ones starts afresh."""
-    rows = sorted(
-        f"{r.file_path}|{r.feed}|{r.last_received_at}|{r.uploads}"
-        for r in routed.select("file_path", "feed", "last_received_at", "uploads").collect()
-    )
-    return run_key(folder + "\n" + "\n".join(rows))
+    """Key of a run's inputs: the folder plus a fingerprint of every routed
+    file with its latest arrival and upload count, so a rerun over the same
+    landed files resumes from its stage snapshots and a run over different
+    ones starts afresh. The fingerprint is an order-independent aggregate
+    (XOR of row hashes and a count), so one row reaches the driver."""
+    fp = routed.agg(
+        F.bit_xor(F.xxhash64("file_path", "feed", "last_received_at", "uploads")).alias("h"),
+        F.count(F.lit(1)).alias("n"),
+    ).first()
+    return run_key(f"{folder}|{fp.h}|{fp.n}")
 
 
 def budget_run(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
