@@ -194,12 +194,14 @@ def approx_amount_quantiles(spark: SparkSession, folder: str, accuracy: int = 10
 
 
 def _raw_cells(spark: SparkSession, folder: str, pick) -> DataFrame:
+    """The raw text of the picked columns of every extract's data lines, one
+    row per cell; each table is read once (its cells exploded), not once per
+    column."""
     out = None
     for spec in FEEDS.values():
         df = raw(spark, folder, spec).where(F.col("src_line") > spec.header_lines)
-        for c in pick(spec):
-            part = df.select(F.col(c).alias("raw"))
-            out = part if out is None else out.unionByName(part)
+        part = df.select(F.explode(F.array(*[F.col(c) for c in pick(spec)])).alias("raw"))
+        out = part if out is None else out.unionByName(part)
     return out
 
 
