@@ -13,6 +13,7 @@ plan, and adaptive execution decides on their measured size.
 
 from __future__ import annotations
 
+import weakref
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -26,6 +27,9 @@ BROADCAST_MAX_BYTES = 32 * 1024 * 1024
 
 HIT = "__lk_hit"
 
+# Dimensions already shown to be small (see ``mark_small``).
+_KNOWN_SMALL: weakref.WeakSet = weakref.WeakSet()
+
 
 def estimated_bytes(df: DataFrame) -> int | None:
     """The optimizer's size estimate of a plan, or None when unavailable."""
@@ -50,6 +54,14 @@ def sized_broadcast(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> Data
     return df
 
 
+def mark_small(df: DataFrame) -> DataFrame:
+    """Record that ``df`` is known to be small enough to broadcast, because a
+    table it is cut from passed the size check; joins then broadcast it
+    without estimating it again."""
+    _KNOWN_SMALL.add(df)
+    return df
+
+
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the row that sorts first by ``order`` (ties: any).
 
@@ -74,7 +86,7 @@ def joined_lookup(
     for fc, dc in on.items():
         p = F.col(fc) == F.col(ren[dc])
         cond = p if cond is None else cond & p
-    out = fact.join(sized_broadcast(d), cond, "left")
+    out = fact.join(F.broadcast(d) if dim in _KNOWN_SMALL else sized_broadcast(d), cond, "left")
     cols = {v: F.col(ren[v]) for v in values}
     cols[HIT] = F.col(f"__{tag}{HIT}").isNotNull()
     return out, cols

@@ -6,6 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ventaflow.operators.lookup import BROADCAST_MAX_BYTES, estimated_bytes, mark_small
 from ventaflow.plans import sql_fragments as frag
 from ventaflow.sources import lookup_sheet as sheet
 from ventaflow.sources.extracts import load_extract
@@ -37,30 +38,43 @@ def load_street_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 class Lookups:
-    """The five lookups of one lookup sheet, each cut when first used."""
+    """The five lookups of one lookup sheet, each cut when first used.
+
+    Each lookup holds at most the sheet's lines and a few of its columns, so
+    one size check of the sheet itself bounds all five: when the sheet is
+    small enough to broadcast, so is every lookup cut from it.
+    """
 
     def __init__(self, sheet_df: DataFrame):
         self.sheet = sheet_df
 
+    @cached_property
+    def _small(self) -> bool:
+        size = estimated_bytes(self.sheet)
+        return size is not None and size <= BROADCAST_MAX_BYTES
+
+    def _bounded(self, df: DataFrame) -> DataFrame:
+        return mark_small(df) if self._small else df
+
     @cached_property
     def products(self) -> DataFrame:
-        return sheet.products(self.sheet)
+        return self._bounded(sheet.products(self.sheet))
 
     @cached_property
     def shop_types(self) -> DataFrame:
-        return sheet.shop_types(self.sheet)
+        return self._bounded(sheet.shop_types(self.sheet))
 
     @cached_property
     def formats(self) -> DataFrame:
-        return sheet.formats(self.sheet)
+        return self._bounded(sheet.formats(self.sheet))
 
     @cached_property
     def recodes(self) -> DataFrame:
-        return sheet.agent_recodes(self.sheet)
+        return self._bounded(sheet.agent_recodes(self.sheet))
 
     @cached_property
     def customers(self) -> DataFrame:
-        return sheet.customers(self.sheet)
+        return self._bounded(sheet.customers(self.sheet))
 
     @classmethod
     def from_sheet(cls, s: DataFrame) -> Lookups:
