@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from ventaflow.plans import purchases, run
+from ventaflow.plans import consolidated, direct, purchases, run, street
 from ventaflow.plans.audit import route_files
 from ventaflow.sources.extracts import load_extract, read_delimited_lines
 from ventaflow.sources.files import read_delimited, write_alerts, write_report
@@ -103,6 +103,11 @@ def test_budget_run_writes_reports_and_alerts(spark, data_root, scratch):
     summary = {r.output: r.rows for r in run.budget_run(spark, folder, scratch).collect()}
     assert {"direct_report", "street_report", "consolidated_report"} <= summary.keys()
     assert all(v > 0 for v in summary.values())
+    # Every extract file of these tables is in the manifest, so the written
+    # reports hold exactly the rows of the report queries.
+    assert summary["direct_report"] == direct.direct_report(spark, folder).count()
+    assert summary["street_report"] == street.street_report(spark, folder).count()
+    assert summary["consolidated_report"] == consolidated.consolidated_report(spark, folder).count()
     # A second run over the same landed files resumes from the same stage
     # snapshots and writes the same outputs into a new folder.
     again = {r.output: r.rows for r in run.budget_run(spark, folder, os.path.join(scratch, "second")).collect()}
