@@ -211,3 +211,24 @@ def test_landing_folder_reads_like_the_tables(spark, data_root, scratch):
         # A text file cannot tell an empty cell from a missing one: both read as missing.
         want = want.select(*[F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) if t == "string" else F.col(c) for c, t in want.dtypes])
         assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_delimited_lines_with_windows_line_endings(spark, scratch):
+    from ventaflow.spec import STREET
+
+    # Made-up street extract: title line, header line, three data lines,
+    # CRLF endings and no newline after the last line.
+    header = ";".join(STREET.columns)
+    rows = [
+        f"T;Tradicional;TD;Tiendas;TG;Tienda Mixta;{100 + i};Lacteos;Quesos;Quesos Light;Linea Oro;Marca;3;1.000;0;-{i}"
+        for i in range(3)
+    ]
+    path = os.path.join(scratch, "extracto_calle_crlf.csv")
+    with open(path, "wb") as fh:
+        fh.write("\r\n".join(["Informe - Calle", header, *rows]).encode("utf-8"))
+    raw = read_delimited_lines(spark, scratch, STREET.columns)
+    loaded = load_extract(raw, STREET).orderBy("src_line").collect()
+    assert [r.src_line for r in loaded] == [3, 4, 5]
+    assert [r.cod_agente_comercial for r in loaded] == [100, 101, 102]
+    assert [r.venta_nta_acum_anio_anterior for r in loaded] == [0, -1, -2]
+    assert all("\r" not in (r.marca or "") for r in loaded)
