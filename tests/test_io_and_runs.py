@@ -232,3 +232,12 @@ def test_delimited_lines_with_windows_line_endings(spark, scratch):
     assert [r.cod_agente_comercial for r in loaded] == [100, 101, 102]
     assert [r.venta_nta_acum_anio_anterior for r in loaded] == [0, -1, -2]
     assert all("\r" not in (r.marca or "") for r in loaded)
+
+
+def test_command_line_writes_a_report(spark, data_root, scratch):
+    from ventaflow.__main__ import main
+
+    folder = os.path.join(data_root, "sf0.001")
+    out = os.path.join(scratch, "street")
+    main(["report", "street", folder, out])
+    assert read_delimited(spark, out).count() == street.street_report(spark, folder).count()
