@@ -13,6 +13,7 @@ points, ends are exclusive; texts of any length are scanned whole.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,28 +49,28 @@ def spans(text: Column, pattern: str, kind: int, group: int = 0, least: int = 0)
     return F.when(text.rlike(pattern), F.aggregate(pieces, zero, add, lambda x: x["spans"])).otherwise(none)
 
 
-def train_randomness(samples: DataFrame, smoothing: float = 0.5) -> str:
+def train_randomness(samples: DataFrame, backing: float = 8.0) -> str:
     """Log-likelihood ratios of character pairs, random against ordinary.
 
     ``samples`` has ``token`` and ``is_random``. The result lists the natural
     log of P(next | char, random) / P(next | char, ordinary) for the 128 x 128
-    pairs of ASCII characters, separated by commas; unseen pairs are smoothed
-    over the 64 characters or so that tokens are made of.
+    pairs of ASCII characters, separated by commas. What follows a rare character
+    is backed by ``backing`` draws from how common the next character is at all.
     """
     chars = F.split("token", "")
     pairs = F.zip_with(chars, F.slice(chars, 2, F.greatest(F.char_length("token"), F.lit(1))), lambda a, b: F.ascii(a) * 128 + F.ascii(b))
     seen = samples.select("is_random", F.explode(pairs).alias("pair")).where("pair < 16384 AND pair % 128 > 0")
-    counted = seen.groupBy("pair").agg(F.count_if("is_random").alias("random"), F.count_if(~F.col("is_random")).alias("ordinary"))
-    counts = {r["pair"]: (r["random"], r["ordinary"]) for r in counted.collect()}  # at most 128 x 128 rows
-    totals = [[sum(counts.get(a * 128 + b, (0, 0))[k] for b in range(128)) for k in (0, 1)] for a in range(128)]
+    rows = seen.groupBy("is_random", "pair").count().collect()  # at most 2 x 128 x 128
 
-    def ratio(pair: int) -> Column:
-        (random, ordinary), (all_random, all_ordinary) = counts.get(pair, (0, 0)), totals[pair // 128]
-        return (random + smoothing) / (all_random + 64 * smoothing) / ((ordinary + smoothing) / (all_ordinary + 64 * smoothing))
+    def chances(is_random: bool) -> np.ndarray:
+        counts = np.zeros(128 * 128)
+        for row in rows:
+            counts[row["pair"]] += row["count"] * (row["is_random"] == is_random)
+        counts = counts.reshape(128, 128)
+        common = (counts.sum(axis=0) + 0.5) / (counts.sum() + 64)
+        return (counts + backing * common) / (counts.sum(axis=1, keepdims=True) + backing)
 
-    from math import log
-
-    return ",".join(f"{log(ratio(p)):.3f}" for p in range(128 * 128))
+    return ",".join(f"{x:.3f}" for x in np.log(chances(True) / chances(False)).ravel())
 
 
 def randomness(token: Column, ratios: str) -> Column:
