@@ -40,7 +40,7 @@ SIGNATURE = 64
 #: Sets whose signatures are compared by one task, and the tokens of a path at most.
 BUCKET, DEPTH = 256, 6
 #: Texts and shingles of a block in the exact comparison.
-BLOCK_TEXTS, BLOCK_SHINGLES = 1000, 2_000_000
+BLOCK_TEXTS, BLOCK_SHINGLES = 250, 2_000_000
 
 _random = np.random.default_rng(7)
 BYTE_CODES = _random.integers(0, 2**64, 256, dtype=np.uint64)
