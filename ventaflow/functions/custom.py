@@ -1,7 +1,7 @@
 """User-supplied cleaning functions and predicates.
 
 A function written with the Column API runs as a native expression. An
-opaque Python function of plain values is wrapped in a vectorized pandas UDF
+opaque Python function of plain values is wrapped in a vectorized UDF
 (Arrow batches, one call per batch), never a row-at-a-time UDF.
 """
 
@@ -9,18 +9,24 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 
 def python_converter(fn: Callable[[object], object], return_type: str | T.DataType = "string") -> Callable[[Column], Column]:
-    """Wrap a per-value Python function as a vectorized pandas UDF."""
+    """Wrap a per-value Python function as an Arrow UDF.
 
-    @F.pandas_udf(return_type)
-    def convert(s: pd.Series) -> pd.Series:
-        return s.map(lambda v: None if v is None else fn(v))
+    The function gets plain Python values, integers as integers, and is not
+    called for nulls, which stay null.
+    """
+    kind = to_arrow_type(T._parse_datatype_string(return_type) if isinstance(return_type, str) else return_type)
+
+    @F.arrow_udf(return_type)
+    def convert(values: pa.Array) -> pa.Array:
+        return pa.array([None if v is None else fn(v) for v in values.to_pylist()], kind)
 
     return convert
 
@@ -48,13 +54,11 @@ def apply_converters(
 
 def python_predicate(fn: Callable[..., bool]) -> Callable[..., Column]:
     """Wrap a Python predicate of one or more plain values as a boolean
-    pandas UDF; a None result counts as false."""
+    Arrow UDF; a None result counts as false."""
 
-    @F.pandas_udf("boolean")
-    def pred(*cols: pd.Series) -> pd.Series:
-        frame = pd.concat(cols, axis=1)
-        out = [bool(fn(*[None if pd.isna(v) else v for v in row])) for row in frame.itertuples(index=False)]
-        return pd.Series(out, dtype=bool)
+    @F.arrow_udf("boolean")
+    def pred(*cols: pa.Array) -> pa.Array:
+        return pa.array([bool(fn(*row)) for row in zip(*[c.to_pylist() for c in cols], strict=True)], pa.bool_())
 
     return pred
 
