@@ -32,3 +32,16 @@ def test_converters_and_custom_filters(spark):
     assert [r.name for r in kept.collect()] == [" a "]
     native = filter_custom(df, ["num"], lambda c: c.cast("int") > 1)
     assert [r.num for r in native.collect()] == ["3"]
+
+
+def test_converters_get_plain_values(spark):
+    df = spark.createDataFrame([(1,), (None,), (2**60 + 1,)], "n long")
+    got = apply_converters(df, {"n": python_converter(lambda v: f"{type(v).__name__} {v}", "string")}).collect()
+    assert sorted(str(r.n) for r in got) == ["None", "int 1", f"int {2**60 + 1}"]
+
+
+def test_sums_beyond_64_bits_do_not_end_the_job(spark):
+    from ventaflow.operators.aggregate import group_sum
+
+    df = spark.createDataFrame([("a", 2**62), ("a", 2**62), ("b", 2**62), ("b", 2**62), ("b", -5), ("b", -(2**62)), ("c", None)], "k string, v long")
+    assert dict(group_sum(df, ["k"], {"s": "v"}).collect()) == {"a": None, "b": 2**62 - 5, "c": 0}

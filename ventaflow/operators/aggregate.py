@@ -33,9 +33,11 @@ def group_sum(df: DataFrame, keys: Sequence[str], sums: Mapping[str, str]) -> Da
 
     ``sums`` maps output name to input measure. Rows with a null key are left
     out here; ``null_key_rows`` reports them. The aggregate is partial on the
-    map side, so a hot key costs one row per task before the shuffle.
+    map side, so a hot key costs one row per task before the shuffle. Sums are
+    exact beyond 64 bits on the way; a total that doesn't fit in the end is null.
     """
-    aggs = [F.coalesce(F.sum(F.col(src)), F.lit(0)).cast("bigint").alias(out) for out, src in sums.items()]
+    exact = [F.coalesce(F.sum(F.col(src).cast("decimal(20,0)")), F.lit(0)) for src in sums.values()]
+    aggs = [total.try_cast("bigint").alias(out) for out, total in zip(sums, exact, strict=True)]
     return df.where(no_null_key(keys)).groupBy(*keys).agg(*aggs)
 
 
