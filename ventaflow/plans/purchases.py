@@ -198,15 +198,15 @@ def unassigned_share_by_office(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reconcile_totals(spark: SparkSession, folder: str, tolerance: float = 1000) -> DataFrame:
-    """Per office: non-excluded input against allocated output plus residual."""
+    """Per office: non-excluded input against allocated output plus residual.
+
+    An office with excluded rows only has totals of 0."""
     c = classified_rows(spark, folder)
     fine = list(PURCHASE_LEVELS[0])
     g = alloc.level_factors(c, PURCHASE_LEVELS, [("v", "role")])
-    j = c.where(F.col("role") != alloc.EXCLUDED).join(
-        g.select(*fine, "factor_0", "level_0"), fine, "left"
-    )
+    j = c.join(g.select(*fine, "factor_0", "level_0"), fine, "left")
     out = j.groupBy("oficina_venta").agg(
-        F.sum("v").alias("total_in"),
+        F.coalesce(F.sum(F.when(F.col("role") != alloc.EXCLUDED, F.col("v"))), F.lit(0)).alias("total_in"),
         F.coalesce(F.sum(alloc.allocated_value("v", "role", "factor_0")), F.lit(0.0)).alias("total_out"),
         F.coalesce(
             F.sum(F.when((F.col("role") == alloc.POOL) & F.col("level_0").isNull(), F.col("v"))), F.lit(0)
@@ -310,9 +310,11 @@ RECONCILE_TOTALS_SQL = frag.statement(
     frag.ALLOCATED,
     "SELECT oficina_venta, total_in, total_out, residual, total_in - total_out - residual AS diff, "
     "abs(total_in - total_out - residual) <= 1000 AS ok FROM (SELECT oficina_venta, "
-    "CAST(sum(v) AS BIGINT) AS total_in, coalesce(sum(value), 0.0) AS total_out, "
-    "CAST(coalesce(sum(v) FILTER (WHERE role = 'pool' AND pool_level IS NULL), 0) AS BIGINT) AS residual "
-    "FROM alloc GROUP BY ALL)",
+    "CAST(coalesce(any_value(total_in), 0) AS BIGINT) AS total_in, coalesce(any_value(total_out), 0.0) AS total_out, "
+    "CAST(coalesce(any_value(residual), 0) AS BIGINT) AS residual FROM classified LEFT JOIN "
+    "(SELECT oficina_venta, sum(v) AS total_in, sum(value) AS total_out, "
+    "sum(v) FILTER (WHERE role = 'pool' AND pool_level IS NULL) AS residual FROM alloc GROUP BY ALL) "
+    "USING (oficina_venta) GROUP BY oficina_venta)",
 )
 COMPOSITE_KEY_SQL = frag.statement(
     [], "SELECT src_file, src_line, sector || categoria || sub_categoria || linea || marca AS clave FROM load_purchases"
