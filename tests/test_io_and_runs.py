@@ -17,6 +17,7 @@ from ventaflow.plans.audit import route_files
 from ventaflow.sources.extracts import load_extract, read_delimited_lines
 from ventaflow.sources.files import read_delimited, write_alerts, write_report
 from ventaflow.sources.landing import route
+from ventaflow.session import input_key
 from ventaflow.sources.snapshots import StageStore
 from ventaflow.spec import DIRECT
 from ventaflow.streaming import ingest, totals
@@ -112,8 +113,8 @@ def test_budget_run_writes_reports_and_alerts(spark, data_root, scratch):
     # snapshots and writes the same outputs into a new folder.
     again = {r.output: r.rows for r in run.budget_run(spark, folder, os.path.join(scratch, "second")).collect()}
     assert again == summary
-    routed = route(spark.read.parquet(os.path.join(folder, "landing_files.parquet")))
-    stages = os.path.join(spark.conf.get("spark.checkpoint.dir"), f"budget-stages-{run.manifest_key(folder, routed)}")
+    key = input_key([spark.read.parquet(os.path.join(folder, f"{t}.parquet")) for t in run.RUN_TABLES])
+    stages = os.path.join(spark.conf.get("spark.checkpoint.dir"), f"budget-stages-{key}")
     assert len(os.listdir(os.path.join(stages, "summed_compra"))) == 1
 
 
@@ -241,3 +242,72 @@ def test_command_line_writes_a_report(spark, data_root, scratch):
     out = os.path.join(scratch, "street")
     main(["report", "street", folder, out])
     assert read_delimited(spark, out).count() == street.street_report(spark, folder).count()
+
+
+def _fingerprint_tables(folder, target, lines=None):
+    os.makedirs(target, exist_ok=True)
+    for t in ("purchases", "lookup_sheet"):
+        shutil.copy(os.path.join(folder, f"{t}.parquet"), target)
+    if lines:
+        pq.write_table(pq.read_table(os.path.join(folder, "purchases.parquet")).slice(0, lines), os.path.join(target, "purchases.parquet"))
+
+
+def test_resuming_sees_new_lines(spark, data_root, scratch):
+    folder, target = os.path.join(data_root, "sf0.001"), os.path.join(scratch, "growing")
+    _fingerprint_tables(folder, target, lines=100)
+    few = run.resume_after_stop(spark, target).count()
+    _fingerprint_tables(folder, target)
+    spark.catalog.refreshByPath(target)
+    got = run.resume_after_stop(spark, target)
+    assert got.count() == purchases.group_sum(spark, target).count() > few
+    assert run.resume_after_stop(spark, target).inputFiles() == got.inputFiles()
+
+
+def test_a_run_from_text_files_gives_the_reports_of_the_tables(spark, data_root, scratch):
+    from ventaflow.spec import LOOKUP_SHEET_COLUMNS
+
+    folder, root = os.path.join(data_root, "sf0.001"), os.path.join(scratch, "csv-landing")
+    lines = spark.read.parquet(os.path.join(folder, "upload_lines.parquet"))
+    latest = {}
+    for r in lines.collect():
+        latest.setdefault(r.file_path, {}).setdefault(r.received_at, {})[r.line_no] = r.line or ""
+    for path, uploads in latest.items():
+        text = uploads[max(uploads)]
+        os.makedirs(os.path.dirname(os.path.join(root, path)), exist_ok=True)
+        encoding = "latin-1" if "directa" in path else "utf-8"
+        with open(os.path.join(root, path), "w", encoding=encoding, errors="replace") as fh:
+            fh.write("".join(text[i] + "\n" for i in sorted(text)))
+    assert len(LOOKUP_SHEET_COLUMNS) == 61
+    from_text = {r.output: r.rows for r in run.run_landing_folder(spark, root, scratch).collect()}
+    again = {r.output: r.path for r in run.run_landing_folder(spark, root, scratch).collect()}
+    assert len({os.path.dirname(p) for p in again.values()}) == 1  # the second run completes the first
+    want = run.run_from_landed_files(spark, folder)
+    assert from_text["consolidated_report"] == want.count() > 0
+
+
+def test_cells_of_a_line(spark):
+    from ventaflow.sources.extracts import split_cells
+
+    # Made-up lines with quotes, separators, blanks and an unclosed quote.
+    lines = ['a;;"b;""c""";', ";", "", 'x"y;z', '"open;1', '"a"b;c', '"";1']
+    want = [["a", None, 'b;"c"', None], [None, None], [None], ['x"y', "z"], None, None, [None, "1"]]
+    cells, closed = split_cells(F.col("line"))
+    rows = spark.createDataFrame(list(enumerate(lines)), "n int, line string").orderBy("n").select(cells.alias("cells"), closed.alias("closed"))
+    assert [r.cells if r.closed else None for r in rows.collect()] == want
+
+
+def test_a_cluster_needs_a_shared_folder(spark, monkeypatch):
+    from ventaflow import session
+
+    class Conf:
+        def __init__(self, master):
+            self.known = {"spark.master": master}
+
+        def get(self, key, default=None):
+            return self.known.get(key, default)
+
+    class Session:
+        conf = Conf("yarn")
+
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        session.shared_dir(Session())

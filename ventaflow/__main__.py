@@ -1,5 +1,6 @@
 """Command line: ``python -m ventaflow run FOLDER [--out DIR]`` runs the whole
-budget preparation; ``python -m ventaflow report NAME FOLDER OUT`` writes one
+budget preparation; ``python -m ventaflow landed FOLDER [--out DIR]`` does so from a folder of
+landed text files; ``python -m ventaflow report NAME FOLDER OUT`` writes one
 report (direct, street or consolidated) as Latin-1 CSV.
 
 On a cluster, submit this module with spark-submit; the session then comes
@@ -28,6 +29,9 @@ def main(argv: list[str] | None = None) -> None:
     p_run = sub.add_parser("run", help="route, load, enrich, allocate, consolidate and write all outputs")
     p_run.add_argument("folder", help="folder holding the raw-line tables as <name>.parquet")
     p_run.add_argument("--out", default=None, help="output root (default: under spark.checkpoint.dir)")
+    p_land = sub.add_parser("landed", help="the same run from the text files of a landing folder")
+    p_land.add_argument("folder", help="folder holding the landed extracts and the lookup sheet, at any depth")
+    p_land.add_argument("--out", default=None, help="output root (default: under spark.checkpoint.dir)")
     p_rep = sub.add_parser("report", help="write one report")
     p_rep.add_argument("name", choices=sorted(REPORTS))
     p_rep.add_argument("folder")
@@ -42,6 +46,8 @@ def main(argv: list[str] | None = None) -> None:
     )
     if args.command == "run":
         run.budget_run(spark, args.folder, args.out).show(truncate=False)
+    elif args.command == "landed":
+        run.run_landing_folder(spark, args.folder, args.out).show(truncate=False)
     else:
         write_report(REPORTS[args.name](spark, args.folder), args.out)
 

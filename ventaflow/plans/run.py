@@ -8,6 +8,8 @@ stopped run can resume), then writes the three reports and the alert files.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,10 +21,11 @@ from ventaflow.operators.lookup import sized_broadcast
 from ventaflow.plans import consolidated, direct, purchases, street
 from ventaflow.plans.audit import unmapped_bundle
 from ventaflow.plans.common import Lookups, load_purchases, lookup_sheet, lookups
-from ventaflow.session import new_run_dir, run_key, shared_dir
+from ventaflow.session import input_key, new_run_dir, run_key, shared_dir
+from ventaflow.sources import uploads
 from ventaflow.sources.extracts import load_extract
 from ventaflow.sources.files import read_delimited, write_alerts, write_report
-from ventaflow.sources.landing import require_feeds, route
+from ventaflow.sources.landing import feeds_of, require_feeds, route
 from ventaflow.sources.snapshots import StageStore
 from ventaflow.sources.tables import read_table
 from ventaflow.spec import DIRECT, LINE_KEY, MEASURES, PRODUCT, PURCHASE_GROUP, PURCHASE_LEVELS, PURCHASES, STREET
@@ -77,36 +80,68 @@ def purchase_alerts(loaded: DataFrame, enriched: DataFrame, groups: DataFrame, p
     return out
 
 
-def manifest_key(folder: str, routed: DataFrame) -> str:
-    """Key of a run's inputs: the folder plus a fingerprint of every routed
-    file with its latest arrival and upload count, so a rerun over the same
-    landed files resumes from its stage snapshots and a run over different
-    ones starts afresh. The fingerprint is an order-independent aggregate
-    (XOR of row hashes and a count), so one row reaches the driver."""
-    fp = routed.agg(
-        F.bit_xor(F.xxhash64("file_path", "feed", "last_received_at", "uploads")).alias("h"),
-        F.count(F.lit(1)).alias("n"),
-    ).first()
-    return run_key(f"{folder}|{fp.h}|{fp.n}")
+RUN_TABLES = ("landing_files", "lookup_sheet", PURCHASES.table, DIRECT.table, STREET.table)
 
 
 def budget_run(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
     """Route the landed files, load the three extracts and the lookup sheet,
-    and write the direct, street and consolidated reports plus alert files
-    into a new folder. Returns one row per written output with its row count,
-    read back from the files.
-
-    Stage snapshots live under the shared folder, keyed by the landed files:
-    a run that stopped part-way is resumed by running it again."""
+    and write the direct, street and consolidated reports plus alert files.
+    Returns one row per written output with its row count, read back from the
+    files.
+
+    Stage snapshots live under the shared folder, keyed by the input files: a
+    run that stopped part-way is completed by running it again, and changed
+    inputs start afresh. Each call writes into a new folder under ``out_root``
+    what no earlier call over the same inputs has completed there."""
     routed = route(read_table(spark, folder, "landing_files"))
     require_feeds(routed, NEEDED_FEEDS)
-    out = (out_root.rstrip("/") + "/budget-run") if out_root else new_run_dir(spark, "budget-run")
-    store = StageStore(spark, f"{shared_dir(spark)}/budget-stages-{manifest_key(folder, routed)}")
-    lk = Lookups(lookup_sheet(spark, folder))
+    raw = {s.feed: routed_lines(read_table(spark, folder, s.table), routed, s.feed) for s in (PURCHASES, DIRECT, STREET)}
+    key = input_key([read_table(spark, folder, t) for t in RUN_TABLES])
+    return write_run(spark, raw, lookup_sheet(spark, folder), key, out_root)
+
+
+def landed_run(spark: SparkSession, lines: DataFrame, key: str, out_root: str | None = None) -> DataFrame:
+    """The same run from the text lines of uploaded files (see ``sources.uploads``).
+
+    Only each path's latest upload counts. Lines that can't be read are written
+    beside the reports. ``key`` names the inputs for resuming."""
+    store = StageStore(spark, f"{shared_dir(spark)}/landed-lines-{key}")
+    lines = store.run_stage("latest", lambda: uploads.latest_uploads(lines))
+    require_feeds(lines.select(F.explode(feeds_of(F.col("file_path"))).alias("feed")), NEEDED_FEEDS)
+    specs = (PURCHASES, DIRECT, STREET)
+    raw = {spec.feed: uploads.feed_table(lines, spec) for spec in specs}
+    return write_run(spark, raw, uploads.sheet_table(lines), key, out_root, uploads.rejected_lines(lines, specs))
+
+
+def run_landing_folder(spark: SparkSession, landing_root: str, out_root: str | None = None) -> DataFrame:
+    """The whole run straight from a folder of landed text files."""
+    key = input_key([spark.read.option("recursiveFileLookup", "true").text(landing_root)])
+    return landed_run(spark, uploads.read_uploads(spark, landing_root), key, out_root)
+
+
+def run_from_landed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The consolidated report of a whole run over the lines of uploaded files."""
+    lines = read_table(spark, folder, "upload_lines")
+    key = input_key([lines])
+    landed_run(spark, lines, key)
+    stages = StageStore(spark, f"{shared_dir(spark)}/budget-stages-{key}")
+    return consolidated.consolidated(stages.read("summed_compra"), stages.read("enriched_calle"))
+
+
+def write_run(
+    spark: SparkSession, raw: dict[str, DataFrame], sheet: DataFrame, key: str, out_root: str | None, rejected: DataFrame | None = None
+) -> DataFrame:
+    """Load, enrich, allocate and consolidate raw lines by feed, and write every output."""
+    out = f"{out_root.rstrip('/')}/budget-run-{uuid.uuid4().hex[:12]}" if out_root else new_run_dir(spark, "budget-run")
+    place = run_key(out_root or out)
+    store = StageStore(spark, f"{shared_dir(spark)}/budget-stages-{key}")
+    lk = Lookups(sheet)
 
     def load(spec):
-        raw = routed_lines(read_table(spark, folder, spec.table), routed, spec.feed)
-        return store.run_stage(f"loaded_{spec.feed}", lambda: load_extract(raw, spec))
+        return store.run_stage(f"loaded_{spec.feed}", lambda: load_extract(raw[spec.feed], spec))
+
+    def written(name, df, write):
+        return store.run_output(f"{name}-{place}", f"{out}/{name}", lambda path: write(df, path))
 
     loaded = {spec.feed: load(spec) for spec in (PURCHASES, DIRECT, STREET)}
     enriched_p = store.run_stage("enriched_compra", lambda: purchases.enrich(loaded["compra"], lk))
@@ -119,8 +154,9 @@ def budget_run(spark: SparkSession, folder: str, out_root: str | None = None) ->
         "street_report": street.report(enriched_s),
         "consolidated_report": consolidated.consolidated(groups, enriched_s),
     }
-    for name, df in outputs.items():
-        write_report(df, f"{out}/{name}")
+    paths = {name: written(name, df, write_report) for name, df in outputs.items()}
+    if rejected is not None:
+        written("rejected_lines", rejected, write_alerts)
 
     alerts = purchase_alerts(loaded["compra"], enriched_p, groups, lk.products)
     d_nulls = quality.null_column_alerts(enriched_d, direct.ENRICHED_COLUMNS, LINE_KEY)
@@ -136,15 +172,15 @@ def budget_run(spark: SparkSession, folder: str, out_root: str | None = None) ->
     for feed in ("directa", "calle"):
         bad = loaded[feed].where(quality.any_null(MEASURES))
         alerts = alerts.unionByName(_alerts(bad, feed, "monto invalido"))
-    write_alerts(alerts.select(*ALERT_COLUMNS), f"{out}/alerts")
+    alert_path = written("alerts", alerts.select(*ALERT_COLUMNS), write_alerts)
 
     summary = None
-    for name in outputs:
-        part = read_delimited(spark, f"{out}/{name}").agg(F.count(F.lit(1)).alias("rows"))
-        part = part.select(F.lit(name).alias("output"), F.lit(f"{out}/{name}").alias("path"), "rows")
+    for name, path in paths.items():
+        part = read_delimited(spark, path).agg(F.count(F.lit(1)).alias("rows"))
+        part = part.select(F.lit(name).alias("output"), F.lit(path).alias("path"), "rows")
         summary = part if summary is None else summary.unionByName(part)
-    a = read_delimited(spark, f"{out}/alerts", sep=";").groupBy("feed").agg(F.count(F.lit(1)).alias("rows"))
-    a = a.select(F.concat(F.lit("alerts_"), F.col("feed")).alias("output"), F.lit(f"{out}/alerts").alias("path"), "rows")
+    a = read_delimited(spark, alert_path, sep=";").groupBy("feed").agg(F.count(F.lit(1)).alias("rows"))
+    a = a.select(F.concat(F.lit("alerts_"), F.col("feed")).alias("output"), F.lit(alert_path).alias("path"), "rows")
     return summary.unionByName(a)
 
 
@@ -186,8 +222,9 @@ def purchase_run(
 
 def resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     """The purchase groups, computed through snapshotted stages; a rerun on
-    the same folder resumes from the last committed stage."""
-    store = StageStore(spark, f"{shared_dir(spark)}/purchases-run-{run_key(folder)}")
+    unchanged tables resumes from the last committed stage."""
+    key = input_key([read_table(spark, folder, t) for t in (PURCHASES.table, "lookup_sheet")])
+    store = StageStore(spark, f"{shared_dir(spark)}/purchases-run-{key}")
     return purchase_run(spark, folder, store)
 
 

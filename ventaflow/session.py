@@ -7,8 +7,10 @@ import hashlib
 import logging
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ventaflow import __version__
 
@@ -41,11 +43,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and snapshots.
 
     On a cluster this is the folder named by ``spark.checkpoint.dir``. When the
-    setting is absent (a local test session) a fresh temporary folder is made
-    and recorded in the session, so every later call agrees on it.
+    setting is absent in a local session a fresh temporary folder is made and
+    recorded in the session, so every later call agrees on it. On a cluster
+    executors wouldn't see such a folder, so the setting is required there.
     """
     path = spark.conf.get(CHECKPOINT_CONF, None)
     if not path:
+        master = spark.conf.get("spark.master", "")
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
         path = tempfile.mkdtemp(prefix="ventaflow-ckpt-")
         log.warning("%s is unset; using local folder %s", CHECKPOINT_CONF, path)
         spark.conf.set(CHECKPOINT_CONF, path)
@@ -69,6 +75,19 @@ def run_key(folder: str) -> str:
     return hashlib.sha1(f"{__version__}:{folder.rstrip('/')}".encode()).hexdigest()[:12]
 
 
+def input_key(tables: Sequence[DataFrame]) -> str:
+    """A short key of the files behind ``tables``: their paths, sizes and times.
+
+    It changes when a file is added, removed or rewritten. One row reaches the
+    driver per table.
+    """
+    parts = []
+    for table in tables:
+        files = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        parts.append(tuple(files.agg(F.bit_xor(F.xxhash64(*files.columns)), F.count(F.lit(1))).first()))
+    return run_key(repr(parts))
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once as Parquet into a new folder under the shared folder
     and return it read back.

@@ -14,9 +14,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ventaflow.functions.cleaning import from_match, null_tokens, signed_int_match
 from ventaflow.spec import LINE_KEY, MEASURES, FeedSpec
@@ -76,20 +75,27 @@ def bad_amount_lines(loaded: DataFrame) -> DataFrame:
     return loaded.where(bad).select(*LINE_KEY, F.lit("monto invalido").alias("description"))
 
 
-def read_delimited_lines(
-    spark: SparkSession,
-    paths: str | Sequence[str],
-    columns: Sequence[str],
-    sep: str = ";",
-    encoding: str = "UTF-8",
-    name_glob: str | None = None,
-    recursive: bool = False,
-) -> DataFrame:
-    """Read delimited text files as a raw-line table.
+#: A separator and the cell after it; a cell in quotes may hold separators and doubled quotes.
+CELL = r';("(?:[^"]++|"")*+"|[^";][^;]*+|)'
+
+
+def split_cells(line: Column) -> tuple[Column, Column]:
+    """The cells of a ';'-separated line (null where empty), and whether all of it could be read."""
+    raw = F.regexp_extract_all(F.concat(F.lit(";"), line), F.lit(CELL), F.lit(1))
+
+    def value(cell: Column) -> Column:
+        inner = F.replace(F.substring(cell, F.lit(2), F.char_length(cell) - 2), F.lit('""'), F.lit('"'))
+        return F.nullif(F.when(cell.startswith('"'), inner).otherwise(cell), F.lit(""))
 
-    Result: ``src_file``, ``src_line`` (1-based line number in its file) and one
-    string column per entry of ``columns``, taken by position. Header lines are
-    kept as data; ``load_extract`` drops them by line number.
+    cells = F.transform(raw, value)
+    return cells, F.char_length(F.array_join(raw, ";")) == F.char_length(line)
+
+
+def numbered_lines(spark: SparkSession, paths: str | Sequence[str], recursive: bool = False) -> DataFrame:
+    """Every line of text files, blank ones too, with its number in its file.
+
+    Columns: ``src_file``, ``src_line`` (from 1), ``line`` (the bytes as they
+    are), ``modified_at``.
 
     Line numbers come from the order of lines inside each input split: a
     split's lines are contiguous in its task, so the row id minus the split's
@@ -97,41 +103,33 @@ def read_delimited_lines(
     split sizes gives each split's first line. No file is gathered into one
     task.
     """
-    one_line = T.StructType([T.StructField("line", T.StringType())])
-    reader = spark.read.schema(one_line)
-    if name_glob:
-        reader = reader.option("pathGlobFilter", name_glob)
-    if recursive:
-        reader = reader.option("recursiveFileLookup", "true")
-    lines = (
-        reader.option("sep", "\u0001")
-        .option("quote", "\u0000")
-        .option("encoding", encoding)
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .csv(paths if isinstance(paths, str) else list(paths))
-        .select(
-            F.col("_metadata.file_path").alias("src_file"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("rid"),
-            "line",
-        )
-    )
-    splits = lines.groupBy("src_file", "block").agg(
-        F.min("rid").alias("first_rid"), F.count(F.lit(1)).alias("n")
+    reader = spark.read.option("recursiveFileLookup", str(recursive).lower())
+    lines = reader.text(paths if isinstance(paths, str) else list(paths)).select(
+        F.col("_metadata.file_path").alias("src_file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+        F.monotonically_increasing_id().alias("rid"),
+        F.col("value").alias("line"),
     )
+    splits = lines.groupBy("src_file", "block").agg(F.min("rid").alias("first_rid"), F.count(F.lit(1)).alias("n"))
     w = Window.partitionBy("src_file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("offset", F.coalesce(F.sum("n").over(w), F.lit(0)))
-    numbered = lines.join(splits.drop("n"), ["src_file", "block"]).withColumn(
-        "src_line", F.col("offset") + F.col("rid") - F.col("first_rid") + 1
-    )
-    schema = ", ".join(f"`c{i}` string" for i in range(len(columns)))
-    parsed = F.from_csv(
-        "line", schema, {"sep": sep, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-    )
-    out = numbered.select("src_file", "src_line", parsed.alias("cells"))
-    return out.select(
-        "src_file",
-        "src_line",
-        *[F.col(f"cells.c{i}").alias(c) for i, c in enumerate(columns)],
+    numbered = lines.join(splits.drop("n"), ["src_file", "block"])
+    return numbered.select(
+        "src_file", (F.col("offset") + F.col("rid") - F.col("first_rid") + 1).alias("src_line"), "line", "modified_at"
     )
+
+
+def read_delimited_lines(
+    spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str], encoding: str = "UTF-8", recursive: bool = False
+) -> DataFrame:
+    """Read ';'-delimited text files as a raw-line table.
+
+    Result: ``src_file``, ``src_line`` (line number in its file) and one string
+    column per entry of ``columns``, taken by position. Header lines are kept as
+    data; ``load_extract`` drops them by line number.
+    """
+    lines = numbered_lines(spark, paths, recursive)
+    line = F.col("line") if encoding == "UTF-8" else F.decode(F.col("line").cast("binary"), encoding)
+    parsed = lines.select("src_file", "src_line", split_cells(line)[0].alias("cells"))
+    return parsed.select("src_file", "src_line", *[F.get("cells", F.lit(i)).alias(c) for i, c in enumerate(columns)])

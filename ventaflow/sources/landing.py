@@ -54,15 +54,18 @@ def require_feeds(routed: DataFrame, feeds: tuple[str, ...]) -> None:
         raise MissingFeedError(f"no landed file for feed(s): {', '.join(missing)}")
 
 
+def below(path: Column, root: str) -> Column:
+    """The part of a file's path below ``root``."""
+    root = root.rstrip("/").split(":", 1)[-1].lstrip("/") + "/"
+    at = F.locate(root, path)
+    return F.when(at > 0, F.substring(path, at + len(root), F.char_length(path))).otherwise(path)
+
+
 def read_landed_feed(spark: SparkSession, landing_root: str, spec: FeedSpec) -> DataFrame:
     """Raw-line table of one feed straight from a landing folder.
 
-    Every file under ``landing_root`` (any depth) whose name mentions the
-    feed is read with the feed's encoding and numbered per file, then only
-    the files the routing rule gives to this feed are kept.
+    The routing rule sees each file's whole path below ``landing_root``; files of
+    other feeds are pruned before they are read.
     """
-    marker = dict(FEED_MARKERS)[spec.feed]
-    raw = read_delimited_lines(
-        spark, landing_root, spec.columns, encoding=spec.encoding, name_glob=f"*{marker}*", recursive=True
-    )
-    return raw.where(F.array_contains(feeds_of(F.col("src_file")), spec.feed))
+    raw = read_delimited_lines(spark, landing_root, spec.columns, encoding=spec.encoding, recursive=True)
+    return raw.where(F.array_contains(feeds_of(below(F.col("src_file"), landing_root)), spec.feed))

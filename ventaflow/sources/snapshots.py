@@ -11,6 +11,7 @@ half-way leaves a folder no marker points to, and it is simply ignored.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -47,10 +48,22 @@ class StageStore:
         later stages start from the snapshot rather than the lineage."""
         attempt = f"{self.root}/{stage}/attempt-{uuid.uuid4().hex[:12]}"
         df.write.mode("errorifexists").parquet(attempt)
-        marker = self.spark.createDataFrame([(f"{stage}\t{attempt}",)], "value string")
-        marker.coalesce(1).write.mode("errorifexists").text(f"{self.root}/done/{stage}-{uuid.uuid4().hex[:8]}")
+        self._mark(stage, attempt)
         return self.spark.read.parquet(attempt)
 
+    def _mark(self, stage: str, path: str) -> None:
+        marker = self.spark.createDataFrame([(f"{stage}\t{path}",)], "value string")
+        marker.coalesce(1).write.mode("errorifexists").text(f"{self.root}/done/{stage}-{uuid.uuid4().hex[:8]}")
+
+    def run_output(self, output: str, path: str, write: Callable[[str], None]) -> str:
+        """Where an output lies: the folder an earlier run completed, else
+        ``path``, into which it is written now."""
+        done = self._markers().get(output)
+        if done is None:
+            write(path)
+            self._mark(output, path)
+        return done or path
+
     def run_stage(self, stage: str, build) -> DataFrame:
         """The stage's snapshot if it completed earlier, else ``build()``
         written as a new snapshot."""

@@ -141,3 +141,20 @@ PLACEHOLDER = "-"
 # Reconciliation tolerances: absolute for allocation, relative for the split.
 PERMISSIBLE_DIFF_TOTAL = 1000
 PERMISSIBLE_DIFF_SHARE = 0.01
+
+#: The lookup sheet's columns in file order: the five blocks and what separates them.
+LOOKUP_SHEET_COLUMNS = (
+    "clave", "id_consecutivo", "sector", "vacio1", "categoria_producto", "vacio2", "subcategoria_producto", "vacio3",
+    "linea_producto", "vacio4", "marca_producto", "vacio5", "vacio6", "id_consecutivo2", "sector2", "vacio7",
+    "categoria_producto2", "vacio8", "subcategoria_producto2", "vacio9", "linea_producto2", "vacio10", "marca_producto2",
+    "vacio11",
+    "sep2", "sep3", "sep4", "sep5", "sep6", "sep7", "sep8", "sep9", "sep10",
+    "codigo_tipologia", "tipologia", "codigo_canal_transformado", "canal_transformado", "codigo_subcanal_transformado",
+    "subcanal_transformado", "segmento", "segmento_transformado",
+    "sep11", "sep12", "sep13", "sep14",
+    "formato_orig", "canal_transformado2", "subcanal_transformado2", "segmento2", "agrupacion", "formato",
+    "sep15", "sep16", "sep17",
+    "actual_codigo_ac", "cod_ac_reemplazar",
+    "sep18", "sep19",
+    "codigo_cliente", "nombre_cliente", "oficina_ventas_ecom",
+)
