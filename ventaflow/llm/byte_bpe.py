@@ -32,7 +32,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: One letter for each byte.
 LETTERS = "".join(chr(0x4E00 + b) for b in range(256))
 #: Encoded pre-tokens that a task remembers at most.
-REMEMBERED = 400_000
+REMEMBERED = 60_000
 
 
 def as_letters(data: bytes) -> str:
@@ -135,6 +135,7 @@ def encode_documents(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text
                     "decoded_sha256": [hashlib.sha256(codec.decode(i)).hexdigest() for i in ids],
                 }
                 yield pd.DataFrame(out | ({"ids": [i.astype("int32") for i in ids]} if with_ids else {}))
+        codec.known.clear()  # the process may serve other tasks for long
 
     schema = f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string" + ", ids array<int>" * with_ids
     return docs.select(F.col(id_col).alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text")).mapInPandas(encode, schema)
