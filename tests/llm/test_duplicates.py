@@ -98,6 +98,16 @@ def test_similar_documents_are_those_of_a_full_comparison(spark, monkeypatch):
     assert kept == set(classes.values())
 
 
+def test_shared_tokens_do_not_depend_on_the_ranges():
+    draw = np.random.default_rng(2)
+    pool = draw.integers(0, 2**64, 60, dtype=np.uint64)
+    sets = [np.unique(draw.choice(pool, n)) for n in (1, 5, 40, 40, 90)] + [np.array([], np.uint64)]
+    want = [[len(np.intersect1d(a, b)) if a is not b else None for b in sets] for a in sets]
+    for at_once in (1, 7, 1000):
+        got = jaccard_join.shared_tokens(sets, at_once)
+        assert all(w is None or got[i, j] == w for i, row in enumerate(want) for j, w in enumerate(row))
+
+
 def test_word_hashes_do_not_depend_on_the_place():
     long = "x" * 70_000
     text = f"one two {long} " + "filler " * 20_000 + f"one two {long}"

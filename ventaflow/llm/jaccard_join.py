@@ -41,6 +41,8 @@ SIGNATURE = 64
 BUCKET, DEPTH = 256, 6
 #: Texts and shingles of a block in the exact comparison.
 BLOCK_TEXTS, BLOCK_SHINGLES = 250, 2_000_000
+#: Tokens that the exact comparison works on at a time.
+TOKENS_AT_ONCE = 250_000
 
 _random = np.random.default_rng(7)
 BYTE_CODES = _random.integers(0, 2**64, 256, dtype=np.uint64)
@@ -203,21 +205,30 @@ def likely_links(classes: DataFrame, runs: int, least: float, limit: int = BUCKE
     return members.mapInPandas(compare, "a long, b long")
 
 
-def shared_tokens(sets: list[np.ndarray]) -> np.ndarray:
-    """How many tokens each pair of sets shares."""
-    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    _, token, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    column = np.cumsum(count > 1) - 1  # tokens of one set only are shared with nobody
-    keep = count[token] > 1
-    owner, token = owner[keep], column[token[keep]]
-    order = np.argsort(token, kind="stable")
-    owner, token = owner[order], token[order]
+def shared_tokens(sets: list[np.ndarray], at_once: int = TOKENS_AT_ONCE) -> np.ndarray:
+    """How many tokens each pair of sets shares.
+
+    ``sets`` are sorted hashes. They are compared range by range, each holding
+    about ``at_once`` tokens, so that memory doesn't grow with the texts.
+    """
+    ranges = max(1, math.ceil(sum(map(len, sets)) / at_once))
+    limits = np.array([2**64 * r // ranges for r in range(1, ranges)], np.uint64)
+    cuts = [[0, *np.searchsorted(s, limits).tolist(), len(s)] for s in sets]
     shared = np.zeros((len(sets), len(sets)), np.float32)
-    for start in range(0, int(token[-1]) + 1 if len(token) else 0, 4096):
-        a, b = np.searchsorted(token, [start, start + 4096])
-        has = np.zeros((len(sets), 4096), np.float32)
-        has[owner[a:b], token[a:b] - start] = 1
-        shared += has @ has.T
+    for r in range(ranges):
+        parts = [s[cut[r] : cut[r + 1]] for s, cut in zip(sets, cuts, strict=True)]
+        owner = np.repeat(np.arange(len(sets)), [len(p) for p in parts])
+        _, token, count = np.unique(np.concatenate(parts), return_inverse=True, return_counts=True)
+        column = np.cumsum(count > 1) - 1  # tokens of one set only are shared with nobody
+        keep = count[token] > 1
+        owner, token = owner[keep], column[token[keep]]
+        order = np.argsort(token, kind="stable")
+        owner, token = owner[order], token[order]
+        for start in range(0, int(token[-1]) + 1 if len(token) else 0, 4096):
+            a, b = np.searchsorted(token, [start, start + 4096])
+            has = np.zeros((len(sets), 4096), np.float32)
+            has[owner[a:b], token[a:b] - start] = 1
+            shared += has @ has.T
     return shared
 
 
