@@ -26,6 +26,14 @@ def test_scan_reads_only_needed_columns(spark, folder):
     assert "GreaterThan(src_line,2)" in scan
 
 
+def test_selections_filter_before_the_shuffle_and_do_not_sort(spark, folder):
+    for query in (selections.filter_compare, selections.filter_compound, selections.filter_regex, selections.filter_criteria, purchases.drop_all_zero):
+        plan = _plan(query(spark, folder))
+        shuffle = plan.index("Exchange hashpartitioning")
+        assert "Filter" not in plan[:shuffle] and "Filter" in plan[shuffle:]
+        assert "SortAggregate" not in plan and "Sort [" not in plan
+
+
 def test_lookups_are_broadcast_and_no_python(spark, folder):
     for df in (
         purchases.group_sum(spark, folder),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +19,8 @@ def raw(spark: SparkSession, folder: str, spec: FeedSpec) -> DataFrame:
     return read_table(spark, folder, spec.table)
 
 
-def loaded(spark: SparkSession, folder: str, spec: FeedSpec) -> DataFrame:
-    return load_extract(raw(spark, folder, spec), spec)
+def loaded(spark: SparkSession, folder: str, spec: FeedSpec, columns: Sequence[str] | None = None) -> DataFrame:
+    return load_extract(raw(spark, folder, spec), spec, columns)
 
 
 def load_purchases(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ from ventaflow.operators.enrich import normalize_products as normalize
 from ventaflow.operators.enrich import recode_agents
 from ventaflow.operators.lookup import lookup_replace
 from ventaflow.plans import sql_fragments as frag
-from ventaflow.plans.common import Lookups, load_purchases, lookups
+from ventaflow.plans.common import Lookups, load_purchases, loaded, lookups
 from ventaflow.session import materialize
 from ventaflow.spec import (
     ACTUAL,
@@ -25,6 +25,7 @@ from ventaflow.spec import (
     PRODUCT,
     PURCHASE_GROUP,
     PURCHASE_LEVELS,
+    PURCHASES,
 )
 
 GROUP_SUMS = {"sum_venta_actual": ACTUAL, "sum_venta_ppto": BUDGET, "sum_venta_anterior": PRIOR}
@@ -233,7 +234,7 @@ def clean_text(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_all_zero(spark: SparkSession, folder: str) -> DataFrame:
     """Purchases lines whose three cleaned amounts are not all zero."""
-    return agg.drop_all_zero(load_purchases(spark, folder), MEASURES).select(*LINE_KEY, *MEASURES)
+    return agg.drop_all_zero(loaded(spark, folder, PURCHASES, MEASURES), MEASURES).select(*LINE_KEY, *MEASURES)
 
 
 # ---- DuckDB statements of what the queries above return ------------------

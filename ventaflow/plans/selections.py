@@ -15,26 +15,26 @@ from ventaflow.operators.lookup import lookup_overwrite as overwrite
 from ventaflow.operators.lookup import lookup_replace as replace
 from ventaflow.operators.lookup import lookup_replace_where as replace_where
 from ventaflow.plans import sql_fragments as frag
-from ventaflow.plans.common import load_purchases, lookup_sheet, lookups, raw
+from ventaflow.plans.common import load_purchases, loaded, lookup_sheet, lookups, raw
 from ventaflow.sources.extracts import data_lines
 from ventaflow.spec import BUNDLE, LINE_KEY, MEASURES, PURCHASES, SHOP_TYPE_BLOCK
 
 
 def filter_compare(spark: SparkSession, folder: str, value: str = "Tienda Mixta") -> DataFrame:
     """Purchases lines whose shop type differs from ``value`` (null differs)."""
-    df = load_purchases(spark, folder)
+    df = loaded(spark, folder, PURCHASES, ["tipologia"])
     return df.where(pred.compare("tipologia", "diff", value)).select(*LINE_KEY, "tipologia")
 
 
 def filter_compound(spark: SparkSession, folder: str, month: int = 6, ops: str = "equal_or_less") -> DataFrame:
     """Purchases lines whose cleaned month passes a compound comparison."""
-    df = load_purchases(spark, folder)
+    df = loaded(spark, folder, PURCHASES, ["mes"])
     return df.where(pred.compound("mes", ops, month)).select(*LINE_KEY, "mes")
 
 
 def filter_regex(spark: SparkSession, folder: str, pattern: str = BUNDLE) -> DataFrame:
     """Purchases lines whose sub-category matches a case-insensitive pattern."""
-    df = load_purchases(spark, folder)
+    df = loaded(spark, folder, PURCHASES, ["sub_categoria"])
     return df.where(pred.matches("sub_categoria", pattern)).select(*LINE_KEY, "sub_categoria")
 
 
@@ -52,14 +52,14 @@ def filter_criteria(spark: SparkSession, folder: str) -> DataFrame:
             "barrio": lambda c: c.isNotNull(),
         },
     ]
-    df = load_purchases(spark, folder)
+    df = loaded(spark, folder, PURCHASES, ["sector", "tipologia", "barrio", "venta_nta_acum_anio_actual"])
     return df.where(pred.criteria(rules)).select(*LINE_KEY, "sector", "tipologia", "venta_nta_acum_anio_actual")
 
 
 def first_n_matches(spark: SparkSession, folder: str, prefix: str = "Tienda", n: int = 10) -> DataFrame:
     """The first ``n`` purchases lines in file order whose trade name starts
     with ``prefix``. A distributed top-k: each task keeps its best ``n``."""
-    df = load_purchases(spark, folder)
+    df = loaded(spark, folder, PURCHASES, ["nombre_comercial"])
     hits = df.where(pred.starts_with_any("nombre_comercial", [prefix]))
     return hits.orderBy(*LINE_KEY).limit(n).select(*LINE_KEY, "nombre_comercial")
 
@@ -78,13 +78,13 @@ def flag_blank_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def flag_prefix(spark: SparkSession, folder: str, prefixes: tuple[str, ...] = ("Tienda", "Super")) -> DataFrame:
     """Purchases lines whose stripped trade name starts with a prefix."""
-    df = load_purchases(spark, folder)
+    df = loaded(spark, folder, PURCHASES, ["nombre_comercial"])
     return df.select(*LINE_KEY, pred.starts_with_any("nombre_comercial", prefixes).alias("starts"))
 
 
 def flag_contains(spark: SparkSession, folder: str, terms: tuple[str, ...] = ("mayorista", "central")) -> DataFrame:
     """Purchases lines whose agent name contains a term, ignoring case."""
-    df = load_purchases(spark, folder)
+    df = loaded(spark, folder, PURCHASES, ["agente"])
     return df.select(*LINE_KEY, pred.contains_any("agente", terms).alias("contains"))
 
 
@@ -92,7 +92,7 @@ def flag_not_contains(
     spark: SparkSession, folder: str, terms: tuple[str, ...] = ("mayorista", "central")
 ) -> DataFrame:
     """Purchases lines whose agent name contains none of the terms."""
-    df = load_purchases(spark, folder)
+    df = loaded(spark, folder, PURCHASES, ["agente"])
     return df.select(*LINE_KEY, pred.not_contains_any("agente", terms).alias("not_contains"))
 
 

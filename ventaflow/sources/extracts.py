@@ -21,7 +21,7 @@ from ventaflow.functions.cleaning import from_match, null_tokens, signed_int_mat
 from ventaflow.spec import LINE_KEY, MEASURES, FeedSpec
 
 
-def data_lines(raw: DataFrame, spec: FeedSpec) -> DataFrame:
+def data_lines(raw: DataFrame, spec: FeedSpec, columns: Sequence[str] | None = None) -> DataFrame:
     """The file lines after the header lines, each (src_file, src_line) once.
 
     Copies of a line are identical, so any one may stand for it. The lines
@@ -35,7 +35,13 @@ def data_lines(raw: DataFrame, spec: FeedSpec) -> DataFrame:
     is deterministic (``first`` is not), which lets Spark reuse this shuffle
     when a plan reads the loaded table twice, and unused columns are still
     pruned away.
+
+    A caller that names the ``columns`` it needs gets the distinct lines of
+    those alone: a hash aggregate without a sort, and later filters on them
+    run before the shuffle.
     """
+    if columns is not None:
+        return raw.where(F.col("src_line") > spec.header_lines).select(*LINE_KEY, *columns).distinct()
     lines = raw.where(F.col("src_line") > spec.header_lines).repartition(*LINE_KEY)
     rest = [c for c in lines.columns if c not in LINE_KEY]
     return lines.groupBy(*LINE_KEY).agg(*[F.min(c).alias(c) for c in rest])
@@ -49,12 +55,13 @@ def typed(lines: DataFrame, spec: FeedSpec) -> DataFrame:
     the match as its own column because it is used several times, so each
     cell costs one regular-expression evaluation.
     """
-    numeric = [c for c in spec.columns if c in MEASURES or c in spec.codes]
+    columns = [c for c in spec.columns if c in lines.columns]
+    numeric = [c for c in columns if c in MEASURES or c in spec.codes]
     matched = lines.withColumns(
         {f"__m_{c}": signed_int_match(c, amount=c in MEASURES) for c in numeric}
     )
     cols = [F.col(c) for c in LINE_KEY]
-    for c in spec.columns:
+    for c in columns:
         if c in numeric:
             cols.append(from_match(c, f"__m_{c}", amount=c in MEASURES).alias(c))
         else:
@@ -62,9 +69,9 @@ def typed(lines: DataFrame, spec: FeedSpec) -> DataFrame:
     return matched.select(*cols)
 
 
-def load_extract(raw: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Data lines of an extract, once each, with typed codes and amounts."""
-    return typed(data_lines(raw, spec), spec)
+def load_extract(raw: DataFrame, spec: FeedSpec, columns: Sequence[str] | None = None) -> DataFrame:
+    """Data lines of an extract, once each, with typed codes and amounts; of all columns or the named ones."""
+    return typed(data_lines(raw, spec, columns), spec)
 
 
 def bad_amount_lines(loaded: DataFrame) -> DataFrame:
