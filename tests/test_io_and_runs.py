@@ -235,13 +235,16 @@ def test_delimited_lines_with_windows_line_endings(spark, scratch):
     assert all("\r" not in (r.marca or "") for r in loaded)
 
 
-def test_command_line_writes_a_report(spark, data_root, scratch):
+@pytest.mark.parametrize(("name", "feeds"), [("street", {"calle"}), ("direct", {"directa"}), ("current-year", {"compra", "calle"})])
+def test_command_line_writes_a_report_with_its_alerts(spark, data_root, scratch, name, feeds):
     from ventaflow.__main__ import main
 
     folder = os.path.join(data_root, "sf0.001")
-    out = os.path.join(scratch, "street")
-    main(["report", "street", folder, out])
-    assert read_delimited(spark, out).count() == street.street_report(spark, folder).count()
+    out = os.path.join(scratch, name)
+    main(["report", name, folder, out])
+    assert read_delimited(spark, out).count() == run.REPORTS[name][0](spark, folder).count()
+    alerts = read_delimited(spark, f"{out}-alerts", sep=";")
+    assert {r.feed for r in alerts.select("feed").distinct().collect()} == feeds
 
 
 def _fingerprint_tables(folder, target, lines=None):

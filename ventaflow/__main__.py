@@ -1,7 +1,8 @@
 """Command line: ``python -m ventaflow run FOLDER [--out DIR]`` runs the whole
 budget preparation; ``python -m ventaflow landed FOLDER [--out DIR]`` does so from a folder of
 landed text files; ``python -m ventaflow report NAME FOLDER OUT`` writes one
-report (direct, street or consolidated) as Latin-1 CSV.
+report (direct, street, consolidated or current-year) as Latin-1 CSV, and its alerts
+into ``OUT-alerts``.
 
 On a cluster, submit this module with spark-submit; the session then comes
 from the cluster's configuration (including ``spark.checkpoint.dir``).
@@ -13,15 +14,7 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from ventaflow.plans import consolidated, direct, run, street
-from ventaflow.sources.files import write_report
-
-REPORTS = {
-    "direct": direct.direct_report,
-    "street": street.street_report,
-    "consolidated": consolidated.consolidated_report,
-}
-
+from ventaflow.plans import run
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="ventaflow", description=__doc__.split("\n")[0])
@@ -32,8 +25,8 @@ def main(argv: list[str] | None = None) -> None:
     p_land = sub.add_parser("landed", help="the same run from the text files of a landing folder")
     p_land.add_argument("folder", help="folder holding the landed extracts and the lookup sheet, at any depth")
     p_land.add_argument("--out", default=None, help="output root (default: under spark.checkpoint.dir)")
-    p_rep = sub.add_parser("report", help="write one report")
-    p_rep.add_argument("name", choices=sorted(REPORTS))
+    p_rep = sub.add_parser("report", help="write one report and its alerts")
+    p_rep.add_argument("name", choices=sorted(run.REPORTS))
     p_rep.add_argument("folder")
     p_rep.add_argument("out", help="new folder for the report")
     args = parser.parse_args(argv)
@@ -49,7 +42,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "landed":
         run.run_landing_folder(spark, args.folder, args.out).show(truncate=False)
     else:
-        write_report(REPORTS[args.name](spark, args.folder), args.out)
+        run.write_single_report(spark, args.name, args.folder, args.out)
 
 
 if __name__ == "__main__":

@@ -20,7 +20,7 @@ from ventaflow.operators.enrich import normalize_products
 from ventaflow.operators.lookup import sized_broadcast
 from ventaflow.plans import consolidated, direct, purchases, street
 from ventaflow.plans.audit import unmapped_bundle
-from ventaflow.plans.common import Lookups, load_purchases, lookup_sheet, lookups
+from ventaflow.plans.common import Lookups, load_direct_sales, load_purchases, load_street_sales, lookup_sheet, lookups
 from ventaflow.session import input_key, new_run_dir, run_key, shared_dir
 from ventaflow.sources import uploads
 from ventaflow.sources.extracts import load_extract
@@ -80,6 +80,53 @@ def purchase_alerts(loaded: DataFrame, enriched: DataFrame, groups: DataFrame, p
     return out
 
 
+def direct_alerts(loaded: DataFrame, enriched: DataFrame, products: DataFrame) -> DataFrame:
+    """Direct sales alerts: missing values, unmapped bundles, pools with no
+    recipient and unparseable amounts."""
+    nulls = quality.null_column_alerts(enriched, direct.ENRICHED_COLUMNS, LINE_KEY)
+    out = _alerts(nulls, "directa", "valor faltante", F.concat_ws(",", "null_columns"))
+    out = out.unionByName(_alerts(direct_bundles(loaded, products), "directa", "amarre sin homologar"))
+    pools = _group_text([*direct.DIRECT_GROUP, "measure", "v"])
+    out = out.unionByName(_alerts(direct.unallocated(enriched), "directa", "sin receptor", pools))
+    return out.unionByName(_alerts(loaded.where(quality.any_null(MEASURES)), "directa", "monto invalido"))
+
+
+def street_alerts(loaded: DataFrame, enriched: DataFrame) -> DataFrame:
+    """Street sales alerts: missing values and unparseable amounts."""
+    nulls = quality.null_column_alerts(enriched, street.ENRICHED_COLUMNS, LINE_KEY)
+    out = _alerts(nulls, "calle", "valor faltante", F.concat_ws(",", "null_columns"))
+    return out.unionByName(_alerts(loaded.where(quality.any_null(MEASURES)), "calle", "monto invalido"))
+
+
+#: Each single report: its query and the feeds it is made from.
+REPORTS = {
+    "direct": (direct.direct_report, ("directa",)),
+    "street": (street.street_report, ("calle",)),
+    "consolidated": (consolidated.consolidated_report, ("compra", "calle")),
+    "current-year": (consolidated.consolidated_current_year, ("compra", "calle")),
+}
+
+
+def write_single_report(spark: SparkSession, name: str, folder: str, out: str) -> str:
+    """Write one report to ``out`` and the alerts of its feeds to a folder beside it, whose path is returned."""
+    query, feeds = REPORTS[name]
+    lk, alerts = lookups(spark, folder), None
+    for feed in feeds:
+        if feed == "compra":
+            loaded = load_purchases(spark, folder)
+            enriched = purchases.enrich(loaded, lk)
+            part = purchase_alerts(loaded, enriched, purchases.groups(enriched), lk.products)
+        elif feed == "directa":
+            part = direct_alerts(load_direct_sales(spark, folder), direct.enriched_direct(spark, folder), lk.products)
+        else:
+            part = street_alerts(load_street_sales(spark, folder), street.enriched_street(spark, folder))
+        alerts = part if alerts is None else alerts.unionByName(part)
+    write_report(query(spark, folder), out)
+    alert_path = f"{out.rstrip('/')}-alerts"
+    write_alerts(alerts.select(*ALERT_COLUMNS), alert_path)
+    return alert_path
+
+
 RUN_TABLES = ("landing_files", "lookup_sheet", PURCHASES.table, DIRECT.table, STREET.table)
 
 
@@ -159,19 +206,8 @@ def write_run(
         written("rejected_lines", rejected, write_alerts)
 
     alerts = purchase_alerts(loaded["compra"], enriched_p, groups, lk.products)
-    d_nulls = quality.null_column_alerts(enriched_d, direct.ENRICHED_COLUMNS, LINE_KEY)
-    alerts = alerts.unionByName(_alerts(d_nulls, "directa", "valor faltante", F.concat_ws(",", "null_columns")))
-    d_bundles = direct_bundles(loaded["directa"], lk.products)
-    alerts = alerts.unionByName(_alerts(d_bundles, "directa", "amarre sin homologar"))
-    d_pools = direct.unallocated(enriched_d)
-    alerts = alerts.unionByName(
-        _alerts(d_pools, "directa", "sin receptor", _group_text([*direct.DIRECT_GROUP, "measure", "v"]))
-    )
-    s_nulls = quality.null_column_alerts(enriched_s, street.ENRICHED_COLUMNS, LINE_KEY)
-    alerts = alerts.unionByName(_alerts(s_nulls, "calle", "valor faltante", F.concat_ws(",", "null_columns")))
-    for feed in ("directa", "calle"):
-        bad = loaded[feed].where(quality.any_null(MEASURES))
-        alerts = alerts.unionByName(_alerts(bad, feed, "monto invalido"))
+    alerts = alerts.unionByName(direct_alerts(loaded["directa"], enriched_d, lk.products))
+    alerts = alerts.unionByName(street_alerts(loaded["calle"], enriched_s))
     alert_path = written("alerts", alerts.select(*ALERT_COLUMNS), write_alerts)
 
     summary = None
