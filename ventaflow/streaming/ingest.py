@@ -61,12 +61,11 @@ def ingest(spark: SparkSession, landing_folder: str, extract_folder: str, root:
         mine = uploads.where(F.col("feed") == spec.feed).select(
             F.col("file_path").alias("src_file"), "received_at"
         )
-        # Stream-static join: each new upload picks up its file's lines. The
-        # micro-batch's uploads (one manifest file's worth) are broadcast, so
-        # the static lines are never shuffled; with extracts stored
-        # partitioned by file, dynamic partition pruning reads only the
-        # uploaded files.
-        loaded = lines.join(F.broadcast(mine), "src_file")
+        # Stream-static join: each new upload picks up its file's lines. Spark
+        # plans every micro-batch by the size of its manifest file: below
+        # spark.sql.autoBroadcastJoinThreshold the uploads are broadcast and
+        # the static lines stay where they are.
+        loaded = lines.join(mine, "src_file")
         queries.append(
             loaded.writeStream.format("parquet")
             .option("checkpointLocation", f"{root}/checkpoints/{spec.feed}")
