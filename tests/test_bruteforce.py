@@ -100,6 +100,8 @@ def _brute_closure(edges):
 def test_recode_closure_matches_brute_force(spark):
     # Made-up recode table: chains, a cycle, a self-loop, missing and zero targets.
     pairs = {1: 2, 2: 3, 3: None, 4: 5, 5: 4, 6: 6, 7: 0, 8: 1, 9: 10, 10: None, 11: 12}
+    pairs |= {n: n + 1 for n in range(100, 137)}  # a long chain
+    pairs |= {n: n + 1 for n in range(200, 220)} | {220: 213}  # a long way into a cycle
     df = spark.createDataFrame(list(pairs.items()), "actual_codigo_ac long, cod_ac_reemplazar long")
     got = {r.actual_codigo_ac: (r.final_code, r.hops, r.cycle) for r in resolve_chains(df).collect()}
     edges = {k: v for k, v in pairs.items() if v is not None}
@@ -108,6 +110,8 @@ def test_recode_closure_matches_brute_force(spark):
     assert got == want
     assert got[8] == (3, 3, False)
     assert got[4] == (None, 1, True)
+    assert got[100] == (137, 37, False)
+    assert got[200] == (None, 20, True)
 
 
 def test_approximations_are_close(spark, data_root):

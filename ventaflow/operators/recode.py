@@ -1,10 +1,11 @@
 """Agent recode chains: one-hop problems and full resolution.
 
 A recode maps a retired code to its replacement, and a replacement may
-itself be retired. Resolution follows chains hop by hop as distributed
-joins; each round joins only the chains still moving, and the state is
-written to the shared folder after each round, so lineage stays short and a
-lost executor costs one round at most.
+itself be retired. Every code keeps the path it has found so far, and each
+round appends the path found from that path's end. Paths double in length, so
+the rounds grow with the logarithm of the longest chain. The state is written
+to the shared folder after each round, so lineage stays short and a lost
+executor costs one round at most.
 """
 
 from __future__ import annotations
@@ -42,42 +43,32 @@ def resolve_chains(recodes: DataFrame) -> DataFrame:
     Output per retired code: ``final_code`` (where replacing stops: the code
     has no recode row or a null target), ``hops`` (replacements made) and
     ``cycle`` (a code came back; then ``final_code`` is null and ``hops``
-    counts the replacements before the repeat). The loop runs at most once
-    per recode row, since a chain cannot grow longer without repeating.
+    counts the replacements before the repeat).
     """
-    # The recode table is derived from the sheet; write it once so the rounds
-    # do not re-derive it.
-    recodes = materialize(recodes.select(SRC, DST), "recodes")
-    edges = recodes.where(F.col(DST).isNotNull()).select(F.col(SRC).alias("__e_src"), F.col(DST).alias("__e_dst"))
+    none = F.array().cast("array<bigint>")
+    # All codes differ until the first repeat, and none is new after it.
+    seen = F.size(F.array_distinct(F.concat(F.array("code"), "path")))
+    cycle = seen <= F.size("path")
+
     state = recodes.select(
         F.col(SRC).alias("code"),
-        F.col(SRC).alias("cur"),
-        F.lit(0).alias("hops"),
-        F.array(F.col(SRC)).alias("path"),
-        F.lit("active").alias("status"),
+        F.when(F.col(DST).isNull(), none).otherwise(F.array(DST)).alias("path"),
+        F.lit(True).alias("moving"),
     )
-    limit = recodes.count() + 1
-    for _ in range(limit):
-        active = state.where(F.col("status") == "active")
-        settled = state.where(F.col("status") != "active")
-        j = active.join(sized_broadcast(edges), F.col("cur") == F.col("__e_src"), "left")
-        nxt = F.col("__e_dst")
-        stop = nxt.isNull()
-        repeat = F.array_contains(F.col("path"), nxt)
-        stepped = j.select(
+    state = materialize(state, "recode-chains")
+    while not state.where("moving").isEmpty():
+        onward = state.select(F.col("code").alias("start"), F.col("path").alias("onward"))
+        moving = state.where("moving").withColumn("end", F.try_element_at("path", F.lit(-1)))
+        moved = moving.join(sized_broadcast(onward), F.col("end") == F.col("start"), "left").select(
             "code",
-            F.when(stop | repeat, F.col("cur")).otherwise(nxt).alias("cur"),
-            F.when(stop | repeat, F.col("hops")).otherwise(F.col("hops") + 1).alias("hops"),
-            F.when(stop | repeat, F.col("path")).otherwise(F.concat(F.col("path"), F.array(nxt))).alias("path"),
-            F.when(stop, F.lit("done")).when(repeat, F.lit("cycle")).otherwise(F.lit("active")).alias("status"),
+            F.concat("path", F.coalesce("onward", none)).alias("path"),
+            F.coalesce(F.size("onward") > 0, F.lit(False)).alias("moving"),
         )
-        state = materialize(settled.unionByName(stepped), "recode-chains")
-        if state.where(F.col("status") == "active").limit(1).count() == 0:
-            break
-    cycle = F.col("status") == "cycle"
+        moved = moved.withColumn("moving", F.col("moving") & ~cycle)
+        state = materialize(state.where("not moving").unionByName(moved), "recode-chains")
     return state.select(
         F.col("code").alias(SRC),
-        F.when(cycle, F.lit(None).cast("bigint")).otherwise(F.col("cur")).alias("final_code"),
-        F.col("hops").cast("int").alias("hops"),
+        F.when(~cycle, F.coalesce(F.try_element_at("path", F.lit(-1)), "code")).alias("final_code"),
+        (seen - 1).cast("int").alias("hops"),
         cycle.alias("cycle"),
     )
