@@ -164,7 +164,9 @@ def test_running_totals_count_each_line_once(spark, data_root, scratch):
     n = table.num_rows
     pq.write_table(table.slice(0, 2 * n // 3), os.path.join(folder, "purchases.parquet"))
     root = os.path.join(scratch, "totals")
+    before = spark.conf.get(totals.STATE_STORE, None)
     totals.run_totals(spark, folder, root)
+    assert spark.conf.get(totals.STATE_STORE, None) == before
     # The second part repeats lines already counted.
     pq.write_table(table.slice(n // 3), os.path.join(folder, "purchases-part2.parquet"))
     totals.run_totals(spark, folder, root)

@@ -11,7 +11,7 @@ sink; the current totals are the latest row per key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ventaflow.functions.cleaning import clean_amount, clean_code, null_tokens
@@ -19,6 +19,8 @@ from ventaflow.plans import sql_fragments as frag
 from ventaflow.session import run_key, shared_dir
 from ventaflow.spec import ACTUAL, LINE_KEY, PURCHASES
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
 
 def _dedup_lines(spark: SparkSession, folder: str) -> DataFrame:
     schema = spark.read.parquet(f"{folder.rstrip('/')}/{PURCHASES.table}.parquet").schema
@@ -36,10 +38,6 @@ def _dedup_lines(spark: SparkSession, folder: str) -> DataFrame:
 def run_totals(spark: SparkSession, folder: str, root: str) -> None:
     """Fold every not-yet-seen purchases line into the totals, then stop."""
     root = root.rstrip("/")
-    spark.conf.set(
-        "spark.sql.streaming.stateStore.providerClass",
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    )
     typed = _dedup_lines(spark, folder).select(
         null_tokens("oficina_venta").alias("oficina_venta"),
         clean_code("mes").alias("mes"),
@@ -58,23 +56,29 @@ def run_totals(spark: SparkSession, folder: str, root: str) -> None:
     def append_changes(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(f"{root}/changes")
 
-    q = (
+    writer = (
         totals.writeStream.outputMode("update")
         .foreachBatch(append_changes)
         .option("checkpointLocation", f"{root}/checkpoints/totals")
         .trigger(availableNow=True)
-        .start()
     )
-    q.awaitTermination()
+    # The setting holds for the whole session, so the session gets its own back.
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        writer.start().awaitTermination()
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_STORE)
+        else:
+            spark.conf.set(STATE_STORE, before)
 
 
 def current_totals(spark: SparkSession, root: str) -> DataFrame:
     """The latest total per office and month."""
     df = spark.read.parquet(f"{root.rstrip('/')}/changes")
-    w = Window.partitionBy("oficina_venta", "mes").orderBy(F.col("batch_id").desc())
-    return df.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").select(
-        "oficina_venta", "mes", "amount", "lines"
-    )
+    latest = F.max(F.struct("batch_id", "amount", "lines")).alias("latest")
+    return df.groupBy("oficina_venta", "mes").agg(latest).select("oficina_venta", "mes", "latest.amount", "latest.lines")
 
 
 def running_totals_stream(spark: SparkSession, folder: str) -> DataFrame:
