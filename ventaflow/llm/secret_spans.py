@@ -2,10 +2,11 @@
 
 Patterns find what names itself: assignments to a secret's name, access keys
 and hex strings. A pair of character Markov models finds what doesn't: one model
-is trained on random strings, one on ordinary identifiers, and a long token is
-reported when the first explains it far better than the second.
+is trained on random strings, one on the ordinary words of all documents, and a
+long token is reported when the first explains it far better than the second.
 
-Everything is a Spark SQL expression over one row, so a scan needs no shuffle.
+Everything is a Spark SQL expression over one row, so a scan needs no shuffle;
+training shuffles the distinct words.
 
 Edge cases: a null text counts as empty and has no spans; offsets count code
 points, ends are exclusive; texts of any length are scanned whole.
@@ -26,7 +27,9 @@ RULES = (
 MODEL_KIND = "random"
 #: What the models judge: long tokens in the alphabet of keys and identifiers.
 TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
-IDENTIFIER = r"[A-Za-z][A-Za-z0-9_-]{5,}"
+#: Ordinary words in the same alphabet, and what joins them to paths or is drawn out to lines.
+ORDINARY = r"[A-Za-z0-9+/_=-]{6,}"
+JOINTS = "+/_=-"
 SPANS = "array<struct<start:int,kind:int,end:int>>"
 
 
@@ -82,21 +85,23 @@ def randomness(token: Column, ratios: str) -> Column:
     return F.aggregate(pairs, F.lit(0.0), lambda total, x: total + F.coalesce(x.cast("double"), F.lit(0.0)))
 
 
-def labelled_tokens(docs: DataFrame, text_col: str = "text", sample_docs: int = 200) -> DataFrame:
-    """Training samples from the corpus itself, from about ``sample_docs`` documents.
+def labelled_tokens(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """Training samples from the words of all documents.
 
-    Ordinary: the identifier-like words of the text outside the patterns' matches.
+    Ordinary: the distinct words outside the patterns' matches, as they are and
+    joined as in paths, compound names and ruled lines; a corpus may have few
+    of those, and what joins words must not look random for that.
     Random: digests of the same words, written in hex and in base 64.
     """
-    total = docs.count()
     text = F.coalesce(F.col(text_col), F.lit(""))
-    picked = docs.select(text.alias("text")).where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < 1_000_003 * sample_docs / max(total, 1))
     for _, pattern, _, _ in RULES:
-        picked = picked.withColumn("text", F.regexp_replace("text", pattern, " "))
-    words = picked.select(F.explode(F.regexp_extract_all("text", F.lit(IDENTIFIER), F.lit(0))).alias("word")).distinct()
+        text = F.regexp_replace(text, pattern, " ")
+    words = docs.select(F.explode(F.regexp_extract_all(text, F.lit(ORDINARY), F.lit(0))).alias("word")).distinct()
+    one, two = (F.substring(F.lit(JOINTS), F.pmod(F.xxhash64("word", F.lit(k)), F.lit(len(JOINTS))).cast("int") + 1, F.lit(1)) for k in range(2))
     digest = F.sha2("word", 256)
     labelled = F.array(
         F.struct(F.col("word").alias("token"), F.lit(False).alias("is_random")),
+        F.struct(F.concat(one, one, two, "word", F.initcap("word"), two).alias("token"), F.lit(False).alias("is_random")),
         F.struct(digest.alias("token"), F.lit(True).alias("is_random")),
         F.struct(F.base64(F.unhex(digest)).alias("token"), F.lit(True).alias("is_random")),
     )
