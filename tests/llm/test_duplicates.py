@@ -98,6 +98,26 @@ def test_similar_documents_are_those_of_a_full_comparison(spark, monkeypatch):
     assert kept == set(classes.values())
 
 
+def signatures_around_a_passage(pairs):
+    """Signatures of pairs at a similarity of 0.8 when a passage that all sets share is 0.7 of each pair's tokens."""
+    draw = np.random.default_rng(5)
+    shape = (pairs, jaccard_join.SIGNATURE)
+    kind, own = draw.random(shape), draw.integers(1, 2**31, (3, *shape))
+    a = np.where(kind < 0.7, 0, own[0])
+    b = np.where(kind < 0.8, a, own[1])
+    other = np.where(draw.random(shape) < 0.7 / 0.9, 0, own[2])  # what the set without the smallest token has instead
+    return np.where(kind > 0.9, other, a), np.where((kind > 0.8) & (kind <= 0.9), other, b)
+
+
+def test_pairs_in_large_buckets_meet_as_often_as_promised(spark):
+    a, b = signatures_around_a_passage(1000)
+    rows = [(2 * i + k, s.tolist()) for i, pair in enumerate(zip(a, b, strict=True)) for k, s in enumerate(pair)]
+    found = jaccard_join.buckets(spark.createDataFrame(rows, "node long, signature array<int>"), 0.8, 0.999, limit=16)
+    pair = F.expr("node div 2").alias("pair")
+    met = found.groupBy("run", "path", pair).count().where("count = 2").select("pair").distinct().count()
+    assert met >= 997
+
+
 def test_shared_tokens_do_not_depend_on_the_ranges():
     draw = np.random.default_rng(2)
     pool = draw.integers(0, 2**64, 60, dtype=np.uint64)

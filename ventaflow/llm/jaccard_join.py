@@ -5,7 +5,8 @@ paths. A path is a series of sampled tokens that all sets on it share: each run
 splits the sets by the smallest token under a random order, splits buckets that
 are still large by a further one, and so on. Small buckets are compared in full.
 Similar sets share a path with high probability, and runs are repeated until the
-target recall is reached.
+target recall is reached. Long paths are shared less often, so the sets of buckets
+that two tokens leave large get further runs.
 
 Comparing first uses short signatures and only says which sets belong together.
 Every such cluster is then compared exactly, text by text, each pair once. Work
@@ -20,7 +21,9 @@ table gives an empty result.
 
 from __future__ import annotations
 
+import functools
 import hashlib
+import itertools
 import math
 import random
 from collections.abc import Iterator
@@ -153,37 +156,57 @@ def text_sets(docs: DataFrame, id_col: str, text_col: str, words: int) -> DataFr
     return rows.mapInPandas(sets, f"doc_id {kind}, text_hash long, size int, digest binary, signature array<int>")
 
 
-def runs_needed(similarity: float, recall: float, depth: int = 2) -> int:
-    """Runs after which a pair at the limit has shared a path of ``depth`` tokens with the given probability."""
-    return math.ceil(math.log(1 - recall) / math.log(1 - similarity**depth))
+def runs_needed(similarity: float, recall: float, depth: int) -> int:
+    """Runs after which a pair at the limit has shared a path of ``depth`` tokens with the given probability.
+
+    Runs draw their tokens from the same signature, so a pair that agrees in few of them misses many runs at once.
+    """
+    agree = np.arange(SIGNATURE + 1)
+    chance = np.array([math.comb(SIGNATURE, n) * similarity**n * (1 - similarity) ** (SIGNATURE - n) for n in agree])
+    shared = np.array([math.comb(n, depth) / math.comb(SIGNATURE, depth) for n in agree])
+    return next(runs for runs in itertools.count(1) if chance @ (1 - shared) ** runs <= 1 - recall)
 
 
-def buckets(classes: DataFrame, runs: int, limit: int = BUCKET, depth: int = DEPTH) -> DataFrame:
-    """The buckets at the ends of all paths: ``run``, ``path``, ``node`` and the bucket's ``count``."""
-    order = [random.Random(run).sample(range(SIGNATURE), depth) for run in range(runs)]
+def _split(classes: DataFrame, runs: range, limit: int, depth: int) -> tuple[list[DataFrame], DataFrame | None]:
+    """The buckets at the ends of the paths of ``runs``, and the sets on paths of more than two tokens."""
+    order = {run: random.Random(run).sample(range(SIGNATURE), depth) for run in runs}
 
     def path(run: int, tokens: int) -> Column:
         return F.xxhash64(F.lit(run), *[F.col("signature")[i] for i in order[run][:tokens]])
 
-    ends, large = [], None
+    ends, large, deep = [], None, None
     for tokens in range(1, depth + 1):
-        steps = [F.struct(F.lit(r).alias("run"), path(r, tokens).alias("path"), path(r, tokens - 1).alias("parent")) for r in range(runs)]
+        steps = [F.struct(F.lit(r).alias("run"), path(r, tokens).alias("path"), path(r, tokens - 1).alias("parent")) for r in runs]
         steps = classes.select("node", F.explode(F.array(*steps)).alias("step")).select("node", "step.*")
         if large is not None:
             steps = steps.join(large.select("run", F.col("path").alias("parent")), ["run", "parent"], "left_semi")
+        if tokens == 3:
+            deep = steps.select("node").distinct()
         counts = materialize(steps.groupBy("run", "path").count().where("count > 1"), "buckets")
         small = counts if tokens == depth else counts.where(F.col("count") <= limit)
         ends.append(steps.join(small, ["run", "path"]).select("run", "path", "node", "count"))
         large = counts.where(F.col("count") > limit)
         if large.isEmpty():
             break
-    out = ends[0]
-    for more in ends[1:]:
-        out = out.unionByName(more)
-    return out
+    return ends, deep
+
+
+def buckets(classes: DataFrame, similarity: float, recall: float, limit: int = BUCKET, depth: int = DEPTH) -> DataFrame:
+    """The buckets at the ends of all paths: ``run``, ``path``, ``node`` and the bucket's ``count``.
+
+    A pair is missed if it never shares two tokens, or if it does in a large bucket
+    and then never shares a whole path; each may take half of what recall leaves.
+    """
+    each = (1 + recall) / 2
+    runs = runs_needed(similarity, each, 2)
+    ends, deep = _split(classes, range(runs), limit, depth)
+    if deep is not None:
+        deep = materialize(classes.select("node", "signature").join(deep, "node", "left_semi"), "deep-sets")
+        ends += _split(deep, range(runs, runs_needed(similarity, each, depth)), limit, depth)[0]
+    return functools.reduce(DataFrame.unionByName, ends)
 
 
-def likely_links(classes: DataFrame, runs: int, least: float, limit: int = BUCKET) -> DataFrame:
+def likely_links(classes: DataFrame, similarity: float, recall: float, least: float, limit: int = BUCKET) -> DataFrame:
     """Links (a, b) that connect all sets of a bucket whose signatures agree in a share of ``least``."""
     keys = ["run", "path", "i", "j"]
 
@@ -200,7 +223,7 @@ def likely_links(classes: DataFrame, runs: int, least: float, limit: int = BUCKE
                 b.extend(nodes[leader[leader != np.arange(len(nodes))]].tolist())
         yield pd.DataFrame({"a": np.array(a, "int64"), "b": np.array(b, "int64")})
 
-    ends = _block_pairs(buckets(classes, runs, limit), F.ceil(F.col("count") / limit)).drop("block", "count")
+    ends = _block_pairs(buckets(classes, similarity, recall, limit), F.ceil(F.col("count") / limit)).drop("block", "count")
     members = ends.join(classes.select("node", "signature"), "node").repartition(*keys).sortWithinPartitions(*keys)
     return members.mapInPandas(compare, "a long, b long")
 
@@ -276,7 +299,7 @@ def similar_documents(
 
     # A signature of 64 tokens strays from the similarity by 0.05; four times that is spare.
     spare = 4 * math.sqrt(similarity * (1 - similarity) / SIGNATURE)
-    clusters = connected_components(likely_links(classes, runs_needed(similarity, recall), similarity - spare))
+    clusters = connected_components(likely_links(classes, similarity, recall, similarity - spare))
     members = clusters.select("node", F.col("label").alias("cluster")).join(classes.drop("signature", "digest"), "node")
     sums = members.groupBy("cluster").agg(F.count("*").alias("texts"), F.sum("size").alias("shingles"))
     members = members.join(sums, "cluster").select(
