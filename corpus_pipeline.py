@@ -18,7 +18,7 @@ from ventaflow.sources.tables import read_table
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents without any language: null texts and texts without a letter."""
+    """Drops documents in none of the labelled languages, and those without a letter."""
     return language_mix.drop_undetermined(docs)
 
 

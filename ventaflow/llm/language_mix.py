@@ -108,11 +108,22 @@ def infer_languages(counts: np.ndarray, chances: np.ndarray, penalty: float = 10
     return chosen[rank].tolist(), proportions[rank]
 
 
-def language_of(spark: SparkSession, model: dict[str, np.ndarray]) -> Callable[[Column | str], Column]:
+def is_explained(counts: np.ndarray, mixed: np.ndarray, penalty: float = 10.0) -> bool:
+    """Whether a mixture explains a document; if not, trigrams drawn evenly do so clearly better.
+
+    Clearly means by as much as a further language must gain, so short texts get the benefit of the doubt.
+    """
+    seen = np.flatnonzero(counts)
+    gain = float(counts[seen] @ np.log(mixed[seen] * BUCKETS))
+    return gain >= -penalty * math.log(counts.sum() + 1) / 2
+
+
+def language_of(spark: SparkSession, model: dict[str, np.ndarray], known_only: bool = False) -> Callable[[Column | str], Column]:
     """A function of a text column that gives its languages.
 
     The result is a struct of ``lang``, the largest language; ``score``, its
-    proportion; and ``languages``, all with their proportions.
+    proportion; and ``languages``, all with their proportions. With ``known_only``,
+    texts that no mixture of the languages explains are ``und``.
     """
     names = list(model)
     shared = spark.sparkContext.broadcast(np.array(list(model.values())))  # BUCKETS doubles a language
@@ -122,10 +133,10 @@ def language_of(spark: SparkSession, model: dict[str, np.ndarray]) -> Callable[[
         rows = []
         for text in texts:
             counts = trigram_counts(text) if names else None
-            if counts is None:
+            chosen, shares = infer_languages(counts, shared.value) if counts is not None else ([], None)
+            if not chosen or known_only and not is_explained(counts, shares @ shared.value[chosen]):
                 rows.append((UNDETERMINED, 0.0, []))
             else:
-                chosen, shares = infer_languages(counts, shared.value)
                 languages = [{"lang": names[i], "share": float(s)} for i, s in zip(chosen, shares, strict=True)]
                 rows.append((names[chosen[0]], min(1.0, float(shares[0])), languages))
         return pd.DataFrame(rows, columns=["lang", "score", "languages"])
@@ -134,6 +145,12 @@ def language_of(spark: SparkSession, model: dict[str, np.ndarray]) -> Callable[[
 
 
 def drop_undetermined(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """The documents that have a language, with all their columns, by a model of their own labels."""
-    predict = language_of(docs.sparkSession, train_languages(docs, text_col, lang_col))
+    """The documents in the languages of their own labels, with all their columns.
+
+    Without any label there is no language to compare with, and all texts with a letter stay.
+    """
+    model = train_languages(docs, text_col, lang_col)
+    if not model:
+        return docs.where(F.col(text_col).rlike(r"\p{L}"))
+    predict = language_of(docs.sparkSession, model, known_only=True)
     return docs.where(predict(text_col)["lang"] != UNDETERMINED)
