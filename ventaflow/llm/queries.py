@@ -11,7 +11,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ventaflow.llm import byte_bpe, exact_dedup, jaccard_join, language_mix, mixing, quality_ranking, ring_sharding, secret_spans, top_k_search, url_reputation
+from ventaflow.llm import (
+    byte_bpe, exact_dedup, jaccard_join, language_mix, lexical_ranking, mixing, quality_ranking, ring_sharding, secret_spans, top_k_search,
+    url_reputation, vector_codes,
+)
 from ventaflow.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -95,3 +98,14 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best matches of every hundredth vector."""
     return top_k_search.top_k(read_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def vector_codes_of_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector in sixteen bytes, with the error of its code."""
+    coded, codebooks = vector_codes.compress_vectors(read_table(spark, folder, "embeddings"))
+    return coded.withColumn("codebooks_sha256", F.lit(vector_codes.codebook_digest(codebooks)))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents closest to every benchmark item."""
+    return lexical_ranking.rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
