@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ventaflow.llm import (
     byte_bpe, exact_dedup, jaccard_join, language_mix, lexical_ranking, mixing, quality_ranking, ring_sharding, secret_spans, top_k_search,
-    url_reputation, vector_codes,
+    toxic_terms, url_reputation, vector_codes,
 )
 from ventaflow.sources.tables import read_table
 
@@ -109,3 +109,13 @@ def vector_codes_of_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
     """The ten documents closest to every benchmark item."""
     return lexical_ranking.rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, learned from three quarters of the labels."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    model = toxic_terms.train_toxicity(docs, labels.where(fold(F.col("doc_id"), 4) != 2))
+    held_out = F.coalesce(fold(F.col("doc_id"), 4) == 2, F.lit(False))
+    return toxic_terms.score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
