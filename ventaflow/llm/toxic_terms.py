@@ -1,7 +1,7 @@
 """Toxicity of texts, by the abusive terms they hold, misspelled ones included.
 
 The lexicon is learned from labelled texts: terms that toxic ones hold far more
-often than chance allows. It is stored as a trie, on which Levenshtein automata accept
+often than chance allows, copies of a text counted once. It is stored as a trie, on which Levenshtein automata accept
 every spelling within one edit, so a word meets all terms at once.
 
 A term found counts by how much it speaks for a toxic text when spelled exactly
@@ -26,24 +26,28 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
+from itertools import pairwise
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ventaflow.session import materialize
+
 SAMPLE = 20_000
 #: Words before and after a term that are its context, and words that a task remembers.
-WINDOW, REMEMBERED = 6, 200_000
+WINDOW, REMEMBERED = 6, 300_000
 #: Letters of a word from which on it may be misspelled, and states of an automaton that a worker keeps.
 SPELLED, STATES = 5, 50_000
 
 #: How surprising a term's share of toxic texts must be, against the logarithm of the number of terms; evidence that counts.
 CHANCE, LEAST = 1.5, 0.5
 
-#: Words, with signs that stand in for letters.
-WORD = re.compile(r"\w+(?:[@$*!]\w+)*")
-QUOTES = re.compile("[\"“”„«»‹›]")
+#: Words, with signs that stand in for letters, and quotation marks.
+QUOTES = frozenset('"“”„«»‹›')
+WORD = re.compile(rf"\w+(?:[@$*!]\w+)*|[{''.join(QUOTES)}]")
 REPORTING = frozenset(
     "said says say saying called calls calling wrote writes word words term terms quote quoted quotes "
     "sagte sagt nannte nennt schrieb wort wörter begriff zitat "
@@ -159,7 +163,7 @@ class Lexicon:
     near: dict[str, float] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
-        self.terms, self.seen = tuple(self.exact), {}
+        self.terms, self.ordinary = tuple(self.exact), set()
 
     def find(self, word: str) -> tuple[str, int] | None:
         """The term that a word in lower case stands for, and its edits."""
@@ -169,35 +173,29 @@ class Lexicon:
 
     def weight(self, word: str) -> float:
         """How much a word in lower case speaks for a toxic text."""
-        if word not in self.seen:
-            if len(self.seen) >= REMEMBERED:
-                self.seen.clear()
-            term, edits = self.find(word) or (None, 0)
-            self.seen[word] = 0.0 if term is None else self.near.get(term, self.exact[term]) if edits else self.exact[term]
-        return self.seen[word]
+        term, edits = self.find(word) or (None, 0)
+        return 0.0 if term is None else self.near.get(term, self.exact[term]) if edits else self.exact[term]
 
     def abuse(self, text: str | None) -> tuple[float, int]:
         """What the terms of a text add up to in their contexts, and its number of words."""
         words = WORD.findall((text or "").lower())
-        if not any(map(self.weight, set(words))):
-            return 0.0, len(words)
-        spans = [(m.start(), m.end()) for m in WORD.finditer(text)]
-        words = [text[a:b].lower() for a, b in spans]
-        found = {i: weight for i, w in enumerate(words) if (weight := self.weight(w))}
+        weights = {w: self.weight(w) for w in set(words) - self.ordinary}
+        if len(self.ordinary) > REMEMBERED:
+            self.ordinary.clear()
+        self.ordinary.update(w for w, weight in weights.items() if not weight)
+        found = {i for i, w in enumerate(words) if weights.get(w)} if any(weights.values()) else ()
         total = 0.0
-        for i, weight in found.items():
-            around = range(max(0, i - WINDOW), min(len(words), i + WINDOW + 1))
-            before = text[max(0, spans[around[0]][0] - 1) : spans[i][0]]
-            after = text[spans[i][1] : spans[around[-1]][1] + 1]
-            near = [words[j] for j in around if j != i]
+        for i in found:
+            before, after = words[max(0, i - WINDOW) : i], words[i + 1 : i + 1 + WINDOW]
+            near = before + after
             context = (
                 MEANT
-                + QUOTED * (len(QUOTES.findall(before)) % 2 == 1 and bool(QUOTES.search(after)))
+                + QUOTED * (sum(w in QUOTES for w in before) % 2 == 1 and not QUOTES.isdisjoint(after))
                 + REPORTED * (not REPORTING.isdisjoint(near))
                 + ADDRESSED * (not ADDRESS.isdisjoint(near))
-                + COMPANY * sum(j in found for j in around if j != i)
+                + COMPANY * (sum(j in found for j in range(i - WINDOW, i + WINDOW + 1)) - 1)
             )
-            total += weight / (1 + math.exp(-context))
+            total += weights[words[i]] / (1 + math.exp(-context))
         return total, len(words)
 
 
@@ -235,6 +233,22 @@ def surprise(toxic: np.ndarray, clean: np.ndarray, share: float) -> np.ndarray:
         return 2 * (np.where(toxic, toxic * np.log(toxic / (both * share)), 0) + np.where(clean, clean * np.log(clean / (both * (1 - share))), 0))
 
 
+def mark(text: str | None) -> int:
+    """The smallest hash of two neighbouring words, which most copies of a text have in common."""
+    words = WORD.findall((text or "").lower())
+    return min((crc32(f"{a} {b}".encode("utf-8", "replace")) for a, b in pairwise(words)), default=0)
+
+
+def one_of_copies(texts: DataFrame) -> DataFrame:
+    """Texts without most of their copies, near ones included, whose words would all seem to go with the label."""
+    def marked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.assign(mark=[mark(t) for t in batch["text"]])
+
+    rows = texts.mapInPandas(marked, "label int, text string, mark long")
+    return rows.groupBy("mark", "label").agg(F.min("text").alias("text")).select("label", "text")
+
+
 def _term_counts(texts: DataFrame, found_in) -> DataFrame:
     """How many toxic and clean texts hold each key that ``found_in(text)`` names."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -258,6 +272,7 @@ def train_toxicity(
     picked = labels.where(F.pmod(F.xxhash64("of"), F.lit(1_000_003)) < 1_000_003 * sample / max(labels.count(), 1))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     texts = texts.join(F.broadcast(picked), F.col("id") == F.col("of")).select("label", "text")  # bounded by the sample
+    texts = materialize(one_of_copies(texts), "labelled-texts")
     sizes = dict(map(tuple, texts.groupBy("label").count().collect()))
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
     if not toxic or not clean:
