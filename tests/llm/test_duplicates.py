@@ -111,10 +111,10 @@ def signatures_around_a_passage(pairs):
 
 def test_pairs_in_large_buckets_meet_as_often_as_promised(spark):
     a, b = signatures_around_a_passage(1000)
-    rows = [(2 * i + k, s.tolist()) for i, pair in enumerate(zip(a, b, strict=True)) for k, s in enumerate(pair)]
-    found = jaccard_join.buckets(spark.createDataFrame(rows, "node long, signature array<int>"), 0.8, 0.999, limit=16)
+    rows = [(2 * i + k, s.tolist(), 2 * i + k) for i, pair in enumerate(zip(a, b, strict=True)) for k, s in enumerate(pair)]
+    found = jaccard_join.buckets(spark.createDataFrame(rows, "node long, signature array<int>, cluster long"), 0.8, 0.999, limit=16)
     pair = F.expr("node div 2").alias("pair")
-    met = found.groupBy("run", "path", pair).count().where("count = 2").select("pair").distinct().count()
+    met = found.groupBy("run", "path", "i", "j", pair).count().where("count = 2").select("pair").distinct().count()
     assert met >= 997
 
 

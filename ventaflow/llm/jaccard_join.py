@@ -6,7 +6,9 @@ splits the sets by the smallest token under a random order, splits buckets that
 are still large by a further one, and so on. Small buckets are compared in full.
 Similar sets share a path with high probability, and runs are repeated until the
 target recall is reached. Long paths are shared less often, so the sets of buckets
-that two tokens leave large get further runs.
+that two tokens leave large get further runs. Before that, the sets of each large
+bucket are compared with one of them: what is similar to it forms a cluster, and
+buckets within one cluster need no splitting.
 
 Comparing first uses short signatures and only says which sets belong together.
 Every such cluster is then compared exactly, text by text, each pair once. Work
@@ -167,41 +169,86 @@ def runs_needed(similarity: float, recall: float, depth: int) -> int:
     return next(runs for runs in itertools.count(1) if chance @ (1 - shared) ** runs <= 1 - recall)
 
 
-def _split(classes: DataFrame, runs: range, limit: int, depth: int) -> tuple[list[DataFrame], DataFrame | None]:
-    """The buckets at the ends of the paths of ``runs``, and the sets on paths of more than two tokens."""
-    order = {run: random.Random(run).sample(range(SIGNATURE), depth) for run in runs}
+def _path(run: int, order: list[int], tokens: int) -> Column:
+    """The path of a set after so many of a run's tokens."""
+    return F.xxhash64(F.lit(run), *[F.col("signature")[i] for i in order[:tokens]])
+
+
+def _orders(runs: range, depth: int) -> dict[int, list[int]]:
+    """The places in a signature whose tokens make up each run's path."""
+    return {run: random.Random(run).sample(range(SIGNATURE), depth) for run in runs}
+
+
+def leader_links(classes: DataFrame, runs: range, least: float, limit: int, depth: int) -> DataFrame:
+    """Links (a, b) from the sets of large buckets to one set of their bucket, where the signatures agree in a share of ``least``.
+
+    Sets are compared with one other each, so a large group of near copies becomes one cluster at a linear price.
+    """
+    steps = [F.struct(F.lit(r).alias("run"), _path(r, order, 1).alias("path")) for r, order in _orders(runs, depth).items()]
+    steps = classes.select("node", "signature", F.explode(F.array(*steps)).alias("step")).select("node", "signature", "step.*")
+    sizes = steps.groupBy("run", "path").agg(F.count("*").alias("count"), F.min(F.struct(F.xxhash64("run", "node"), "node")).alias("first"))
+    leaders = sizes.where(F.col("count") > limit).select("run", "path", F.col("first.node").alias("leader"))
+    leaders = materialize(leaders.join(classes.select(F.col("node").alias("leader"), F.col("signature").alias("led")), "leader"), "leaders")
+    agree = F.aggregate(F.zip_with("signature", "led", lambda a, b: (a == b).cast("int")), F.lit(0), lambda total, same: total + same)
+    near = steps.join(sized_broadcast(leaders), ["run", "path"]).where((F.col("node") != F.col("leader")) & (agree >= least * SIGNATURE))
+    return near.select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct()
 
-    def path(run: int, tokens: int) -> Column:
-        return F.xxhash64(F.lit(run), *[F.col("signature")[i] for i in order[run][:tokens]])
 
-    ends, large, deep = [], None, None
+def _meetings(members: DataFrame, limit: int) -> DataFrame:
+    """Adds i and j, the blocks of its bucket that a set meets.
+
+    Where few are outside the main cluster, they join every block of it; else all pairs of blocks meet.
+    """
+    members = members.withColumn("blocks", F.ceil(F.col("count") / limit).cast("int"))
+    own, every = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"), F.sequence(F.lit(0), F.col("blocks") - 1)
+    few = F.transform(F.when(F.col("cluster") == F.col("main"), F.array(own)).otherwise(every), lambda b: F.struct(b.alias("i"), b.alias("j")))
+    pairs = F.transform(every, lambda b: F.struct(F.least(own, b).alias("i"), F.greatest(own, b).alias("j")))
+    return members.select("run", "path", "node", "count", F.inline(F.when(F.col("outside") <= limit, few).otherwise(pairs)))
+
+
+def _split(classes: DataFrame, runs: range, limit: int, depth: int) -> tuple[list[DataFrame], DataFrame | None]:
+    """The buckets at the ends of the paths of ``runs``, and the sets on paths of more than two tokens.
+
+    Sets of one cluster needn't meet, as clusters are compared in full later on. So a bucket is split no further
+    once few of its sets are outside its main cluster: those are compared with all of it.
+    """
+    orders, ends, large, deep = _orders(runs, depth), [], None, None
     for tokens in range(1, depth + 1):
-        steps = [F.struct(F.lit(r).alias("run"), path(r, tokens).alias("path"), path(r, tokens - 1).alias("parent")) for r in runs]
-        steps = classes.select("node", F.explode(F.array(*steps)).alias("step")).select("node", "step.*")
+        steps = [
+            F.struct(F.lit(r).alias("run"), _path(r, order, tokens).alias("path"), _path(r, order, tokens - 1).alias("parent"))
+            for r, order in orders.items()
+        ]
+        steps = classes.select("node", "cluster", F.explode(F.array(*steps)).alias("step")).select("node", "cluster", "step.*")
         if large is not None:
             steps = steps.join(large.select("run", F.col("path").alias("parent")), ["run", "parent"], "left_semi")
         if tokens == 3:
             deep = steps.select("node").distinct()
-        counts = materialize(steps.groupBy("run", "path").count().where("count > 1"), "buckets")
-        small = counts if tokens == depth else counts.where(F.col("count") <= limit)
-        ends.append(steps.join(small, ["run", "path"]).select("run", "path", "node", "count"))
-        large = counts.where(F.col("count") > limit)
+        counts = steps.groupBy("run", "path", "cluster").count().groupBy("run", "path").agg(
+            F.sum("count").alias("count"), F.max(F.struct("count", "cluster")).alias("main")
+        )
+        outside = F.col("count") - F.col("main.count")
+        counts = counts.select("run", "path", "count", F.col("main.cluster").alias("main"), outside.alias("outside"))
+        counts = materialize(counts.where("outside > 0"), "buckets")
+        done = counts if tokens == depth else counts.where(F.col("outside") <= limit)
+        ends.append(_meetings(steps.join(done, ["run", "path"]), limit))
+        large = counts.where(F.col("outside") > limit)
         if large.isEmpty():
             break
     return ends, deep
 
 
 def buckets(classes: DataFrame, similarity: float, recall: float, limit: int = BUCKET, depth: int = DEPTH) -> DataFrame:
-    """The buckets at the ends of all paths: ``run``, ``path``, ``node`` and the bucket's ``count``.
+    """The buckets at the ends of all paths: ``run``, ``path``, ``node``, the bucket's ``count``, and its blocks ``i`` and ``j``.
 
-    A pair is missed if it never shares two tokens, or if it does in a large bucket
-    and then never shares a whole path; each may take half of what recall leaves.
+    ``classes`` has ``cluster``, as far as clusters are known; buckets within one are left out. A pair
+    is missed if it never shares two tokens, or if it does in a large bucket and then never shares a
+    whole path; each may take half of what recall leaves.
     """
     each = (1 + recall) / 2
     runs = runs_needed(similarity, each, 2)
     ends, deep = _split(classes, range(runs), limit, depth)
     if deep is not None:
-        deep = materialize(classes.select("node", "signature").join(deep, "node", "left_semi"), "deep-sets")
+        deep = materialize(classes.join(deep, "node", "left_semi"), "deep-sets")
         ends += _split(deep, range(runs, runs_needed(similarity, each, depth)), limit, depth)[0]
     return functools.reduce(DataFrame.unionByName, ends)
 
@@ -223,9 +270,13 @@ def likely_links(classes: DataFrame, similarity: float, recall: float, least: fl
                 b.extend(nodes[leader[leader != np.arange(len(nodes))]].tolist())
         yield pd.DataFrame({"a": np.array(a, "int64"), "b": np.array(b, "int64")})
 
-    ends = _block_pairs(buckets(classes, similarity, recall, limit), F.ceil(F.col("count") / limit)).drop("block", "count")
+    led = materialize(leader_links(classes, range(runs_needed(similarity, (1 + recall) / 2, 2)), least, limit, DEPTH), "leader-links")
+    known = connected_components(led).select("node", F.col("label").alias("cluster"))
+    sets = classes.select("node", "signature").join(known, "node", "left").withColumn("cluster", F.coalesce("cluster", "node"))
+    sets = materialize(sets, "clustered-sets")
+    ends = buckets(sets, similarity, recall, limit).drop("count")
     members = ends.join(classes.select("node", "signature"), "node").repartition(*keys).sortWithinPartitions(*keys)
-    return members.mapInPandas(compare, "a long, b long")
+    return members.mapInPandas(compare, "a long, b long").unionByName(led)
 
 
 def shared_tokens(sets: list[np.ndarray], at_once: int = TOKENS_AT_ONCE) -> np.ndarray:
