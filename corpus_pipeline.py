@@ -17,8 +17,18 @@ from ventaflow.session import materialize
 from ventaflow.sources.tables import read_table
 
 
+#: Texts that Python workers get at a time; a text can be long, and each executor has several workers.
+TEXTS_AT_ONCE = 1000
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Sets how many rows the session hands to Python workers at a time, also for what a stage returns."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_AT_ONCE)
+
+
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents in none of the labelled languages, and those without a letter."""
+    limit_batches(spark)
     return language_mix.drop_undetermined(docs)
 
 
@@ -29,6 +39,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of those that share most of their wording."""
+    limit_batches(spark)
     return jaccard_join.drop_similar_documents(docs)
 
 
@@ -39,6 +50,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every document of the mix."""
+    limit_batches(spark)
     with open(os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE), "rb") as file:
         return byte_bpe.encode_documents(docs, file.read())
 
