@@ -252,7 +252,7 @@ def test_command_line_writes_a_report_with_its_alerts(spark, data_root, scratch,
 def _fingerprint_tables(folder, target, lines=None):
     os.makedirs(target, exist_ok=True)
     for t in ("purchases", "lookup_sheet"):
-        shutil.copy(os.path.join(folder, f"{t}.parquet"), target)
+        shutil.copyfile(os.path.join(folder, f"{t}.parquet"), os.path.join(target, f"{t}.parquet"))
     if lines:
         pq.write_table(pq.read_table(os.path.join(folder, "purchases.parquet")).slice(0, lines), os.path.join(target, "purchases.parquet"))
 

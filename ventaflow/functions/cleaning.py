@@ -130,3 +130,36 @@ def clean_text(c: str | Column) -> Column:
 def composite_key(cols: Iterable[str | Column]) -> Column:
     """Concatenation with no separator; null when any part is null."""
     return F.concat(*[_col(c) for c in cols])
+
+
+def squeezed(c: str | Column) -> Column:
+    """Text in lower case without white space, for comparing keys."""
+    return F.lower(F.regexp_replace(_col(c), r"(?U)\s+", ""))
+
+
+def repaired_text(c: str | Column) -> Column:
+    """Text without the damage of reading UTF-8 as Latin-1, and without white space around it.
+
+    If the letters, written as Latin-1 bytes, make up valid UTF-8, those bytes are
+    read again: 'MontaÃ±a' gives 'Montaña'. Other text stays as it is.
+    """
+    text = _col(c)
+    fits = text.rlike(r"\A[\x00-\xFF]*\z")
+    again = F.when(fits, F.try_validate_utf8(F.encode(F.when(fits, text), "ISO-8859-1").cast("string")))
+    return F.regexp_replace(F.coalesce(again, text), r"(?U)\A\s+|\s+\z", "")
+
+
+#: Digits, plain or in groups of three parted by dots, then decimals after a comma.
+_NUMBER = r"(?:[0-9]+|[0-9]{1,3}(?:\.[0-9]{3})+)(?:,[0-9]+)?"
+
+
+def intended_amount(c: Column) -> Column:
+    """The number that an amount's text means, with decimals and sign; null if it isn't written as a number.
+
+    '$' and white space don't count. A minus in front, a minus behind or round
+    brackets make it negative. At most 18 decimals are kept.
+    """
+    text = F.regexp_replace(c, r"(?U)[$\s]", "")
+    value = F.translate(text, ",.()-", ".").try_cast("decimal(38,18)")
+    signed = F.when(text.rlike(r"[-(]"), -value).otherwise(value)
+    return F.when(text.rlike(rf"\A(?:-?{_NUMBER}|{_NUMBER}-|\({_NUMBER}\))\z"), signed)

@@ -28,6 +28,17 @@ def no_null_key(keys: Sequence[str]) -> Column:
     return out
 
 
+def exact_sum(value: str | Column) -> Column:
+    """The sum of whole amounts, exact beyond 64 bits; null amounts count 0, also where all are null."""
+    amount = F.col(value) if isinstance(value, str) else value
+    return F.coalesce(F.sum(amount.cast("decimal(20,0)")), F.lit(0).cast("decimal(30,0)"))
+
+
+def whole_sum(value: str | Column) -> Column:
+    """The same as a 64-bit integer; null if it doesn't fit."""
+    return exact_sum(value).try_cast("bigint")
+
+
 def group_sum(df: DataFrame, keys: Sequence[str], sums: Mapping[str, str]) -> DataFrame:
     """Sum measures per group of non-null keys; a null amount counts as 0.
 
@@ -36,9 +47,7 @@ def group_sum(df: DataFrame, keys: Sequence[str], sums: Mapping[str, str]) -> Da
     map side, so a hot key costs one row per task before the shuffle. Sums are
     exact beyond 64 bits on the way; a total that doesn't fit in the end is null.
     """
-    exact = [F.coalesce(F.sum(F.col(src).cast("decimal(20,0)")), F.lit(0)) for src in sums.values()]
-    aggs = [total.try_cast("bigint").alias(out) for out, total in zip(sums, exact, strict=True)]
-    return df.where(no_null_key(keys)).groupBy(*keys).agg(*aggs)
+    return df.where(no_null_key(keys)).groupBy(*keys).agg(*[whole_sum(src).alias(out) for out, src in sums.items()])
 
 
 def null_key_rows(df: DataFrame, keys: Sequence[str], line_key: Sequence[str]) -> DataFrame:

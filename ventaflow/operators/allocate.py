@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ventaflow.functions.predicates import contains_any
+from ventaflow.operators.aggregate import exact_sum
 from ventaflow.spec import EXCLUDED_SECTORS, UNASSIGNED
 
 EXCLUDED, POOL, NEGATIVE, RECIPIENT = "excluded", "pool", "negative", "recipient"
@@ -79,8 +80,8 @@ def level_factors(
     aggs = []
     for i, (v, r) in enumerate(measures):
         aggs += [
-            F.coalesce(F.sum(F.when(F.col(r) == RECIPIENT, F.col(v))), F.lit(0)).alias(f"t0_{i}"),
-            F.coalesce(F.sum(F.when(F.col(r) == POOL, F.col(v))), F.lit(0)).alias(f"pool_{i}"),
+            exact_sum(F.when(F.col(r) == RECIPIENT, F.col(v))).alias(f"t0_{i}"),
+            exact_sum(F.when(F.col(r) == POOL, F.col(v))).alias(f"pool_{i}"),
             F.count(F.when(F.col(r) == POOL, F.lit(1))).alias(f"pools_{i}"),
         ]
     g = df.groupBy(*fine).agg(*aggs)
@@ -153,11 +154,11 @@ def orphan_groups(
     """Groups holding pools that do not net to 0 and no recipient."""
     g = df.groupBy(*keys).agg(
         F.count(F.when(F.col(role_col) == POOL, 1)).alias("pools"),
-        F.coalesce(F.sum(F.when(F.col(role_col) == POOL, F.col(value))), F.lit(0)).alias("pool_total"),
+        exact_sum(F.when(F.col(role_col) == POOL, F.col(value))).alias("pool_total"),
         F.count(F.when(F.col(role_col) == RECIPIENT, 1)).alias("recipients"),
     )
     return g.where((F.col("pools") > 0) & (F.col("pool_total") != 0) & (F.col("recipients") == 0)).select(
-        *keys, "pool_total"
+        *keys, F.col("pool_total").try_cast("bigint").alias("pool_total")
     )
 
 
@@ -182,6 +183,6 @@ def allocate_one_level(
 def share_of_total(df: DataFrame, keys: Sequence[str], value: str = "v", role_col: str = "role") -> DataFrame:
     """Each recipient's share of its group's recipients' total."""
     rec = df.where(F.col(role_col) == RECIPIENT)
-    totals = rec.groupBy(*keys).agg(F.sum(value).alias("__total"))
+    totals = rec.groupBy(*keys).agg(exact_sum(value).alias("__total"))
     j = rec.join(totals, list(keys))
     return j.withColumn("share", F.col(value).cast("double") / F.col("__total").cast("double")).drop("__total")

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ventaflow.operators.aggregate import no_null_key
+from ventaflow.operators.aggregate import exact_sum, no_null_key
 from ventaflow.operators.lookup import first_per_key
 
 
@@ -34,12 +34,12 @@ def clamped_weights(
     """
     g = df.where(no_null_key([*keys, bucket])).groupBy(*keys, bucket).agg(
         *[
-            F.greatest(F.coalesce(F.sum(F.coalesce(F.col(m), F.lit(0))), F.lit(0)), F.lit(0)).cast("bigint").alias(n)
+            F.greatest(exact_sum(m), F.lit(0)).alias(n)
             for n, m in measures.items()
         ]
     )
     w = Window.partitionBy(*keys)
-    return g.withColumns({f"total_{n}": F.sum(n).over(w).cast("bigint") for n in measures})
+    return g.withColumns({f"total_{n}": F.sum(n).over(w) for n in measures})
 
 
 def sellout_profile(
@@ -59,7 +59,7 @@ def sellout_profile(
     """
     return df.where(F.col(bucket).isNotNull()).groupBy(*keys, bucket).agg(
         *[
-            F.greatest(F.coalesce(F.sum(F.coalesce(F.col(m), F.lit(0))), F.lit(0)), F.lit(0)).cast("bigint").alias(n)
+            F.greatest(exact_sum(m), F.lit(0)).alias(n)
             for n, m in measures.items()
         ],
         F.min_by(F.struct(*attributes), F.struct(*order)).alias("__attrs"),
@@ -72,7 +72,7 @@ def profile_weights(profile: DataFrame, keys: Sequence[str], bucket: str, measur
     ``sellout_profile`` (rows with a null key left out)."""
     w = Window.partitionBy(*keys)
     g = profile.where(no_null_key(keys)).select(*keys, bucket, *measures)
-    return g.withColumns({f"total_{n}": F.sum(n).over(w).cast("bigint") for n in measures})
+    return g.withColumns({f"total_{n}": F.sum(n).over(w) for n in measures})
 
 
 def profile_attributes(profile: DataFrame, bucket: str, attributes: Sequence[str]) -> DataFrame:

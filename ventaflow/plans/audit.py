@@ -4,12 +4,16 @@ approximate profiles, and the cleaning maps themselves."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ventaflow.functions.cleaning import clean_amount, clean_code, composite_key
 from ventaflow.functions.predicates import contains_any
 from ventaflow.operators import quality
+from ventaflow.operators.aggregate import whole_sum
 from ventaflow.operators.enrich import normalize_products
 from ventaflow.operators.lookup import join_coalesce as coalesce_join
 from ventaflow.operators.lookup import sized_broadcast
@@ -63,7 +67,7 @@ def file_load_audit(spark: SparkSession, folder: str) -> DataFrame:
             F.count(F.when(data, 1)).alias("data_lines"),
             (F.sum("copies") - F.count(F.lit(1))).alias("repeated_rows"),
             F.count(F.when(data & bad, 1)).alias("bad_amounts"),
-            F.coalesce(F.sum(F.when(data, F.coalesce(F.col(ACTUAL), F.lit(0)))), F.lit(0)).alias("actual_total"),
+            whole_sum(F.when(data, F.col(ACTUAL))).alias("actual_total"),
         )
 
     return _each_feed(spark, folder, audit).select(
@@ -91,7 +95,7 @@ def late_rows(spark: SparkSession, folder: str) -> DataFrame:
     late = df.where(F.col("mes").isNotNull() & (F.col("mes") < F.col("file_month")))
     return late.groupBy("src_file", "file_month").agg(
         F.count(F.lit(1)).alias("late_lines"),
-        F.coalesce(F.sum(F.coalesce(F.col(ACTUAL), F.lit(0))), F.lit(0)).alias("late_amount"),
+        whole_sum(ACTUAL).alias("late_amount"),
         F.min("mes").alias("min_mes"),
     )
 
@@ -109,7 +113,7 @@ def unknown_agents(spark: SparkSession, folder: str) -> DataFrame:
     )
     per_code = codes.where(F.col("code").isNotNull()).groupBy("feed", "code").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.coalesce(F.sum(F.coalesce(F.col(ACTUAL), F.lit(0))), F.lit(0)).alias("amount"),
+        whole_sum(ACTUAL).alias("amount"),
     )
     known = lk.customers.select(F.col("codigo_cliente").alias("code"))
     return per_code.join(sized_broadcast(known), "code", "left_anti").select("feed", "code", "lines", "amount")
@@ -122,7 +126,7 @@ def unmapped_products(spark: SparkSession, folder: str) -> DataFrame:
     df = normalize_products(df, lookups(spark, folder).products)
     return df.where(~F.col("mapped")).groupBy("clave").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.coalesce(F.sum(F.coalesce(F.col(ACTUAL), F.lit(0))), F.lit(0)).alias("amount"),
+        whole_sum(ACTUAL).alias("amount"),
     )
 
 
@@ -222,25 +226,27 @@ UNION_COLUMNS = (
 )
 
 
+def stacked_feeds(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Loaded feeds stacked by column name; columns that a feed lacks are null."""
+    parts = [table.withColumn("feed", F.lit(feed)) for feed, table in tables.items()]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts).select(*UNION_COLUMNS)
+
+
 def union_all(spark: SparkSession, folder: str) -> DataFrame:
-    """The three loaded feeds stacked by column name; missing columns null."""
-    out = None
-    for spec in FEEDS.values():
-        part = loaded(spark, folder, spec).withColumn("feed", F.lit(spec.feed))
-        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
-    return out.select(*UNION_COLUMNS)
+    """The three loaded feeds stacked by column name."""
+    return stacked_feeds({feed: loaded(spark, folder, spec) for feed, spec in FEEDS.items()})
 
 
 def join_coalesce(spark: SparkSession, folder: str) -> DataFrame:
     """Each agent's monthly purchases beside its monthly street sales, keeping
     agent-months found on either side."""
     left = load_purchases(spark, folder).where(F.col("cod_agente").isNotNull() & F.col("mes").isNotNull())
-    left = left.groupBy("cod_agente", "mes").agg(F.sum(F.coalesce(F.col(ACTUAL), F.lit(0))).alias("compras"))
+    left = left.groupBy("cod_agente", "mes").agg(whole_sum(ACTUAL).alias("compras"))
     right = load_street_sales(spark, folder).where(
         F.col("cod_agente_comercial").isNotNull() & F.col("mes").isNotNull()
     )
     right = right.groupBy(F.col("cod_agente_comercial").alias("cod_agente"), "mes").agg(
-        F.sum(F.coalesce(F.col(ACTUAL), F.lit(0))).alias("ventas_calle")
+        whole_sum(ACTUAL).alias("ventas_calle")
     )
     return coalesce_join(left, right, ["cod_agente", "mes"], "full").select("cod_agente", "mes", "compras", "ventas_calle")
 

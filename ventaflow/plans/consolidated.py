@@ -68,7 +68,8 @@ def split_current(facts: DataFrame, weights: DataFrame, value: str) -> DataFrame
 
 def clamped_weights(spark: SparkSession, folder: str) -> DataFrame:
     """Street sell-out weight per office, agent, product and shop type."""
-    return street_weights(street.enriched_street(spark, folder), {"weight": ACTUAL})
+    weights = street_weights(street.enriched_street(spark, folder), {"weight": ACTUAL})
+    return weights.withColumns({c: F.col(c).try_cast("bigint") for c in ("weight", "total_weight")})
 
 
 def attach_first_attributes(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,8 +90,8 @@ def fallback_share(spark: SparkSession, folder: str) -> DataFrame:
     weights = street_weights(street.enriched_street(spark, folder), {"weight": ACTUAL})
     f = cons.fallback_flags(facts, weights, ON, "weight")
     g = f.groupBy("oficina_venta").agg(
-        F.sum("v").alias("total"),
-        F.coalesce(F.sum(F.when(F.col("fallback"), F.col("v"))), F.lit(0)).alias("fallback"),
+        agg.whole_sum("v").alias("total"),
+        agg.whole_sum(F.when(F.col("fallback"), F.col("v"))).alias("fallback"),
         F.count(F.lit(1)).alias("rows_total"),
         F.count(F.when(F.col("fallback"), 1)).alias("rows_fallback"),
     )

@@ -172,9 +172,9 @@ def merge_measures(spark: SparkSession, folder: str) -> DataFrame:
 def budget_vs_actual(spark: SparkSession, folder: str) -> DataFrame:
     """Per office, sector and month: actual against budget and prior year."""
     g = purchase_groups(spark, folder).groupBy("oficina_venta", "sector", "mes").agg(
-        F.sum("sum_venta_actual").alias("actual"),
-        F.sum("sum_venta_ppto").alias("budget"),
-        F.sum("sum_venta_anterior").alias("prior"),
+        agg.whole_sum("sum_venta_actual").alias("actual"),
+        agg.whole_sum("sum_venta_ppto").alias("budget"),
+        agg.whole_sum("sum_venta_anterior").alias("prior"),
     )
     return g.select(
         "oficina_venta", "sector", "mes", "actual", "budget", "prior",
@@ -187,8 +187,8 @@ def unassigned_share_by_office(spark: SparkSession, folder: str) -> DataFrame:
     """Per office, the unassigned part of current-year purchases."""
     c = classified_rows(spark, folder).where(F.col("role") != alloc.EXCLUDED)
     g = c.groupBy("oficina_venta").agg(
-        F.coalesce(F.sum(F.when(F.col("role") == alloc.POOL, F.col("v"))), F.lit(0)).alias("pool"),
-        F.sum("v").alias("total"),
+        agg.whole_sum(F.when(F.col("role") == alloc.POOL, F.col("v"))).alias("pool"),
+        agg.whole_sum("v").alias("total"),
         F.count(F.when(F.col("role") == alloc.POOL, 1)).alias("pool_groups"),
     )
     return g.select(
@@ -207,15 +207,14 @@ def reconcile_totals(spark: SparkSession, folder: str, tolerance: float = 1000)
     g = alloc.level_factors(c, PURCHASE_LEVELS, [("v", "role")])
     j = c.join(g.select(*fine, "factor_0", "level_0"), fine, "left")
     out = j.groupBy("oficina_venta").agg(
-        F.coalesce(F.sum(F.when(F.col("role") != alloc.EXCLUDED, F.col("v"))), F.lit(0)).alias("total_in"),
+        agg.exact_sum(F.when(F.col("role") != alloc.EXCLUDED, F.col("v"))).alias("total_in"),
         F.coalesce(F.sum(alloc.allocated_value("v", "role", "factor_0")), F.lit(0.0)).alias("total_out"),
-        F.coalesce(
-            F.sum(F.when((F.col("role") == alloc.POOL) & F.col("level_0").isNull(), F.col("v"))), F.lit(0)
-        ).alias("residual"),
+        agg.exact_sum(F.when((F.col("role") == alloc.POOL) & F.col("level_0").isNull(), F.col("v"))).alias("residual"),
     )
     diff = F.col("total_in") - F.col("total_out") - F.col("residual")
     return out.select(
-        "oficina_venta", "total_in", "total_out", "residual", diff.alias("diff"),
+        "oficina_venta", F.col("total_in").try_cast("bigint").alias("total_in"), "total_out",
+        F.col("residual").try_cast("bigint").alias("residual"), diff.alias("diff"),
         (F.abs(diff) <= tolerance).alias("ok"),
     )
 

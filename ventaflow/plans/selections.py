@@ -7,17 +7,20 @@ matches in file order, and boolean flags that keep every row.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ventaflow.functions import predicates as pred
+from ventaflow.functions.custom import apply_converters, filter_custom, python_converter, python_predicate
 from ventaflow.operators.lookup import lookup_overwrite as overwrite
 from ventaflow.operators.lookup import lookup_replace as replace
 from ventaflow.operators.lookup import lookup_replace_where as replace_where
 from ventaflow.plans import sql_fragments as frag
 from ventaflow.plans.common import load_purchases, loaded, lookup_sheet, lookups, raw
 from ventaflow.sources.extracts import data_lines
-from ventaflow.spec import BUNDLE, LINE_KEY, MEASURES, PURCHASES, SHOP_TYPE_BLOCK
+from ventaflow.spec import ACTUAL, BUNDLE, LINE_KEY, MEASURES, PRIOR, PURCHASES, SHOP_TYPE_BLOCK
 
 
 def filter_compare(spark: SparkSession, folder: str, value: str = "Tienda Mixta") -> DataFrame:
@@ -122,6 +125,28 @@ def lookup_replace_where(spark: SparkSession, folder: str) -> DataFrame:
     return df.select(*LINE_KEY, "cod_oficina", "oficina_venta")
 
 
+#: Legal forms at the end of a company's name.
+LEGAL_FORM = re.compile(r" +(?:S\.A\.S\.|SAS|Ltda|y Cia)\Z", re.IGNORECASE | re.ASCII)
+
+
+def without_legal_form(name: str) -> str:
+    """A company's name without spaces around it and without its legal form."""
+    return LEGAL_FORM.sub("", name.strip(" "))
+
+
+def fell_by_half(current: int | None, prior: int | None) -> bool:
+    """Whether a positive amount of the prior year has fallen to less than half."""
+    return current is not None and prior is not None and prior > 0 and 2 * current < prior
+
+
+def custom_functions(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases lines that fell by half, with agents' plain names: plain Python functions over real lines."""
+    lines = loaded(spark, folder, PURCHASES, ["agente", ACTUAL, PRIOR])
+    kept = filter_custom(lines, [ACTUAL, PRIOR], python_predicate(fell_by_half))
+    named = apply_converters(kept, {"agente": python_converter(without_legal_form)})
+    return named.select(*LINE_KEY, "agente", ACTUAL, PRIOR)
+
+
 # ---- DuckDB statements of what the queries above return ------------------
 
 _STRIP = "regexp_replace({}, '^\\s+|\\s+$', '', 'g')"

@@ -6,15 +6,19 @@ A line table has one row per line of each upload: ``file_path``,
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ventaflow.operators.lookup import sized_broadcast
 from ventaflow.sources.extracts import numbered_lines, split_cells
 from ventaflow.sources.landing import below, feeds_of
-from ventaflow.spec import DIRECT, LOOKUP_SHEET_COLUMNS, FeedSpec
+from ventaflow.spec import DIRECT, FEEDS, LOOKUP_SHEET_COLUMNS, FeedSpec
 
 SHEET_FEED, SHEET_HEADER_LINES = "driver", 1
+#: Why a line can't be read: a quote that never ends, and more cells than the feed has columns.
+UNCLOSED, TOO_MANY = "comilla sin cerrar", "celdas de mas"
 
 
 def read_uploads(spark: SparkSession, landing_root: str) -> DataFrame:
@@ -43,10 +47,39 @@ def _parsed(lines: DataFrame, feed: str, columns: tuple[str, ...], header_lines:
     )
     cells, closed = split_cells(F.col("line"))
     data = data.select("file_path", "line_no", "line", cells.alias("cells"), closed.alias("closed"))
-    reason: Column = F.when(~F.col("closed"), "comilla sin cerrar").when(F.size("cells") > len(columns), "celdas de mas")
+    reason: Column = F.when(~F.col("closed"), UNCLOSED).when(F.size("cells") > len(columns), TOO_MANY)
     return data.withColumn("reason", reason)
 
 
+def sales_feeds(path: str) -> Column:
+    """The sales feeds that a path belongs to."""
+    return F.array_intersect(feeds_of(F.col(path)), F.array(*map(F.lit, FEEDS)))
+
+
+def sales_lines(lines: DataFrame) -> DataFrame:
+    """The data lines of all sales feeds in one pass, for batches and streams.
+
+    Columns: ``feed``, ``file_path``, ``received_at``, ``line_no``, ``line``;
+    ``reason``, why a line can't be read, or null; and the cells under the column
+    names of all feeds, null where a feed lacks the column.
+    """
+    def by_feed(value: Callable[[FeedSpec], int | None]) -> Column:
+        picked = F.lit(None).cast("int")
+        for feed, spec in FEEDS.items():
+            picked = F.when(F.col("feed") == feed, F.lit(value(spec))).otherwise(picked)
+        return picked
+
+    data = lines.withColumn("feed", F.explode(sales_feeds("file_path")))
+    data = data.where((F.col("line_no") > by_feed(lambda spec: spec.header_lines)) & F.col("line").rlike(r"\S"))
+    cells, closed = split_cells(F.col("line"))
+    kept = ("feed", "file_path", "received_at", "line_no", "line")
+    data = data.select(*kept, cells.alias("cells"), closed.alias("closed"))
+    reason = F.when(~F.col("closed"), UNCLOSED).when(F.size("cells") > by_feed(lambda spec: len(spec.columns)), TOO_MANY)
+    names = dict.fromkeys(c for spec in FEEDS.values() for c in spec.columns)
+    places = {c: by_feed(lambda spec, c=c: spec.columns.index(c) if c in spec.columns else None) for c in names}
+    return data.select(*kept, reason.alias("reason"), *[F.get("cells", at).alias(c) for c, at in places.items()])
+
+
 def feed_table(lines: DataFrame, spec: FeedSpec) -> DataFrame:
     """A feed's raw-line table; header lines are already gone, line numbers are the file's."""
     good = _parsed(lines, spec.feed, spec.columns, spec.header_lines).where(F.col("reason").isNull())

@@ -14,8 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ventaflow.session import run_key, shared_dir
+from ventaflow.session import input_key, shared_dir
 from ventaflow.sources.landing import feeds_of
+from ventaflow.sources.tables import read_table
 from ventaflow.spec import FEEDS
 
 UPLOADS = "uploads"
@@ -96,8 +97,9 @@ def upload_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_new_files_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the folder's landed uploads (resuming from the checkpoint of an
-    earlier run on the same folder) and summarise uploads per extract path."""
-    root = f"{shared_dir(spark)}/ingest-{run_key(folder)}"
+    earlier run over the same files) and summarise uploads per extract path."""
+    tables = ("landing_files", *[spec.table for spec in FEEDS.values()])
+    root = f"{shared_dir(spark)}/ingest-{input_key([read_table(spark, folder, t) for t in tables])}"
     ingest(spark, folder, folder, root)
     return upload_summary(spark, root).where(F.col("feed").isin(*FEEDS)).select(
         "file_path", "feed", "first_received_at", "last_received_at", "uploads"

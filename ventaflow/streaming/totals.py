@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ventaflow.functions.cleaning import clean_amount, clean_code, null_tokens
+from ventaflow.operators.aggregate import whole_sum
 from ventaflow.plans import sql_fragments as frag
-from ventaflow.session import run_key, shared_dir
+from ventaflow.session import input_key, shared_dir
+from ventaflow.sources.tables import read_table
 from ventaflow.spec import ACTUAL, LINE_KEY, PURCHASES
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -46,7 +48,7 @@ def run_totals(spark: SparkSession, folder: str, root: str) -> None:
     totals = typed.where(F.col("oficina_venta").isNotNull() & F.col("mes").isNotNull()).groupBy(
         "oficina_venta", "mes"
     ).agg(
-        F.coalesce(F.sum(F.coalesce(F.col("amount"), F.lit(0))), F.lit(0)).cast("bigint").alias("amount"),
+        whole_sum("amount").alias("amount"),
         F.count(F.lit(1)).alias("lines"),
     )
 
@@ -83,8 +85,8 @@ def current_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def running_totals_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Fold the folder's purchases lines into running totals (resuming from
-    the checkpoint of an earlier run on the same folder) and return them."""
-    root = f"{shared_dir(spark)}/totals-{run_key(folder)}"
+    the checkpoint of an earlier run over the same files) and return them."""
+    root = f"{shared_dir(spark)}/totals-{input_key([read_table(spark, folder, PURCHASES.table)])}"
     run_totals(spark, folder, root)
     return current_totals(spark, root)
 
