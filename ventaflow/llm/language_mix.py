@@ -29,12 +29,14 @@ BUCKETS = 1 << 14
 MIX = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
 #: Letters read at a time, which bounds memory for very long texts.
 CHUNK = 1 << 20
+#: No code point from here on is a letter.
+LETTERS_END = 0x40000
 
 
 @cache
 def letters() -> np.ndarray:
     """For every code point the lower-case letter it stands for, or 0."""
-    folded = (chr(c).lower() if chr(c).isalpha() else "\0" for c in range(0x30000))
+    folded = (chr(c).lower() if chr(c).isalpha() else "\0" for c in range(LETTERS_END))
     return np.array([ord(c[0]) for c in folded], np.uint32)
 
 
@@ -44,7 +46,7 @@ def trigram_counts(text: str | None) -> np.ndarray | None:
     text = text or ""
     for start in range(0, len(text), CHUNK):
         codes = np.frombuffer(text[start : start + CHUNK].encode("utf-32-le", "replace"), np.uint32)
-        found = np.pad(letters()[np.minimum(codes, 0x2FFFF)], 1)
+        found = np.pad(letters()[np.minimum(codes, LETTERS_END - 1)], 1)
         seen = seen or bool(found.any())
         pairs = found[:-2] * MIX[0] + found[1:-1] * MIX[1] + found[2:] * MIX[2]
         blank = found[1:-1] == 0  # what a non-letter is the middle of says nothing
