@@ -107,6 +107,21 @@ def level_factors(
     return g
 
 
+def exact_factor(i: int, levels: int) -> Column:
+    """Factor ``i`` of ``level_factors``, with 0 where pools cancel the recipients exactly.
+
+    In floating point such a factor may come out as a tiny number instead. The
+    fraction's numerator tells, as long as it fits a decimal."""
+    above = below = F.lit(1).cast("decimal(38,0)")
+    for k in range(levels):
+        total = F.col(f"t{k}_{i}")
+        pool = F.when(total > 0, F.col(f"p{k}_{i}")).otherwise(0).cast("decimal(38,0)")
+        total = F.when(total > 0, total).otherwise(1).cast("decimal(38,0)")
+        above = F.try_add(F.try_multiply(above, total), F.try_multiply(pool, below))
+        below = F.try_multiply(below, total)
+    return F.when(above == 0, 0.0).otherwise(F.col(f"factor_{i}"))
+
+
 def _with_factors(df: DataFrame, factors: DataFrame, fine: Sequence[str], cols: Sequence[str]) -> DataFrame:
     f = factors.select(*fine, *cols)
     return df.join(f, list(fine), "left")

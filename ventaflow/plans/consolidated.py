@@ -28,6 +28,8 @@ K_STREET = ("oficina_venta", "cod_agente_comercial", *PRODUCT)
 ON = dict(zip(K_PURCHASES, K_STREET))
 ATTRIBUTES = ("canal", "sub_canal", "trans_canal", "trans_sub_canal", "trans_segmento")
 SPLIT_GROUP = (*K_PURCHASES, "mes")
+REPORT_MEASURES = ("ventas", "ventas_anterior", "ppto")
+REPORT_COLUMNS = (*SPLIT_GROUP, "tipologia", *REPORT_MEASURES, *ATTRIBUTES)
 
 
 def street_weights(enriched_street: DataFrame, measures: dict[str, str]) -> DataFrame:
@@ -123,6 +125,15 @@ def consolidated_current_year(spark: SparkSession, folder: str) -> DataFrame:
     return out.select(*SPLIT_GROUP, "tipologia", "ventas", *ATTRIBUTES)
 
 
+def by_shop_type(merged: DataFrame, enriched_street: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The three measures, each split by its own street mix, and the channel attributes of the shop types."""
+    profile = street_profile(enriched_street, {"w_cur": ACTUAL, "w_prev": PRIOR, "w_bud": BUDGET})
+    weights = cons.profile_weights(profile, K_STREET, "tipologia", ["w_cur", "w_prev", "w_bud"])
+    parts = [cons.Part(m, w, m) for m, w in zip(REPORT_MEASURES, ("w_cur", "w_prev", "w_bud"))]
+    split = cons.split_by_weights(merged, weights, ON, "tipologia", parts, DEFAULT_SHOP_TYPE, SPLIT_GROUP)
+    return split, cons.profile_attributes(profile, "tipologia", ATTRIBUTES)
+
+
 def consolidated(purchase_groups: DataFrame, enriched_street: DataFrame) -> DataFrame:
     """The consolidated report from purchase groups and enriched street lines.
 
@@ -131,18 +142,8 @@ def consolidated(purchase_groups: DataFrame, enriched_street: DataFrame) -> Data
     to the default shop type on its own. A row is kept where the current-year
     result is not 0; missing prior-year or budget results are 0.
     """
-    merged = purch.allocated_measures(purchase_groups)
-    profile = street_profile(enriched_street, {"w_cur": ACTUAL, "w_prev": PRIOR, "w_bud": BUDGET})
-    weights = cons.profile_weights(profile, K_STREET, "tipologia", ["w_cur", "w_prev", "w_bud"])
-    parts = [
-        cons.Part("ventas", "w_cur", "ventas"),
-        cons.Part("ventas_anterior", "w_prev", "ventas_anterior"),
-        cons.Part("ppto", "w_bud", "ppto"),
-    ]
-    split = cons.split_by_weights(merged, weights, ON, "tipologia", parts, DEFAULT_SHOP_TYPE, SPLIT_GROUP)
-    split = split.where(F.col("ventas") != 0)
-    out = with_attributes(split, cons.profile_attributes(profile, "tipologia", ATTRIBUTES))
-    return out.select(*SPLIT_GROUP, "tipologia", "ventas", "ventas_anterior", "ppto", *ATTRIBUTES)
+    split, attrs = by_shop_type(purch.allocated_measures(purchase_groups), enriched_street)
+    return with_attributes(split.where(F.col("ventas") != 0), attrs).select(*REPORT_COLUMNS)
 
 
 def consolidated_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from ventaflow.functions.cleaning import clean_amount, composite_key, intended_amount
 from ventaflow.operators.aggregate import exact_sum, whole_sum
-from ventaflow.operators.lookup import sized_broadcast
+from ventaflow.operators.enrich import normalize_products
+from ventaflow.operators.lookup import lookup_replace, sized_broadcast
+from ventaflow.operators.recode import resolve_chains
 from ventaflow.operators.similar_keys import nearest_keys
 from ventaflow.operators.spellings import one_name
 from ventaflow.plans.common import loaded, lookups, raw
@@ -18,7 +20,7 @@ from ventaflow.session import materialize
 from ventaflow.sources.extracts import data_lines
 from ventaflow.sources.tables import read_table
 from ventaflow.sources.uploads import sales_feeds, sales_lines
-from ventaflow.spec import ACTUAL, DIRECT, FEEDS, MEASURES, PRODUCT, PURCHASES
+from ventaflow.spec import ACTUAL, DIRECT, FEEDS, LINE_KEY, MEASURES, PRODUCT, PURCHASES, STREET
 
 
 def _all_feeds(part) -> DataFrame:
@@ -43,6 +45,30 @@ def office_crosswalk(spark: SparkSession, folder: str) -> DataFrame:
     return one_name(offices, "oficina_venta", "office")
 
 
+def with_live_codes(df: DataFrame, recodes: DataFrame, code: str) -> DataFrame:
+    """``df`` with retired agent codes replaced by the end of their recode chain; codes that lead into a cycle stay."""
+    live = resolve_chains(recodes).where(~F.col("cycle"))
+    return lookup_replace(df, live, {code: "actual_codigo_ac"}, {code: "final_code"}, tag="live")
+
+
+def recode_applied_closure(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases and street lines under their agents' live codes, so that both sides meet on the same agent."""
+    lk = lookups(spark, folder)
+    purchases = loaded(spark, folder, PURCHASES, ["cod_agente", "agente", "oficina_venta", *PRODUCT]).withColumn("feed", F.lit(PURCHASES.feed))
+    street = loaded(spark, folder, STREET, ["cod_agente_comercial", *PRODUCT]).withColumnRenamed("cod_agente_comercial", "cod_agente")
+    street = street.withColumn("feed", F.lit(STREET.feed))
+    lines = purchases.unionByName(street, allowMissingColumns=True).withColumns(
+        {"original_code": F.col("cod_agente"), "office": F.lit(None).cast("string")}
+    )
+    lines = with_live_codes(normalize_products(lines, lk.products), lk.recodes, "cod_agente")
+    # Street lines name neither agent nor office, so both come from the lookup.
+    lines = lookup_replace(
+        lines, lk.customers, {"cod_agente": "codigo_cliente"}, {"agente": "nombre_cliente", "office": "oficina_ventas_ecom"}, tag="cu"
+    )
+    office = F.when(F.col("feed") == STREET.feed, F.col("office")).otherwise(F.col("oficina_venta"))
+    return lines.select("feed", *LINE_KEY, "original_code", "cod_agente", "agente", office.alias("oficina_venta"), *PRODUCT)
+
+
 def misread_amounts(spark: SparkSession, folder: str) -> DataFrame:
     """Per file and measure: amounts as loaded against what their text means."""
     def cells(spec) -> DataFrame:

@@ -4,6 +4,8 @@ prior year."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,10 +36,10 @@ ENRICHED_COLUMNS = (
 )
 
 
-def enrich(loaded: DataFrame, lk: Lookups) -> DataFrame:
+def enrich(loaded: DataFrame, lk: Lookups, keep: Sequence[str] = ()) -> DataFrame:
     """Five transformed attributes: by shop type (plus two placeholders) when
     the store format is unassigned, otherwise by store format with no
-    fallback."""
+    fallback. ``keep`` names further columns to keep."""
     df = normalize_products(loaded, lk.products)
     by_shop_type = (
         lk.shop_types,
@@ -62,7 +64,7 @@ def enrich(loaded: DataFrame, lk: Lookups) -> DataFrame:
         },
     )
     df = lookup_switch(df, contains_any("formato", [UNASSIGNED]), by_shop_type, by_format)
-    return df.select(*ENRICHED_COLUMNS)
+    return df.select(*ENRICHED_COLUMNS, *keep)
 
 
 def enriched_direct(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,8 @@ shop types, agent recode, agent name and office, then sums by 15 keys."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,9 +46,10 @@ def with_defaults(df: DataFrame, test_col: str = "tipologia") -> DataFrame:
     return df.withColumns({c: F.when(hit, F.lit(v)).otherwise(F.col(c)) for c, v in STREET_DEFAULTS.items()})
 
 
-def enrich(loaded: DataFrame, lk: Lookups) -> DataFrame:
+def enrich(loaded: DataFrame, lk: Lookups, keep: Sequence[str] = ()) -> DataFrame:
     """Street lines enriched in order: attributes by the original shop type,
-    defaults, agent recode, then agent name and office by the new code."""
+    defaults, agent recode, then agent name and office by the new code.
+    ``keep`` names further columns to keep."""
     df = normalize_products(loaded, lk.products)
     df = lookup_overwrite(
         df,
@@ -68,7 +71,7 @@ def enrich(loaded: DataFrame, lk: Lookups) -> DataFrame:
         {"nombre_ac": "nombre_cliente", "oficina_venta": "oficina_ventas_ecom"},
         tag="sc",
     )
-    return df.select(*ENRICHED_COLUMNS)
+    return df.select(*ENRICHED_COLUMNS, *keep)
 
 
 def enriched_street(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,8 @@ kept as it is.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -75,11 +77,13 @@ def read_delimited(
     encoding: str = LATIN1,
     schema: str | None = None,
     infer: bool = False,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read delimited text with a header (a folder written by
     ``write_delimited``, or any CSV/TXT files). Columns are text unless a
     schema is given or ``infer`` asks Spark to infer types (an extra pass
-    over the data)."""
+    over the data). ``multi_line`` allows line breaks inside quoted texts; each
+    file is then read by one task."""
     r = (
         spark.read.option("header", True)
         .option("sep", sep)
@@ -88,9 +92,18 @@ def read_delimited(
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("multiLine", multi_line)
     )
     if schema:
         r = r.schema(schema)
     elif infer:
         r = r.option("inferSchema", True)
     return r.csv(path)
+
+
+def written_rows(spark: SparkSession, path: str, columns: Sequence[str], sep: str = ",") -> DataFrame:
+    """One row with the number of data rows in a folder written by ``write_delimited``.
+
+    Header lines don't count, and a text with line breaks is still one row."""
+    schema = ", ".join(f"`{c}` string" for c in columns)
+    return read_delimited(spark, path, sep, schema=schema, multi_line=True).agg(F.count(F.lit(1)).alias("rows"))
