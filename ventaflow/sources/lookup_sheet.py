@@ -25,16 +25,18 @@ from ventaflow.spec import (
 )
 
 
-def _block(sheet: DataFrame, cols: Sequence[str]) -> DataFrame:
+def _block(sheet: DataFrame, cols: Sequence[str], version: Sequence[str] = ()) -> DataFrame:
     """Rows of the sheet restricted to a block, minus lines null across it."""
-    return sheet.select("fila", *cols).na.drop("all", subset=list(cols))
+    return sheet.select("fila", *version, *cols).na.drop("all", subset=list(cols))
 
 
-def products(sheet: DataFrame) -> DataFrame:
-    """clave -> the five replacement product values (first line wins)."""
-    b = _block(sheet, PRODUCT_BLOCK).where(F.col("clave").isNotNull())
-    b = b.select("clave", *[F.col(v).alias(p) for v, p in zip(PRODUCT_VALUES, PRODUCT)], "fila")
-    return first_per_key(b, ["clave"], ["fila"])
+def products(sheet: DataFrame, version: Sequence[str] = ()) -> DataFrame:
+    """clave -> the five replacement product values (first line wins).
+
+    ``version`` names columns that tell several sheets in one table apart."""
+    b = _block(sheet, PRODUCT_BLOCK, version).where(F.col("clave").isNotNull())
+    b = b.select(*version, "clave", *[F.col(v).alias(p) for v, p in zip(PRODUCT_VALUES, PRODUCT)], "fila")
+    return first_per_key(b, [*version, "clave"], ["fila"])
 
 
 def shop_types(sheet: DataFrame) -> DataFrame:
@@ -50,15 +52,16 @@ def formats(sheet: DataFrame) -> DataFrame:
     return first_per_key(b.select(*FORMAT_BLOCK, "fila"), ["formato_orig"], ["fila"])
 
 
-def agent_recodes(sheet: DataFrame) -> DataFrame:
-    """Retired agent code -> replacement code, both cleaned as codes."""
-    b = _block(sheet, RECODE_BLOCK).select(
+def agent_recodes(sheet: DataFrame, version: Sequence[str] = ()) -> DataFrame:
+    """Retired agent code -> replacement code, both cleaned as codes; ``version`` as in ``products``."""
+    b = _block(sheet, RECODE_BLOCK, version).select(
+        *version,
         clean_code("actual_codigo_ac").alias("actual_codigo_ac"),
         clean_code("cod_ac_reemplazar").alias("cod_ac_reemplazar"),
         "fila",
     )
     b = b.where(F.col("actual_codigo_ac").isNotNull())
-    return first_per_key(b, ["actual_codigo_ac"], ["fila"])
+    return first_per_key(b, [*version, "actual_codigo_ac"], ["fila"])
 
 
 def customers(sheet: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ A line table has one row per line of each upload: ``file_path``,
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,7 +46,7 @@ def _parsed(lines: DataFrame, feed: str, columns: tuple[str, ...], header_lines:
         (F.col("line_no") > header_lines) & F.col("line").rlike(r"\S")
     )
     cells, closed = split_cells(F.col("line"))
-    data = data.select("file_path", "line_no", "line", cells.alias("cells"), closed.alias("closed"))
+    data = data.select("file_path", "received_at", "line_no", "line", cells.alias("cells"), closed.alias("closed"))
     reason: Column = F.when(~F.col("closed"), UNCLOSED).when(F.size("cells") > len(columns), TOO_MANY)
     return data.withColumn("reason", reason)
 
@@ -87,10 +87,10 @@ def feed_table(lines: DataFrame, spec: FeedSpec) -> DataFrame:
     return good.select(F.col("file_path").alias("src_file"), F.col("line_no").alias("src_line"), *cells)
 
 
-def sheet_table(lines: DataFrame) -> DataFrame:
-    """The lookup sheet, with its line numbers as ``fila``."""
+def sheet_table(lines: DataFrame, version: Sequence[str] = ()) -> DataFrame:
+    """The lookup sheet, with its line numbers as ``fila``; ``version`` names columns to keep where there are several."""
     good = _parsed(lines, SHEET_FEED, LOOKUP_SHEET_COLUMNS, SHEET_HEADER_LINES).where(F.col("reason").isNull())
-    return good.select(F.col("line_no").alias("fila"), *[F.get("cells", F.lit(i)).alias(c) for i, c in enumerate(LOOKUP_SHEET_COLUMNS)])
+    return good.select(*version, F.col("line_no").alias("fila"), *[F.get("cells", F.lit(i)).alias(c) for i, c in enumerate(LOOKUP_SHEET_COLUMNS)])
 
 
 def rejected_lines(lines: DataFrame, specs: tuple[FeedSpec, ...]) -> DataFrame:
