@@ -113,6 +113,26 @@ def test_complete_report_and_whole_units(spark, folder):
     assert left == stuck
 
 
+def test_trace_explains_every_allocated_amount(spark, folder):
+    groups = rows_of(purchases.group_sum(spark, folder))
+    found = {}
+    for r in rows_of(purchases.allocation_trace(spark, folder)):
+        pool = (*[r[k] for k in ("oficina_venta", "cod_agente")], *[r[f"pool_{c}"] for c in (*PRODUCT, "mes")])
+        found[r["measure"], pool, tuple(r[k] for k in PURCHASE_GROUP)] = (r["level"], r["amount"])
+    expected = {}
+    for measure in ("sum_venta_actual", "sum_venta_anterior"):
+        receiving = [g for g in groups if role(g, g[measure]) == "recipient"]
+        for pool in (g for g in groups if role(g, g[measure]) == "pool"):
+            for k, level in enumerate(PURCHASE_LEVELS):
+                if near := [g for g in receiving if all(g[c] == pool[c] for c in level)]:
+                    total = sum(g[measure] for g in near)
+                    for g in near:
+                        key = (measure, tuple(pool[c] for c in PURCHASE_GROUP), tuple(g[c] for c in PURCHASE_GROUP))
+                        expected[key] = (k, pytest.approx(pool[measure] * g[measure] / total, rel=1e-9))
+                    break
+    assert found == expected
+
+
 def test_pools_that_cancel_recipients_leave_no_row(spark):
     """1 - 1/3 - 2/3 is not 0 in floating point; made-up purchases, one pool per level."""
     def group(sector, category, month, amount):

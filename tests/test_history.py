@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ventaflow.functions.cleaning import clean_amount, clean_code, null_tokens
-from ventaflow.plans import history
+from ventaflow.plans import consolidated, history
 from ventaflow.sources import uploads
 from ventaflow.sources.landing import MissingFeedError
 from ventaflow.sources.snapshots import StageStore
@@ -115,3 +115,21 @@ def test_every_line_has_its_sheet(spark, lines):
     assert found.keys() == sales.keys()
     for key, r in found.items():
         assert r[history.SHEET_TIME] == max((s for s in sheets if s <= key[2]), default=sheets[0])
+
+
+def test_report_changes(lines):
+    """Both reports side by side in Python; a folder without repeated uploads has no change."""
+    key = (*consolidated.SPLIT_GROUP, "tipologia")
+
+    def report(rows):
+        return {tuple(r[k] for k in key): [r[m] for m in consolidated.REPORT_MEASURES] for r in history.report_of(rows).collect()}
+
+    before, after = report(uploads.first_uploads(lines)), report(uploads.latest_uploads(lines))
+    expected = {}
+    for k in before.keys() | after.keys():
+        old, new = before.get(k, [0, 0, 0]), after.get(k, [0, 0, 0])
+        if any(abs(a - b) > 0.5 for a, b in zip(old, new)):
+            change = "nueva" if k not in before else "eliminada" if k not in after else "cambiada"
+            expected[k] = (change, *[pytest.approx(x) for pair in zip(old, new) for x in pair])
+    assert expected and {tuple(r[: len(key)]): tuple(r[len(key) :]) for r in history.changes_by_corrections(lines).collect()} == expected
+    assert history.changes_by_corrections(uploads.latest_uploads(lines)).isEmpty()

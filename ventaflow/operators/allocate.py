@@ -163,6 +163,40 @@ def pool_levels(
     return _with_factors(pools, g, fine, ["level_0"]).withColumnRenamed("level_0", "level")
 
 
+def trace(
+    df: DataFrame, levels: Sequence[Sequence[str]], columns: Sequence[str], value: str = "v", role_col: str = "role"
+) -> DataFrame:
+    """What each recipient gets of each pool: pairs that share the group in which the pool settles.
+
+    ``columns`` tell rows apart; those that the coarsest level lacks come twice, the
+    pool's with the prefix ``pool_``. Each recipient is offered once per level, so one
+    equi-join finds the pairs, and only pairs that carry an amount arise.
+    """
+    fine, shared = list(levels[0]), list(levels[-1])
+    own = [c for c in columns if c not in shared]
+    groups = level_factors(df, levels, [(value, role_col)]).where(F.col("level_0").isNotNull())
+    total = F.coalesce(*[F.when(F.col("level_0") == k, F.col(f"t{k}_0")) for k in range(len(levels))])
+    groups = groups.select(*fine, F.col("level_0").alias("level"), total.cast("double").alias("total"))
+
+    def place(c: str) -> Column:
+        return F.when(F.col("level").isin([k for k, level in enumerate(levels) if c in level]), F.col(c))
+
+    finer = [c for c in fine if c not in shared]
+    pools = df.where(F.col(role_col) == POOL).join(groups, fine).select(
+        *[F.col(c).alias(f"__{c}") for c in shared], *[F.col(c).alias(f"pool_{c}") for c in own],
+        *[place(c).alias(f"__{c}") for c in finer], F.col("level").alias("__level"), "total", F.col(value).alias("__v"),
+    )
+    receiving = df.where(F.col(role_col) == RECIPIENT).withColumn("level", F.explode(F.array(*map(F.lit, range(len(levels))))))
+    receiving = receiving.withColumns({f"at_{c}": place(c) for c in finer})
+    same = F.col("level") == F.col("__level")
+    for c in shared:
+        same = same & (F.col(c) == F.col(f"__{c}"))
+    for c in finer:
+        same = same & F.col(f"at_{c}").eqNullSafe(F.col(f"__{c}"))
+    amount = F.col("__v").cast("double") * F.col(value).cast("double") / F.col("total")
+    return pools.join(receiving, same).select(*shared, *[f"pool_{c}" for c in own], *own, "level", amount.alias("amount"))
+
+
 def orphan_groups(
     df: DataFrame, keys: Sequence[str], value: str = "v", role_col: str = "role"
 ) -> DataFrame:

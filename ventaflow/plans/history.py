@@ -1,23 +1,27 @@
-"""Sales as they stood: lines enriched with the lookup sheet of their time, and
-totals kept current, upload by upload, from each file's own sums."""
+"""Sales as they stood: lines enriched with the lookup sheet of their time, totals
+kept current, upload by upload, from each file's own sums, and what corrected
+files changed in the consolidated report."""
 
 from __future__ import annotations
 
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ventaflow.functions.cleaning import clean_amount, clean_code, null_tokens
 from ventaflow.operators.enrich import normalize_products, recode_agents
 from ventaflow.operators.lookup import sized_broadcast
+from ventaflow.plans import consolidated, purchases, street
+from ventaflow.plans.common import Lookups
 from ventaflow.session import input_key, materialize, shared_dir
 from ventaflow.sources import lookup_sheet, uploads
+from ventaflow.sources.extracts import load_extract
 from ventaflow.sources.landing import feeds_of, require_feeds
 from ventaflow.sources.snapshots import StageStore
 from ventaflow.sources.tables import read_table
-from ventaflow.spec import ACTUAL, BUDGET, MEASURES, PRIOR, PRODUCT
+from ventaflow.spec import ACTUAL, BUDGET, FEEDS, MEASURES, PRIOR, PRODUCT, PURCHASES, STREET
 
 UPLOAD = ("file_path", "received_at")
 SHEET_TIME = "sheet_received_at"
@@ -26,7 +30,7 @@ GROUP = ("feed", "oficina_venta", "cod_agente", *PRODUCT, "mes")
 SUMS = {"sum_venta_actual": ACTUAL, "sum_venta_ppto": BUDGET, "sum_venta_anterior": PRIOR}
 
 
-def agent_code():
+def agent_code() -> Column:
     """A sales line's agent, whatever its feed calls the column; direct sales have none."""
     return clean_code(F.coalesce("cod_agente", "cod_agente_comercial"))
 
@@ -133,6 +137,37 @@ def totals_over_time(sums: DataFrame, received: DataFrame) -> DataFrame:
     return changes.select("received_at", *GROUP, *[t.alias(m) for m, t in totals.items()])
 
 
+def report_of(lines: DataFrame) -> DataFrame:
+    """The consolidated report over one upload of each path."""
+    lookups = Lookups(uploads.sheet_table(lines))
+    bought, sold = [load_extract(uploads.feed_table(lines, spec), spec) for spec in (PURCHASES, STREET)]
+    return consolidated.consolidated(purchases.groups(purchases.enrich(bought, lookups)), street.enrich(sold, lookups))
+
+
+def changes_by_corrections(lines: DataFrame, tolerance: float = 0.5) -> DataFrame:
+    """What repeated uploads changed in the consolidated report: the first upload of each path against the latest.
+
+    A row counts as changed where a measure differs by more than ``tolerance``.
+    Without a file for each feed the run fails; lines that can't be read are
+    written under the shared folder.
+    """
+    require_feeds(lines.select(F.explode(feeds_of(F.col("file_path"))).alias("feed")), (*FEEDS, uploads.SHEET_FEED))
+    first, latest = [materialize(pick(lines), "landed-lines") for pick in (uploads.first_uploads, uploads.latest_uploads)]
+    materialize(uploads.rejected_lines(first.unionByName(latest), tuple(FEEDS.values())), "rejected-lines")
+    key = [*consolidated.SPLIT_GROUP, "tipologia"]
+
+    def side(rows: DataFrame, when: str) -> DataFrame:
+        amounts = [F.col(m).alias(f"{m}_{when}") for m in consolidated.REPORT_MEASURES]
+        return report_of(rows).select(*key, *amounts, F.lit(True).alias(f"in_{when}"))
+
+    both = side(first, "before").join(side(latest, "after"), key, "full")
+    amounts = [f"{m}_{when}" for m in consolidated.REPORT_MEASURES for when in ("before", "after")]
+    both = both.withColumns({a: F.coalesce(a, F.lit(0.0)) for a in amounts})
+    moved = [F.abs(F.col(f"{m}_after") - F.col(f"{m}_before")) > tolerance for m in consolidated.REPORT_MEASURES]
+    change = F.when(F.col("in_before").isNull(), "nueva").when(F.col("in_after").isNull(), "eliminada").otherwise("cambiada")
+    return both.where(reduce(Column.__or__, moved)).select(*key, change.alias("change"), *amounts)
+
+
 # ---- queries ---------------------------------------------------------------
 
 
@@ -145,3 +180,8 @@ def refresh_changed_files(spark: SparkSession, folder: str) -> DataFrame:
     """How sales totals stood after each upload; a rerun on an unchanged table reads the kept sums."""
     lines = read_table(spark, folder, "upload_lines")
     return refresh(lines, StageStore(spark, f"{shared_dir(spark)}/file-sums-{input_key([lines])}"))
+
+
+def report_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of the consolidated report that corrected files made new, changed or removed."""
+    return changes_by_corrections(read_table(spark, folder, "upload_lines"))

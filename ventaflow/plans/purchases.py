@@ -135,6 +135,17 @@ def unallocated_residual(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def allocation_trace(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of which unassigned purchases each product received, for current and prior year."""
+    groups = materialize(purchase_groups(spark, folder), "purchase-groups")
+
+    def traced(measure: str) -> DataFrame:
+        pairs = alloc.trace(classified(groups, measure), PURCHASE_LEVELS, PURCHASE_GROUP)
+        return pairs.select(F.lit(measure).alias("measure"), *pairs.columns)
+
+    return traced("sum_venta_actual").unionByName(traced("sum_venta_anterior"))
+
+
 def allocated_measures(groups_df: DataFrame) -> DataFrame:
     """Current and prior year each allocated by its own roles, with budget.
 

@@ -33,11 +33,20 @@ def read_uploads(spark: SparkSession, landing_root: str) -> DataFrame:
     )
 
 
+def _one_upload(lines: DataFrame, pick: Callable[[str], Column]) -> DataFrame:
+    picked = lines.groupBy(F.col("file_path").alias("path")).agg(pick("received_at").alias("picked"))
+    same = (F.col("file_path") == F.col("path")) & (F.col("received_at") == F.col("picked"))
+    return lines.join(sized_broadcast(picked), same, "left_semi")
+
+
 def latest_uploads(lines: DataFrame) -> DataFrame:
     """The lines of each path's latest upload."""
-    latest = lines.groupBy(F.col("file_path").alias("path")).agg(F.max("received_at").alias("latest"))
-    same = (F.col("file_path") == F.col("path")) & (F.col("received_at") == F.col("latest"))
-    return lines.join(sized_broadcast(latest), same, "left_semi")
+    return _one_upload(lines, F.max)
+
+
+def first_uploads(lines: DataFrame) -> DataFrame:
+    """The lines of each path's first upload."""
+    return _one_upload(lines, F.min)
 
 
 def _parsed(lines: DataFrame, feed: str, columns: tuple[str, ...], header_lines: int) -> DataFrame:
