@@ -2,7 +2,8 @@
 budget preparation; ``python -m ventaflow landed FOLDER [--out DIR]`` does so from a folder of
 landed text files; ``python -m ventaflow report NAME FOLDER OUT`` writes one
 report (direct, street, consolidated or current-year) as Latin-1 CSV, and its alerts
-into ``OUT-alerts``.
+into ``OUT-alerts``; ``python -m ventaflow outputs FOLDER OUT [--stop-on-alerts]`` writes
+all three reports with their alerts by line, or only the alerts if these are to stop the run.
 
 On a cluster, submit this module with spark-submit; the session then comes
 from the cluster's configuration (including ``spark.checkpoint.dir``).
@@ -14,7 +15,8 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from ventaflow.plans import run
+from ventaflow.plans import alerts, run
+
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="ventaflow", description=__doc__.split("\n")[0])
@@ -29,6 +31,10 @@ def main(argv: list[str] | None = None) -> None:
     p_rep.add_argument("name", choices=sorted(run.REPORTS))
     p_rep.add_argument("folder")
     p_rep.add_argument("out", help="new folder for the report")
+    p_all = sub.add_parser("outputs", help="write the three reports and their alerts by line")
+    p_all.add_argument("folder")
+    p_all.add_argument("out", help="new folder for all outputs")
+    p_all.add_argument("--stop-on-alerts", action="store_true", help="write no report if there is any alert")
     args = parser.parse_args(argv)
 
     spark = (
@@ -41,6 +47,8 @@ def main(argv: list[str] | None = None) -> None:
         run.budget_run(spark, args.folder, args.out).show(truncate=False)
     elif args.command == "landed":
         run.run_landing_folder(spark, args.folder, args.out).show(truncate=False)
+    elif args.command == "outputs":
+        alerts.write_all(spark, args.folder, args.out, args.stop_on_alerts).show(truncate=False)
     else:
         run.write_single_report(spark, args.name, args.folder, args.out)
 
