@@ -163,3 +163,8 @@ def intended_amount(c: Column) -> Column:
     value = F.translate(text, ",.()-", ".").try_cast("decimal(38,18)")
     signed = F.when(text.rlike(r"[-(]"), -value).otherwise(value)
     return F.when(text.rlike(rf"\A(?:-?{_NUMBER}|{_NUMBER}-|\({_NUMBER}\))\z"), signed)
+
+
+def meant(c: str | Column, loaded: Column) -> Column:
+    """``intended_amount`` of a cell, or the ``loaded`` amount where there is none; null where that is null."""
+    return F.when(loaded.isNotNull(), F.coalesce(intended_amount(_col(c)), loaded.cast("decimal(38,18)")))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,9 +29,10 @@ def no_null_key(keys: Sequence[str]) -> Column:
 
 
 def exact_sum(value: str | Column) -> Column:
-    """The sum of whole amounts, exact beyond 64 bits; null amounts count 0, also where all are null."""
+    """The exact sum of whole amounts, also beyond 64 bits, or of decimals; null amounts count 0, also where all are null."""
     amount = F.col(value) if isinstance(value, str) else value
-    return F.coalesce(F.sum(amount.cast("decimal(20,0)")), F.lit(0).cast("decimal(30,0)"))
+    # Beside a decimal of 20 digits, a 64-bit amount becomes one too, and decimals keep their places.
+    return F.coalesce(F.sum(F.coalesce(amount, F.lit(0).cast("decimal(20,0)"))), F.lit(0).cast("decimal(30,0)"))
 
 
 def whole_sum(value: str | Column) -> Column:
@@ -39,15 +40,18 @@ def whole_sum(value: str | Column) -> Column:
     return exact_sum(value).try_cast("bigint")
 
 
-def group_sum(df: DataFrame, keys: Sequence[str], sums: Mapping[str, str]) -> DataFrame:
+def group_sum(
+    df: DataFrame, keys: Sequence[str], sums: Mapping[str, str], total: Callable[[str], Column] = whole_sum
+) -> DataFrame:
     """Sum measures per group of non-null keys; a null amount counts as 0.
 
     ``sums`` maps output name to input measure. Rows with a null key are left
     out here; ``null_key_rows`` reports them. The aggregate is partial on the
     map side, so a hot key costs one row per task before the shuffle. Sums are
     exact beyond 64 bits on the way; a total that doesn't fit in the end is null.
+    For decimals, ``total`` is ``exact_sum``.
     """
-    return df.where(no_null_key(keys)).groupBy(*keys).agg(*[whole_sum(src).alias(out) for out, src in sums.items()])
+    return df.where(no_null_key(keys)).groupBy(*keys).agg(*[total(src).alias(out) for out, src in sums.items()])
 
 
 def null_key_rows(df: DataFrame, keys: Sequence[str], line_key: Sequence[str]) -> DataFrame:

@@ -107,16 +107,24 @@ def level_factors(
     return g
 
 
-def exact_factor(i: int, levels: int) -> Column:
+def exact_factor(i: int, levels: int, parts: int = 1) -> Column:
     """Factor ``i`` of ``level_factors``, with 0 where pools cancel the recipients exactly.
 
     In floating point such a factor may come out as a tiny number instead. The
-    fraction's numerator tells, as long as it fits a decimal."""
+    fraction's numerator tells, as long as it fits a decimal. ``parts`` is what a unit is
+    counted in: 100 for amounts with cents. Finer amounts are left to floating point."""
+
+    def counted(amount: Column) -> Column:
+        if parts > 1:
+            amount = F.try_multiply(amount, F.lit(parts))
+            amount = F.when(amount == F.round(amount), amount)
+        return amount.cast("decimal(38,0)")
+
     above = below = F.lit(1).cast("decimal(38,0)")
     for k in range(levels):
         total = F.col(f"t{k}_{i}")
-        pool = F.when(total > 0, F.col(f"p{k}_{i}")).otherwise(0).cast("decimal(38,0)")
-        total = F.when(total > 0, total).otherwise(1).cast("decimal(38,0)")
+        pool = counted(F.when(total > 0, F.col(f"p{k}_{i}")).otherwise(0))
+        total = counted(F.when(total > 0, total).otherwise(1))
         above = F.try_add(F.try_multiply(above, total), F.try_multiply(pool, below))
         below = F.try_multiply(below, total)
     return F.when(above == 0, 0.0).otherwise(F.col(f"factor_{i}"))

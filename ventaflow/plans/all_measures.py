@@ -30,10 +30,10 @@ def _factors(groups: DataFrame) -> DataFrame:
     return alloc.level_factors(groups, PURCHASE_LEVELS, [(s, f"role_{m}") for m, s in SUMS.items()])
 
 
-def allocate_each(groups: DataFrame) -> DataFrame:
-    """Every measure allocated by itself; 0 where a group has no result for it."""
+def allocate_each(groups: DataFrame, parts: int = 1) -> DataFrame:
+    """Every measure allocated by itself; 0 where a group has no result for it. ``parts`` as in ``exact_factor``."""
     groups, fine = with_roles(groups), list(PURCHASE_LEVELS[0])
-    factors = [alloc.exact_factor(i, len(PURCHASE_LEVELS)).alias(f"exact_{m}") for i, m in enumerate(SUMS)]
+    factors = [alloc.exact_factor(i, len(PURCHASE_LEVELS), parts).alias(f"exact_{m}") for i, m in enumerate(SUMS)]
     scaled = groups.join(_factors(groups).select(*fine, *factors), fine, "left")
     values = [F.coalesce(alloc.allocated_value(s, f"role_{m}", f"exact_{m}"), F.lit(0.0)).alias(m) for m, s in SUMS.items()]
     return scaled.select(*PURCHASE_GROUP, *values).where(any_amount())
@@ -80,14 +80,19 @@ def in_whole_units(report: DataFrame, groups: DataFrame) -> DataFrame:
     return whole.groupBy(*REPORT_KEY).agg(*[F.max(F.when(F.col("measure") == m, F.col("amount"))).alias(m) for m in SUMS])
 
 
+def complete_report(groups: DataFrame, enriched_street: DataFrame, parts: int = 1) -> DataFrame:
+    """All measures allocated and split by shop type, one row for each that has an amount."""
+    split, attributes = cons.by_shop_type(allocate_each(groups, parts), enriched_street)
+    return cons.with_attributes(split.where(any_amount()), attributes).select(*cons.REPORT_COLUMNS)
+
+
 # ---- queries ---------------------------------------------------------------
 
 
 def consolidated_all_measures(spark: SparkSession, folder: str) -> DataFrame:
     """The consolidated report with complete prior year and budget."""
     groups = materialize(purchases.purchase_groups(spark, folder), "purchase-groups")
-    split, attributes = cons.by_shop_type(allocate_each(groups), street.enriched_street(spark, folder))
-    return cons.with_attributes(split.where(any_amount()), attributes).select(*cons.REPORT_COLUMNS)
+    return complete_report(groups, street.enriched_street(spark, folder))
 
 
 def all_measures_unallocated(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ventaflow.functions.cleaning import clean_amount, composite_key, intended_amount
+from ventaflow.functions.cleaning import clean_amount, composite_key, meant
 from ventaflow.operators.aggregate import exact_sum, whole_sum
 from ventaflow.operators.enrich import normalize_products
 from ventaflow.operators.lookup import lookup_replace, sized_broadcast
@@ -77,7 +77,7 @@ def misread_amounts(spark: SparkSession, folder: str) -> DataFrame:
         return lines.select(F.lit(spec.feed).alias("feed"), "src_file", "cell.*")
 
     amounts = _all_feeds(cells).withColumn("loaded", clean_amount("raw")).where(F.col("loaded").isNotNull())
-    amounts = amounts.withColumn("intended", F.coalesce(intended_amount(F.col("raw")), F.col("loaded").cast("decimal(38,18)")))
+    amounts = amounts.withColumn("intended", meant("raw", F.col("loaded")))
     return amounts.groupBy("feed", "src_file", "measure").agg(
         F.count(F.lit(1)).alias("cells"),
         F.count_if(F.col("intended") != F.col("loaded")).alias("misread"),

@@ -3,7 +3,9 @@ office, agent, product and month, then allocate unassigned amounts."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ventaflow.functions.cleaning import clean_text as clean_text_col
@@ -42,10 +44,10 @@ def enrich(loaded: DataFrame, lk: Lookups) -> DataFrame:
     return lookup_replace(df, lk.customers, {"cod_agente": "codigo_cliente"}, {"agente": "nombre_cliente"}, tag="cu")
 
 
-def groups(enriched: DataFrame) -> DataFrame:
+def groups(enriched: DataFrame, total: Callable[[str], Column] = agg.whole_sum) -> DataFrame:
     """Purchase groups: the three measures summed per office, agent, product
-    and month over lines that are not all zero."""
-    return agg.group_sum(agg.drop_all_zero(enriched, MEASURES), PURCHASE_GROUP, GROUP_SUMS)
+    and month over lines that are not all zero. ``total`` as in ``group_sum``."""
+    return agg.group_sum(agg.drop_all_zero(enriched, MEASURES), PURCHASE_GROUP, GROUP_SUMS, total)
 
 
 def classified(groups_df: DataFrame, measure: str = "sum_venta_actual") -> DataFrame:

@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ventaflow.functions.cleaning import from_match, null_tokens, signed_int_match
+from ventaflow.functions.cleaning import from_match, meant, null_tokens, signed_int_match
 from ventaflow.spec import LINE_KEY, MEASURES, FeedSpec
 
 
@@ -47,9 +47,12 @@ def data_lines(raw: DataFrame, spec: FeedSpec, columns: Sequence[str] | None = N
     return lines.groupBy(*LINE_KEY).agg(*[F.min(c).alias(c) for c in rest])
 
 
-def typed(lines: DataFrame, spec: FeedSpec) -> DataFrame:
+def typed(lines: DataFrame, spec: FeedSpec, decimals: bool = False) -> DataFrame:
     """Apply the cleaning rules to raw cells, keeping the column order.
 
+    With ``decimals``, amounts are read as they are meant, to eight decimals and
+    with every form of minus, instead of as whole units.
+
     Two projections: the first extracts each numeric cell's signed-integer
     match once, the second derives the value from it. The optimizer keeps
     the match as its own column because it is used several times, so each
@@ -63,15 +66,19 @@ def typed(lines: DataFrame, spec: FeedSpec) -> DataFrame:
     cols = [F.col(c) for c in LINE_KEY]
     for c in columns:
         if c in numeric:
-            cols.append(from_match(c, f"__m_{c}", amount=c in MEASURES).alias(c))
+            value = from_match(c, f"__m_{c}", amount=c in MEASURES)
+            cols.append((meant(c, value).cast("decimal(28,8)") if decimals and c in MEASURES else value).alias(c))
         else:
             cols.append(null_tokens(c).alias(c))
     return matched.select(*cols)
 
 
-def load_extract(raw: DataFrame, spec: FeedSpec, columns: Sequence[str] | None = None) -> DataFrame:
-    """Data lines of an extract, once each, with typed codes and amounts; of all columns or the named ones."""
-    return typed(data_lines(raw, spec, columns), spec)
+def load_extract(
+    raw: DataFrame, spec: FeedSpec, columns: Sequence[str] | None = None, decimals: bool = False
+) -> DataFrame:
+    """Data lines of an extract, once each, with typed codes and amounts; of all columns or the named ones.
+    ``decimals`` as in ``typed``."""
+    return typed(data_lines(raw, spec, columns), spec, decimals)
 
 
 def bad_amount_lines(loaded: DataFrame) -> DataFrame:
