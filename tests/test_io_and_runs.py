@@ -175,6 +175,23 @@ def test_running_totals_count_each_line_once(spark, data_root, scratch):
     assert got == want
 
 
+def _as_folders(src, folder, tables):
+    """Copies of tables, each stored as a folder of two part files."""
+    for t in tables:
+        os.makedirs(os.path.join(folder, f"{t}.parquet"))
+        table = pq.read_table(os.path.join(src, f"{t}.parquet"))
+        half = table.num_rows // 2
+        for i, part in enumerate((table.slice(0, half), table.slice(half))):
+            pq.write_table(part, os.path.join(folder, f"{t}.parquet", f"part-{i}.parquet"))
+
+
+def test_ingest_stream_reads_tables_stored_as_folders(spark, data_root, scratch):
+    src = os.path.join(data_root, "sf0.001")
+    _as_folders(src, scratch, ("landing_files", "purchases", "direct_sales", "street_sales"))
+    got = sorted(tuple(r) for r in ingest.ingest_new_files_stream(spark, scratch).collect())
+    assert got == sorted(tuple(r) for r in ingest.ingest_new_files_stream(spark, src).collect()) and got
+
+
 def _write_feed_files(spark, folder, spec, root, encoding):
     """Write an extract table back out as one ';'-delimited file per source
     file under ``root``, each line once, as the source system produces them."""

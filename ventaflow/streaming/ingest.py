@@ -22,17 +22,12 @@ from ventaflow.spec import FEEDS
 UPLOADS = "uploads"
 
 
-def _stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").schema
-    # Every file named <name>*.parquet in the folder is part of the stream, so
-    # new parts can land next to the first one. One manifest file per
-    # micro-batch keeps each batch's uploads small.
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}*.parquet")
-        .option("maxFilesPerTrigger", 1)
-        .parquet(folder)
-    )
+def _stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000) -> DataFrame:
+    # Every file or folder named <name>*.parquet is part of the stream, so new
+    # parts can land in the first one or next to it. A batch takes many manifest
+    # files, each a few rows, because every batch looks through the extract lines.
+    reader = spark.readStream.schema(read_table(spark, folder, name).schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
 def routed_uploads(landing: DataFrame) -> DataFrame:
