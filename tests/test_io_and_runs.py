@@ -192,6 +192,13 @@ def test_ingest_stream_reads_tables_stored_as_folders(spark, data_root, scratch)
     assert got == sorted(tuple(r) for r in ingest.ingest_new_files_stream(spark, src).collect()) and got
 
 
+def test_running_totals_read_a_table_stored_as_a_folder(spark, data_root, scratch):
+    src = os.path.join(data_root, "sf0.001")
+    _as_folders(src, scratch, ("purchases",))
+    got = sorted(tuple(r) for r in totals.running_totals_stream(spark, scratch).collect())
+    assert got == sorted(tuple(r) for r in totals.running_totals_stream(spark, src).collect()) and got
+
+
 def _write_feed_files(spark, folder, spec, root, encoding):
     """Write an extract table back out as one ';'-delimited file per source
     file under ``root``, each line once, as the source system produces them."""
