@@ -163,6 +163,14 @@ def test_whole_units_of_ties_and_large_amounts(spark):
         assert all(abs(results[0][g, i] - x) < max(1, abs(x) * 1e-12) for i, x in enumerate(values))
 
 
+def test_several_values_get_whole_units_in_one_pass(spark):
+    rows = [("a", i, i / 8, -i / 3) for i in range(16)]
+    totals = spark.createDataFrame([("a", 15, -40)], "g string, t bigint, u bigint")
+    out = whole_units(spark.createDataFrame(rows, "g string, i int, x double, y double"), totals, ["g"], ["g", "i"], ["x", "y"], ["t", "u"]).collect()
+    assert len(out) == 16 and (sum(r["x"] for r in out), sum(r["y"] for r in out)) == (15, -40)
+    assert all(abs(r["x"] - r["i"] / 8) < 1 and abs(r["y"] + r["i"] / 3) < 1 for r in out)
+
+
 def test_subtotals_equal_separate_sums(spark, folder):
     found = {(r["report"], r["level"], *[r[c] for c in subtotals.STEPS], r["mes"]): r for r in rows_of(subtotals.report_subtotals(spark, folder))}
     reports = {

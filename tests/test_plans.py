@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from ventaflow.plans import consolidated, purchases, selections
+from ventaflow.plans import consolidated, direct, purchases, selections, street
 
 
 def _plan(df) -> str:
@@ -63,3 +63,10 @@ def test_size_estimate_drives_broadcast_hint(spark, folder):
     hinted = sized_broadcast(dim)
     assert "broadcast" in hinted._jdf.queryExecution().analyzed().toString().lower()
     assert sized_broadcast(dim, max_bytes=0) is dim
+
+
+def test_sums_shuffle_lines_once(spark, folder):
+    """Lines are dealt out by what they are summed by, not by their file and line first."""
+    for query in (purchases.group_sum, street.street_report, direct.direct_report, consolidated.consolidated_report, consolidated.consolidated_current_year):
+        plan = _plan(query(spark, folder))
+        assert "Exchange hashpartitioning" in plan and "hashpartitioning(src_file" not in plan

@@ -42,46 +42,6 @@ def clamped_weights(
     return g.withColumns({f"total_{n}": F.sum(n).over(w) for n in measures})
 
 
-def sellout_profile(
-    df: DataFrame,
-    keys: Sequence[str],
-    bucket: str,
-    measures: Mapping[str, str],
-    attributes: Sequence[str],
-    order: Sequence[str],
-) -> DataFrame:
-    """One pass over sell-out rows: per key and bucket, the clamped weight of
-    each measure and the attributes of the bucket's first row in ``order``.
-
-    Rows with a null bucket are left out; keys may be null here (such rows
-    still count for the first-row attributes). ``profile_weights`` and
-    ``profile_attributes`` derive the two results from it.
-    """
-    return df.where(F.col(bucket).isNotNull()).groupBy(*keys, bucket).agg(
-        *[
-            F.greatest(exact_sum(m), F.lit(0)).alias(n)
-            for n, m in measures.items()
-        ],
-        F.min_by(F.struct(*attributes), F.struct(*order)).alias("__attrs"),
-        F.min(F.struct(*order)).alias("__first"),
-    )
-
-
-def profile_weights(profile: DataFrame, keys: Sequence[str], bucket: str, measures: Sequence[str]) -> DataFrame:
-    """Clamped weights per key and bucket with per-key totals, from a
-    ``sellout_profile`` (rows with a null key left out)."""
-    w = Window.partitionBy(*keys)
-    g = profile.where(no_null_key(keys)).select(*keys, bucket, *measures)
-    return g.withColumns({f"total_{n}": F.sum(n).over(w) for n in measures})
-
-
-def profile_attributes(profile: DataFrame, bucket: str, attributes: Sequence[str]) -> DataFrame:
-    """Attributes of each bucket's first row, from a ``sellout_profile``: the
-    first of the per-key first rows."""
-    g = profile.groupBy(bucket).agg(F.min_by("__attrs", "__first").alias("__a"))
-    return g.select(bucket, *[F.col(f"__a.{a}").alias(a) for a in attributes])
-
-
 @dataclass(frozen=True)
 class Part:
     """One measure to split: fact value column, weight name, output name."""
@@ -163,7 +123,10 @@ def fallback_flags(facts: DataFrame, weights: DataFrame, on: Mapping[str, str],
 
 
 def first_attributes(df: DataFrame, key: str, attributes: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Attributes of the first row per key in the given order."""
-    return first_per_key(df.where(F.col(key).isNotNull()).select(key, *attributes, *order), [key], order).select(
-        key, *attributes
-    )
+    """Attributes of the first row per key in the given order.
+
+    Few combinations of key and attributes occur, so the rows are first counted
+    down, where they lie, to the smallest last ``order`` column of each."""
+    *before, last = order
+    rows = df.where(F.col(key).isNotNull()).groupBy(key, *attributes, *before).agg(F.min(last).alias(last))
+    return first_per_key(rows, [key], order).select(key, *attributes)

@@ -56,28 +56,20 @@ def left_over(groups: DataFrame) -> DataFrame:
 
 
 def agent_totals(groups: DataFrame) -> DataFrame:
-    """What each office's agent has in the report, exactly: one row per measure, without pools that nobody receives."""
-    agent = PURCHASE_LEVELS[-1]
-
+    """What each office's agent has of each measure in the report, exactly, without pools that nobody receives."""
     def kept(measure: str, source: str) -> Column:
         def part(role: str) -> Column:
             return exact_sum(F.when(F.col(f"role_{measure}") == role, F.col(source)))
 
         pools = F.when(part(alloc.RECIPIENT) > 0, part(alloc.POOL)).otherwise(0)
-        return F.struct(F.lit(measure).alias("measure"), (part(alloc.RECIPIENT) + part(alloc.NEGATIVE) + pools).alias("total"))
+        return (part(alloc.RECIPIENT) + part(alloc.NEGATIVE) + pools).alias(f"total_{measure}")
 
-    sums = with_roles(groups).groupBy(*agent).agg(F.array(*[kept(m, s) for m, s in SUMS.items()]).alias("kept"))
-    return sums.select(*agent, F.explode("kept").alias("kept")).select(*agent, "kept.*")
+    return with_roles(groups).groupBy(*PURCHASE_LEVELS[-1]).agg(*[kept(m, s) for m, s in SUMS.items()])
 
 
 def in_whole_units(report: DataFrame, groups: DataFrame) -> DataFrame:
     """The report's measures as whole numbers that add up to each agent's totals."""
-    amounts = F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("amount")) for m in SUMS]))
-    long = report.select(*REPORT_KEY, amounts.alias("a")).select(*REPORT_KEY, "a.*")
-    group = [*PURCHASE_LEVELS[-1], "measure"]
-    whole = whole_units(long, agent_totals(groups), group, [*REPORT_KEY, "measure"], "amount", "total")
-    # Each key has one row per measure, so this picks a value and adds nothing up.
-    return whole.groupBy(*REPORT_KEY).agg(*[F.max(F.when(F.col("measure") == m, F.col("amount"))).alias(m) for m in SUMS])
+    return whole_units(report, agent_totals(groups), PURCHASE_LEVELS[-1], REPORT_KEY, list(SUMS), [f"total_{m}" for m in SUMS])
 
 
 def complete_report(groups: DataFrame, enriched_street: DataFrame, parts: int = 1) -> DataFrame:
@@ -91,18 +83,17 @@ def complete_report(groups: DataFrame, enriched_street: DataFrame, parts: int =
 
 def consolidated_all_measures(spark: SparkSession, folder: str) -> DataFrame:
     """The consolidated report with complete prior year and budget."""
-    groups = materialize(purchases.purchase_groups(spark, folder), "purchase-groups")
-    return complete_report(groups, street.enriched_street(spark, folder))
+    return complete_report(purchases.purchase_groups(spark, folder), street.street_lines(spark, folder))
 
 
 def all_measures_unallocated(spark: SparkSession, folder: str) -> DataFrame:
     """Unassigned amounts that the complete report leaves out because nobody can receive them."""
-    return left_over(materialize(purchases.purchase_groups(spark, folder), "purchase-groups"))
+    return left_over(purchases.purchase_groups(spark, folder))
 
 
 def whole_unit_report(spark: SparkSession, folder: str) -> DataFrame:
     """The complete report in whole currency units that still add up."""
     groups = materialize(purchases.purchase_groups(spark, folder), "purchase-groups")
-    split, attributes = cons.by_shop_type(allocate_each(groups), street.enriched_street(spark, folder))
+    split, attributes = cons.by_shop_type(allocate_each(groups), street.street_lines(spark, folder))
     split = materialize(split.where(any_amount()), "split-measures")
     return cons.with_attributes(in_whole_units(split, groups), attributes).select(*cons.REPORT_COLUMNS)

@@ -12,7 +12,6 @@ from ventaflow.operators.quality import reconcile
 from ventaflow.plans import purchases as purch
 from ventaflow.plans import sql_fragments as frag
 from ventaflow.plans import street
-from ventaflow.session import materialize
 from ventaflow.spec import (
     ACTUAL,
     BUDGET,
@@ -33,19 +32,9 @@ REPORT_COLUMNS = (*SPLIT_GROUP, "tipologia", *REPORT_MEASURES, *ATTRIBUTES)
 
 
 def street_weights(enriched_street: DataFrame, measures: dict[str, str]) -> DataFrame:
-    """Clamped sell-out weights per office, agent, product and shop type."""
-    rows = agg.drop_all_zero(enriched_street, MEASURES)
-    return cons.clamped_weights(rows, K_STREET, "tipologia", measures)
-
-
-def street_profile(enriched_street: DataFrame, measures: dict[str, str]) -> DataFrame:
-    """Per office, agent, product and shop type: clamped weights and the
-    first line's channel attributes, from one pass over street lines that
-    are not all zero, written once to the shared folder (weights and
-    attributes read it with different columns)."""
-    rows = agg.drop_all_zero(enriched_street, MEASURES)
-    profile = cons.sellout_profile(rows, K_STREET, "tipologia", measures, ATTRIBUTES, ["src_file", "src_line"])
-    return materialize(profile, "street-profile")
+    """Clamped sell-out weights per office, agent, product and shop type; the lines may hold copies."""
+    sums = agg.sum_lines(enriched_street, [*K_STREET, "tipologia"], measures, K_STREET, agg.exact_sum)
+    return cons.clamped_weights(sums, K_STREET, "tipologia", {name: name for name in measures})
 
 
 def attributes(enriched_street: DataFrame) -> DataFrame:
@@ -70,26 +59,26 @@ def split_current(facts: DataFrame, weights: DataFrame, value: str) -> DataFrame
 
 def clamped_weights(spark: SparkSession, folder: str) -> DataFrame:
     """Street sell-out weight per office, agent, product and shop type."""
-    weights = street_weights(street.enriched_street(spark, folder), {"weight": ACTUAL})
+    weights = street_weights(street.street_lines(spark, folder), {"weight": ACTUAL})
     return weights.withColumns({c: F.col(c).try_cast("bigint") for c in ("weight", "total_weight")})
 
 
 def attach_first_attributes(spark: SparkSession, folder: str) -> DataFrame:
     """Channel attributes of each shop type from its first street line."""
-    return attributes(street.enriched_street(spark, folder))
+    return attributes(street.street_lines(spark, folder))
 
 
 def split_by_weights(spark: SparkSession, folder: str) -> DataFrame:
     """Current-year purchase groups split across shop types by street mix."""
     facts = purch.purchase_groups(spark, folder).select(*SPLIT_GROUP, F.col("sum_venta_actual").alias("v"))
-    weights = street_weights(street.enriched_street(spark, folder), {"weight": ACTUAL})
+    weights = street_weights(street.street_lines(spark, folder), {"weight": ACTUAL})
     return split_current(facts, weights, "v")
 
 
 def fallback_share(spark: SparkSession, folder: str) -> DataFrame:
     """Per office, the current-year value sent to the default shop type."""
     facts = purch.purchase_groups(spark, folder).select(*SPLIT_GROUP, F.col("sum_venta_actual").alias("v"))
-    weights = street_weights(street.enriched_street(spark, folder), {"weight": ACTUAL})
+    weights = street_weights(street.street_lines(spark, folder), {"weight": ACTUAL})
     f = cons.fallback_flags(facts, weights, ON, "weight")
     g = f.groupBy("oficina_venta").agg(
         agg.whole_sum("v").alias("total"),
@@ -107,7 +96,7 @@ def reconcile_consolidation(spark: SparkSession, folder: str) -> DataFrame:
     """Per office: current-year total before and after the shop-type split."""
     groups = purch.purchase_groups(spark, folder)
     facts = groups.select(*SPLIT_GROUP, F.col("sum_venta_actual").alias("v"))
-    weights = street_weights(street.enriched_street(spark, folder), {"weight": ACTUAL})
+    weights = street_weights(street.street_lines(spark, folder), {"weight": ACTUAL})
     split = split_current(facts, weights, "v")
     return reconcile(
         groups, split, ["oficina_venta"], "sum_venta_actual", "ventas", rel_tolerance=PERMISSIBLE_DIFF_SHARE
@@ -116,22 +105,20 @@ def reconcile_consolidation(spark: SparkSession, folder: str) -> DataFrame:
 
 def consolidated_current_year(spark: SparkSession, folder: str) -> DataFrame:
     """Allocated current-year purchases split by street mix, with attributes."""
-    profile = street_profile(street.enriched_street(spark, folder), {"weight": ACTUAL})
+    sold = street.street_lines(spark, folder)
     merged = purch.allocated_measures(purch.purchase_groups(spark, folder))
     facts = merged.select(*SPLIT_GROUP, "ventas")
-    weights = cons.profile_weights(profile, K_STREET, "tipologia", ["weight"])
-    split = split_current(facts, weights, "ventas")
-    out = with_attributes(split, cons.profile_attributes(profile, "tipologia", ATTRIBUTES))
+    split = split_current(facts, street_weights(sold, {"weight": ACTUAL}), "ventas")
+    out = with_attributes(split, attributes(sold))
     return out.select(*SPLIT_GROUP, "tipologia", "ventas", *ATTRIBUTES)
 
 
 def by_shop_type(merged: DataFrame, enriched_street: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The three measures, each split by its own street mix, and the channel attributes of the shop types."""
-    profile = street_profile(enriched_street, {"w_cur": ACTUAL, "w_prev": PRIOR, "w_bud": BUDGET})
-    weights = cons.profile_weights(profile, K_STREET, "tipologia", ["w_cur", "w_prev", "w_bud"])
+    weights = street_weights(enriched_street, {"w_cur": ACTUAL, "w_prev": PRIOR, "w_bud": BUDGET})
     parts = [cons.Part(m, w, m) for m, w in zip(REPORT_MEASURES, ("w_cur", "w_prev", "w_bud"))]
     split = cons.split_by_weights(merged, weights, ON, "tipologia", parts, DEFAULT_SHOP_TYPE, SPLIT_GROUP)
-    return split, cons.profile_attributes(profile, "tipologia", ATTRIBUTES)
+    return split, attributes(enriched_street)
 
 
 def consolidated(purchase_groups: DataFrame, enriched_street: DataFrame) -> DataFrame:
@@ -148,7 +135,7 @@ def consolidated(purchase_groups: DataFrame, enriched_street: DataFrame) -> Data
 
 def consolidated_report(spark: SparkSession, folder: str) -> DataFrame:
     """Allocated purchases with budget, split by street mix, with attributes."""
-    return consolidated(purch.purchase_groups(spark, folder), street.enriched_street(spark, folder))
+    return consolidated(purch.purchase_groups(spark, folder), street.street_lines(spark, folder))
 
 
 # ---- DuckDB statements of what the queries above return ------------------

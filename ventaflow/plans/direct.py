@@ -16,9 +16,10 @@ from ventaflow.operators.enrich import normalize_products
 from ventaflow.operators.lookup import lookup_switch
 from ventaflow.operators.quality import null_column_alerts
 from ventaflow.plans import sql_fragments as frag
-from ventaflow.plans.common import Lookups, load_direct_sales, lookups
+from ventaflow.plans.common import Lookups, lines, load_direct_sales, lookups
 from ventaflow.spec import (
     ACTUAL,
+    DIRECT,
     DIRECT_GROUP,
     DIRECT_LEVELS,
     LINE_KEY,
@@ -74,10 +75,8 @@ def enriched_direct(spark: SparkSession, folder: str) -> DataFrame:
 def report(enriched: DataFrame) -> DataFrame:
     """Sums by 16 keys, then current and prior year each allocated by its own
     roles over the direct levels; one row per group with a current-year
-    result."""
-    g = agg.group_sum(
-        agg.drop_all_zero(enriched, MEASURES), DIRECT_GROUP, {"v_cur": ACTUAL, "v_prev": PRIOR}
-    )
+    result. ``enriched`` may hold copies of lines."""
+    g = agg.sum_lines(enriched, DIRECT_GROUP, {"v_cur": ACTUAL, "v_prev": PRIOR}, DIRECT_GROUP)
     g = g.withColumn("role_cur", alloc.role("v_cur")).withColumn("role_prev", alloc.role("v_prev"))
     fine = list(DIRECT_LEVELS[0])
     f = alloc.level_factors(g, DIRECT_LEVELS, [("v_cur", "role_cur"), ("v_prev", "role_prev")])
@@ -120,7 +119,7 @@ def alert_missing_values(spark: SparkSession, folder: str) -> DataFrame:
 
 def direct_report(spark: SparkSession, folder: str) -> DataFrame:
     """Direct sales report with current and prior year allocated."""
-    return report(enriched_direct(spark, folder))
+    return report(enrich(lines(spark, folder, DIRECT), lookups(spark, folder)))
 
 
 def direct_unallocated(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,7 @@ from ventaflow.plans import consolidated, purchases, street
 from ventaflow.plans.common import Lookups
 from ventaflow.session import input_key, materialize, shared_dir
 from ventaflow.sources import lookup_sheet, uploads
-from ventaflow.sources.extracts import load_extract
+from ventaflow.sources.extracts import load_lines
 from ventaflow.sources.landing import feeds_of, require_feeds
 from ventaflow.sources.snapshots import StageStore
 from ventaflow.sources.tables import read_table
@@ -140,8 +140,8 @@ def totals_over_time(sums: DataFrame, received: DataFrame) -> DataFrame:
 def report_of(lines: DataFrame) -> DataFrame:
     """The consolidated report over one upload of each path."""
     lookups = Lookups(uploads.sheet_table(lines))
-    bought, sold = [load_extract(uploads.feed_table(lines, spec), spec) for spec in (PURCHASES, STREET)]
-    return consolidated.consolidated(purchases.groups(purchases.enrich(bought, lookups)), street.enrich(sold, lookups))
+    bought, sold = [load_lines(uploads.feed_table(lines, spec), spec) for spec in (PURCHASES, STREET)]
+    return consolidated.consolidated(purchases.groups_of_lines(purchases.enrich(bought, lookups)), street.enrich(sold, lookups))
 
 
 def changes_by_corrections(lines: DataFrame, tolerance: float = 0.5) -> DataFrame:

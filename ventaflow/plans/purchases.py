@@ -16,7 +16,7 @@ from ventaflow.operators.enrich import normalize_products as normalize
 from ventaflow.operators.enrich import recode_agents
 from ventaflow.operators.lookup import lookup_replace
 from ventaflow.plans import sql_fragments as frag
-from ventaflow.plans.common import Lookups, load_purchases, loaded, lookups
+from ventaflow.plans.common import Lookups, lines, load_purchases, loaded, lookups
 from ventaflow.session import materialize
 from ventaflow.spec import (
     ACTUAL,
@@ -50,14 +50,18 @@ def groups(enriched: DataFrame, total: Callable[[str], Column] = agg.whole_sum)
     return agg.group_sum(agg.drop_all_zero(enriched, MEASURES), PURCHASE_GROUP, GROUP_SUMS, total)
 
 
+def groups_of_lines(enriched: DataFrame, total: Callable[[str], Column] = agg.whole_sum) -> DataFrame:
+    """The same groups from enriched lines that may hold copies, dealt out by the finest allocation level."""
+    return agg.sum_lines(enriched, PURCHASE_GROUP, GROUP_SUMS, PURCHASE_LEVELS[0], total)
+
+
 def classified(groups_df: DataFrame, measure: str = "sum_venta_actual") -> DataFrame:
     """Purchase groups with v = the measure and its allocation role."""
     return groups_df.select(*PURCHASE_GROUP, F.col(measure).alias("v")).withColumn("role", alloc.role("v"))
 
 
 def purchase_groups(spark: SparkSession, folder: str) -> DataFrame:
-    lk = lookups(spark, folder)
-    return groups(enrich(load_purchases(spark, folder), lk))
+    return groups_of_lines(enrich(lines(spark, folder, PURCHASES), lookups(spark, folder)))
 
 
 def classified_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,11 +157,10 @@ def allocated_measures(groups_df: DataFrame) -> DataFrame:
 
     Both allocations come from one factor table (one aggregation, one window
     partitioning) joined back once, instead of two allocations and a join of
-    their results. The grouped table feeds both the factor table and the
-    join back with different columns, so it is written once to the shared
-    folder rather than built twice from the lines.
+    their results. The factor table and the join back read the same shuffled
+    lines (``groups_of_lines``), which already lie as the join needs them.
     """
-    df = materialize(groups_df, "purchase-groups").select(
+    df = groups_df.select(
         *PURCHASE_GROUP,
         F.col("sum_venta_actual").alias("v_cur"),
         F.col("sum_venta_anterior").alias("v_prev"),

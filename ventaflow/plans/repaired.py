@@ -15,10 +15,9 @@ from ventaflow.operators.aggregate import exact_sum
 from ventaflow.operators.lookup import lookup_replace
 from ventaflow.operators.recode import DST, SRC, resolve_chains
 from ventaflow.plans import all_measures, corrections, purchases, street
-from ventaflow.plans.common import Lookups, lookup_sheet, raw
+from ventaflow.plans.common import Lookups, lines, lookup_sheet
 from ventaflow.session import materialize
-from ventaflow.sources.extracts import load_extract
-from ventaflow.spec import PURCHASES, STREET, FeedSpec
+from ventaflow.spec import PURCHASES, STREET
 
 CENTS = 100
 
@@ -38,18 +37,14 @@ def with_office_names(df: DataFrame, names: DataFrame) -> DataFrame:
 
 
 def repaired_purchases(spark: SparkSession, folder: str, lk: Lookups, names: DataFrame) -> DataFrame:
-    """Purchase groups of repaired lines, written once."""
-    lines = with_office_names(purchases.enrich(_lines(spark, folder, PURCHASES), lk), names)
-    return materialize(purchases.groups(lines, exact_sum), "repaired-groups")
+    """Purchase groups of repaired lines."""
+    repaired = with_office_names(purchases.enrich(lines(spark, folder, PURCHASES, decimals=True), lk), names)
+    return purchases.groups_of_lines(repaired, exact_sum)
 
 
 def repaired_street(spark: SparkSession, folder: str, lk: Lookups, names: DataFrame) -> DataFrame:
-    """Enriched street lines with repaired agents, offices and amounts."""
-    return with_office_names(street.enrich(_lines(spark, folder, STREET), lk), names)
-
-
-def _lines(spark: SparkSession, folder: str, spec: FeedSpec) -> DataFrame:
-    return load_extract(raw(spark, folder, spec), spec, decimals=True)
+    """Enriched street lines with repaired agents, offices and amounts; they may hold copies."""
+    return with_office_names(street.enrich(lines(spark, folder, STREET, decimals=True), lk), names)
 
 
 def _repairs(spark: SparkSession, folder: str) -> tuple[Lookups, DataFrame]:

@@ -14,11 +14,12 @@ from ventaflow.operators.enrich import normalize_products, recode_agents
 from ventaflow.operators.lookup import lookup_enrich, lookup_overwrite
 from ventaflow.operators.quality import null_column_alerts
 from ventaflow.plans import sql_fragments as frag
-from ventaflow.plans.common import Lookups, load_street_sales, lookups
+from ventaflow.plans.common import Lookups, lines, load_street_sales, lookups
 from ventaflow.spec import (
     LINE_KEY,
     MEASURES,
     PRODUCT,
+    STREET,
     STREET_DEFAULTS,
     STREET_GROUP,
     UNASSIGNED,
@@ -78,9 +79,14 @@ def enriched_street(spark: SparkSession, folder: str) -> DataFrame:
     return enrich(load_street_sales(spark, folder), lookups(spark, folder))
 
 
+def street_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Enriched street lines that may hold copies, for sums."""
+    return enrich(lines(spark, folder, STREET), lookups(spark, folder))
+
+
 def report(enriched: DataFrame) -> DataFrame:
-    """Street report: sums by the 15 report keys over lines not all zero."""
-    return agg.group_sum(agg.drop_all_zero(enriched, MEASURES), STREET_GROUP, STREET_SUMS)
+    """Street report: sums by the 15 report keys over lines not all zero; ``enriched`` may hold copies."""
+    return agg.sum_lines(enriched, STREET_GROUP, STREET_SUMS, STREET_GROUP)
 
 
 # ---- queries ---------------------------------------------------------------
@@ -98,7 +104,7 @@ def enrich_street_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 def street_report(spark: SparkSession, folder: str) -> DataFrame:
     """Enriched street sales summed by 15 keys for the three measures."""
-    return report(enriched_street(spark, folder))
+    return report(street_lines(spark, folder))
 
 
 def override_where(spark: SparkSession, folder: str) -> DataFrame:

@@ -81,6 +81,13 @@ def load_extract(
     return typed(data_lines(raw, spec, columns), spec, decimals)
 
 
+def load_lines(raw: DataFrame, spec: FeedSpec, decimals: bool = False) -> DataFrame:
+    """The same lines as ``load_extract`` gives, but copies of a line may still be there.
+
+    For sums, which drop the copies where they shuffle anyway (``sum_lines``)."""
+    return typed(raw.where(F.col("src_line") > spec.header_lines), spec, decimals)
+
+
 def bad_amount_lines(loaded: DataFrame) -> DataFrame:
     """Loaded lines with an amount that cleaned to null (unparseable text)."""
     bad = F.lit(False)
