@@ -118,6 +118,14 @@ def test_pairs_in_large_buckets_meet_as_often_as_promised(spark):
     assert met >= 997
 
 
+def test_sets_of_large_buckets_are_looked_up_once(spark):
+    a, b = signatures_around_a_passage(200)
+    rows = [(2 * i + k, s.tolist(), 2 * i + k) for i, pair in enumerate(zip(a, b, strict=True)) for k, s in enumerate(pair)]
+    found = jaccard_join.buckets(spark.createDataFrame(rows, "node long, signature array<int>, cluster long"), 0.8, 0.999, limit=16)
+    assert found.count() > 0
+    assert "LeftSemi" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_shared_tokens_do_not_depend_on_the_ranges():
     draw = np.random.default_rng(2)
     pool = draw.integers(0, 2**64, 60, dtype=np.uint64)
