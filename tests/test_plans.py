@@ -4,6 +4,7 @@ Python workers, and one computation of the grouped stage per query."""
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
@@ -70,3 +71,13 @@ def test_sums_shuffle_lines_once(spark, folder):
     for query in (purchases.group_sum, street.street_report, direct.direct_report, consolidated.consolidated_report, consolidated.consolidated_current_year):
         plan = _plan(query(spark, folder))
         assert "Exchange hashpartitioning" in plan and "hashpartitioning(src_file" not in plan
+
+
+def test_the_jvm_can_compile_the_code_that_reads_sales_lines(spark, folder, capsys):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # else the plan isn't there yet
+    try:
+        purchases.purchase_groups(spark, folder).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000  # bytes of a method, beyond which the JVM only interprets it
