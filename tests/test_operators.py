@@ -9,6 +9,7 @@ from ventaflow.functions.cleaning import clean_amount, clean_code
 from ventaflow.functions.predicates import compound, criteria, empty_or_zero, starts_with_any
 from ventaflow.operators import allocate as alloc
 from ventaflow.operators import consolidate as cons
+from ventaflow.operators.aggregate import exact_long_sum, exact_sum, whole_long_sum
 from ventaflow.operators.lookup import (
     first_per_key,
     join_coalesce,
@@ -18,6 +19,7 @@ from ventaflow.operators.lookup import (
     lookup_replace_where,
 )
 from ventaflow.plans.street import with_defaults
+from ventaflow.spec import DIRECT_LEVELS, PURCHASE_LEVELS
 
 # raw text -> (amount, code)
 CLEANING = [
@@ -199,3 +201,26 @@ def test_street_defaults_test_original_shop_type(spark):
     assert tuple(rows[0]) == ("T", "Tradicional", "TD", "Tiendas", "TG", "Tienda Mixta")
     assert tuple(rows[1]) == ("X", "x", "Y", "y", "Z", None)
     assert tuple(rows[2]) == ("X", "x", "Y", "y", "Z", "Tienda")
+
+
+def test_whole_sums_without_decimals(spark):
+    """Made-up amounts near the ends of 64 bits: the way there may leave them, the total may not."""
+    top, low = 2**63 - 1, -(2**63)
+    sums = {"a": [top, top, -top], "b": [top, 1], "c": [low, None], "d": [low, -1], "e": [-1, -2**32, 5], "f": [None]}
+    rows = spark.createDataFrame([(k, v) for k, vs in sums.items() for v in vs], "k string, v bigint")
+    got = rows.groupBy("k").agg(whole_long_sum("v").alias("whole"), exact_long_sum("v").alias("exact"), exact_sum("v").alias("want")).collect()
+    assert len(got) == len(sums)
+    for r in got:
+        total = sum(v or 0 for v in sums[r.k])
+        assert r.exact == r.want == total
+        assert r.whole == (total if low <= total <= top else None)
+
+
+@pytest.mark.parametrize("levels", [PURCHASE_LEVELS, DIRECT_LEVELS], ids=["purchases", "direct"])
+def test_measures_are_allocated_in_one_pass_a_level(spark, levels):
+    """Totals and pools of all measures take one window each per coarser level, with the groups in order once for each."""
+    columns = [*levels[0], "v", "w", "x", "role"]
+    rows = spark.createDataFrame([], ", ".join(f"`{c}` {'bigint' if c in 'vwx' else 'string'}" for c in columns))
+    factors = alloc.level_factors(rows, levels, [(m, "role") for m in "vwx"])
+    plan = factors._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("Window [") == 2 * (len(levels) - 1)

@@ -86,25 +86,34 @@ def level_factors(
         ]
     g = df.groupBy(*fine).agg(*aggs)
     n = len(levels)
-    # Coarse to fine, so each window reuses the coarsest level's partitioning.
-    windows = {k: Window.partitionBy(*levels[k]) for k in range(1, n)}
-    for i in range(len(measures)):
-        for k in range(n - 1, 0, -1):
-            g = g.withColumn(f"t{k}_{i}", F.sum(f"t0_{i}").over(windows[k]))
-        lvl = F.lit(None).cast("int")
-        for k in range(n - 1, -1, -1):
-            lvl = F.when(F.col(f"t{k}_{i}") > 0, F.lit(k)).otherwise(lvl)
-        g = g.withColumn(f"level_{i}", F.when(F.col(f"pools_{i}") > 0, lvl))
-        settles = {k: F.when(F.col(f"level_{i}") == k, F.col(f"pool_{i}")).otherwise(F.lit(0)) for k in range(n)}
-        factor = F.lit(1.0)
-        for k in range(n - 1, -1, -1):
-            p_k = settles[k] if k == 0 else F.sum(settles[k]).over(windows[k])
-            g = g.withColumn(f"p{k}_{i}", p_k)
+    # Coarse to fine, so each window reuses the coarsest level's partitioning. Each level
+    # names the coarser one's columns first, so the order made for the finest serves all.
+    ordered = list(dict.fromkeys(c for level in reversed(levels) for c in level))
+    windows = {k: Window.partitionBy(*[c for c in ordered if c in levels[k]]) for k in range(1, n)}
+    each = range(len(measures))
+
+    def settled(k: int, i: int) -> Column:
+        pool = F.when(F.col(f"level_{i}") == k, F.col(f"pool_{i}")).otherwise(F.lit(0))
+        return F.sum(pool).over(windows[k]) if k else pool
+
+    def level(i: int) -> Column:
+        found = F.coalesce(*[F.when(F.col(f"t{k}_{i}") > 0, F.lit(k)) for k in range(n)])
+        return F.when(F.col(f"pools_{i}") > 0, found)
+
+    def factor(i: int) -> Column:
+        out = F.lit(1.0)
         for k in range(n):
             t = F.col(f"t{k}_{i}")
-            factor = factor + F.when(t > 0, F.col(f"p{k}_{i}").cast("double") / t.cast("double")).otherwise(0.0)
-        g = g.withColumn(f"factor_{i}", factor)
-    return g
+            out = out + F.when(t > 0, F.col(f"p{k}_{i}").cast("double") / t.cast("double")).otherwise(0.0)
+        return out
+
+    # All measures of a level share one pass over the groups.
+    for k in range(n - 1, 0, -1):
+        g = g.withColumns({f"t{k}_{i}": F.sum(f"t0_{i}").over(windows[k]) for i in each})
+    g = g.withColumns({f"level_{i}": level(i) for i in each})
+    for k in range(n - 1, -1, -1):
+        g = g.withColumns({f"p{k}_{i}": settled(k, i) for i in each})
+    return g.withColumns({f"factor_{i}": factor(i) for i in each})
 
 
 def exact_factor(i: int, levels: int, parts: int = 1) -> Column:
@@ -121,13 +130,15 @@ def exact_factor(i: int, levels: int, parts: int = 1) -> Column:
         return amount.cast("decimal(38,0)")
 
     above = below = F.lit(1).cast("decimal(38,0)")
+    negative = F.lit(False)  # without a negative pool the factor is 1 or more
     for k in range(levels):
         total = F.col(f"t{k}_{i}")
+        negative = negative | (F.col(f"p{k}_{i}") < 0)
         pool = counted(F.when(total > 0, F.col(f"p{k}_{i}")).otherwise(0))
         total = counted(F.when(total > 0, total).otherwise(1))
         above = F.try_add(F.try_multiply(above, total), F.try_multiply(pool, below))
         below = F.try_multiply(below, total)
-    return F.when(above == 0, 0.0).otherwise(F.col(f"factor_{i}"))
+    return F.when(negative & (above == 0), 0.0).otherwise(F.col(f"factor_{i}"))
 
 
 def _with_factors(df: DataFrame, factors: DataFrame, fine: Sequence[str], cols: Sequence[str]) -> DataFrame:

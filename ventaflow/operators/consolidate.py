@@ -82,8 +82,10 @@ def split_by_weights(
     w = w.withColumn(
         "__carrier", F.col(bucket) == F.min(bucket).over(Window.partitionBy(*wkeys))
     )
-    ren = {c: f"__w_{c}" for c in w.columns}
-    w = w.select(*[F.col(c).alias(ren[c]) for c in w.columns])
+    # Weights become doubles here, once each, and not again for every fact row that they meet.
+    amounts = {n for p in parts for n in (p.weight, f"total_{p.weight}")}
+    ren = {c: f"__w_{c}" for c in (*wkeys, bucket, "__carrier", *sorted(amounts))}
+    w = w.select(*[(_dbl(c) if c in amounts else F.col(c)).alias(n) for c, n in ren.items()])
     cond = None
     for fc, wc in on.items():
         p = F.col(fc) == F.col(ren[wc])
@@ -96,7 +98,7 @@ def split_by_weights(
     for p in parts:
         tot = F.col(ren[f"total_{p.weight}"])
         pos = matched & (tot > 0)
-        shares.append(F.when(pos, _dbl(p.value) * _dbl(ren[p.weight]) / tot.cast("double")).otherwise(0.0).alias(p.out))
+        shares.append(F.when(pos, _dbl(p.value) * F.col(ren[p.weight]) / tot).otherwise(0.0).alias(p.out))
         fb = ~pos
         fallbacks.append(F.when(fb, _dbl(p.value)).otherwise(0.0).alias(p.out))
         any_fallback = any_fallback | fb

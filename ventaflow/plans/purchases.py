@@ -50,7 +50,7 @@ def groups(enriched: DataFrame, total: Callable[[str], Column] = agg.whole_sum)
     return agg.group_sum(agg.drop_all_zero(enriched, MEASURES), PURCHASE_GROUP, GROUP_SUMS, total)
 
 
-def groups_of_lines(enriched: DataFrame, total: Callable[[str], Column] = agg.whole_sum) -> DataFrame:
+def groups_of_lines(enriched: DataFrame, total: Callable[[str], Column] = agg.whole_long_sum) -> DataFrame:
     """The same groups from enriched lines that may hold copies, dealt out by the finest allocation level."""
     return agg.sum_lines(enriched, PURCHASE_GROUP, GROUP_SUMS, PURCHASE_LEVELS[0], total)
 

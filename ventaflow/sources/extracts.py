@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ventaflow.functions.cleaning import from_match, meant, null_tokens, signed_int_match
+from ventaflow.functions.cleaning import bare_amount, from_match, null_tokens, signed_int_match, written_number
 from ventaflow.spec import LINE_KEY, MEASURES, FeedSpec
 
 
@@ -60,14 +60,22 @@ def typed(lines: DataFrame, spec: FeedSpec, decimals: bool = False) -> DataFrame
     """
     columns = [c for c in spec.columns if c in lines.columns]
     numeric = [c for c in columns if c in MEASURES or c in spec.codes]
-    matched = lines.withColumns(
-        {f"__m_{c}": signed_int_match(c, amount=c in MEASURES) for c in numeric}
-    )
+    matched = {f"__m_{c}": signed_int_match(c, amount=c in MEASURES) for c in numeric}
+    if decimals:
+        matched |= {f"__b_{c}": bare_amount(c) for c in numeric if c in MEASURES}
+    matched = lines.withColumns(matched)
+
+    def exact(c: str, value: Column) -> Column:
+        whole = value.cast("decimal(28,8)")
+        written = F.coalesce(written_number(F.col(f"__b_{c}")).cast("decimal(28,8)"), whole)
+        # A cell that is nothing but its match is a whole number already.
+        return F.when(F.col(c) == F.col(f"__m_{c}"), whole).when(value.isNotNull(), written)
+
     cols = [F.col(c) for c in LINE_KEY]
     for c in columns:
         if c in numeric:
             value = from_match(c, f"__m_{c}", amount=c in MEASURES)
-            cols.append((meant(c, value).cast("decimal(28,8)") if decimals and c in MEASURES else value).alias(c))
+            cols.append((exact(c, value) if decimals and c in MEASURES else value).alias(c))
         else:
             cols.append(null_tokens(c).alias(c))
     return matched.select(*cols)
