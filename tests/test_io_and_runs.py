@@ -12,14 +12,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from ventaflow.plans import consolidated, direct, purchases, run, street
+from ventaflow.plans import common, consolidated, direct, purchases, run, street
 from ventaflow.plans.audit import route_files
 from ventaflow.sources.extracts import load_extract, read_delimited_lines
 from ventaflow.sources.files import read_delimited, write_alerts, write_report
 from ventaflow.sources.landing import route
 from ventaflow.session import input_key
 from ventaflow.sources.snapshots import StageStore
-from ventaflow.spec import DIRECT
+from ventaflow.spec import DIRECT, FEEDS
 from ventaflow.streaming import ingest, totals
 
 
@@ -340,3 +340,16 @@ def test_a_cluster_needs_a_shared_folder(spark, monkeypatch):
 
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         session.shared_dir(Session())
+
+
+@pytest.mark.parametrize("feed", ["compra", "directa", "calle"])
+def test_a_run_alerts_once_for_copies_of_a_line(spark, data_root, feed):
+    folder, spec = os.path.join(data_root, "sf0.001"), FEEDS[feed]
+    once = run.enriched_lines(common.lines(spark, folder, spec).distinct(), spec, common.lookups(spark, folder))
+    sums = {"compra": purchases.groups_of_lines, "directa": direct.groups_of_lines}
+    found = {"compra": run.purchase_alerts, "directa": run.direct_alerts, "calle": run.street_alerts}[feed]
+    want, got = [
+        sorted(map(str, found(*([lines, sums[feed](lines)] if feed in sums else [lines])).collect()))
+        for lines in (once, once.unionByName(once))
+    ]
+    assert got == want and len(want) == len(set(want)) > 0

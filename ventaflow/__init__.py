@@ -7,6 +7,6 @@ rows and totals that fail quality checks. Every step is a DataFrame to
 DataFrame function, so Catalyst plans the whole chain at once.
 """
 
-__version__ = "0.3.0"
+__version__ = "0.3.1"
 
 __all__ = ["functions", "operators", "sources", "plans", "streaming"]

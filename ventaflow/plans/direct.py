@@ -72,12 +72,25 @@ def enriched_direct(spark: SparkSession, folder: str) -> DataFrame:
     return enrich(load_direct_sales(spark, folder), lookups(spark, folder))
 
 
+def direct_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Enriched direct sales lines that may hold copies, for sums."""
+    return enrich(lines(spark, folder, DIRECT), lookups(spark, folder))
+
+
+def groups_of_lines(enriched: DataFrame) -> DataFrame:
+    """Current and prior year summed by 16 keys; ``enriched`` may hold copies of lines."""
+    return agg.sum_lines(enriched, DIRECT_GROUP, {"v_cur": ACTUAL, "v_prev": PRIOR}, DIRECT_GROUP)
+
+
 def report(enriched: DataFrame) -> DataFrame:
-    """Sums by 16 keys, then current and prior year each allocated by its own
-    roles over the direct levels; one row per group with a current-year
-    result. ``enriched`` may hold copies of lines."""
-    g = agg.sum_lines(enriched, DIRECT_GROUP, {"v_cur": ACTUAL, "v_prev": PRIOR}, DIRECT_GROUP)
-    g = g.withColumn("role_cur", alloc.role("v_cur")).withColumn("role_prev", alloc.role("v_prev"))
+    """The direct sales report of enriched lines, which may hold copies."""
+    return report_of_groups(groups_of_lines(enriched))
+
+
+def report_of_groups(groups: DataFrame) -> DataFrame:
+    """Current and prior year each allocated by its own roles over the direct
+    levels; one row per group with a current-year result."""
+    g = groups.withColumn("role_cur", alloc.role("v_cur")).withColumn("role_prev", alloc.role("v_prev"))
     fine = list(DIRECT_LEVELS[0])
     f = alloc.level_factors(g, DIRECT_LEVELS, [("v_cur", "role_cur"), ("v_prev", "role_prev")])
     j = g.join(f.select(*fine, "factor_0", "factor_1"), fine, "left")
@@ -88,15 +101,12 @@ def report(enriched: DataFrame) -> DataFrame:
     ).where(F.col("sum_venta_actual").isNotNull())
 
 
-def unallocated(enriched: DataFrame) -> DataFrame:
+def unallocated(groups: DataFrame) -> DataFrame:
     """Direct groups whose unassigned amount finds no recipient at any level,
     per measure."""
-    g = agg.group_sum(
-        agg.drop_all_zero(enriched, MEASURES), DIRECT_GROUP, {"v_cur": ACTUAL, "v_prev": PRIOR}
-    )
     out = None
     for measure, v in (("actual", "v_cur"), ("anterior", "v_prev")):
-        c = g.select(*DIRECT_GROUP, F.col(v).alias("v")).withColumn("role", alloc.role("v"))
+        c = groups.select(*DIRECT_GROUP, F.col(v).alias("v")).withColumn("role", alloc.role("v"))
         p = alloc.pool_levels(c, DIRECT_LEVELS).where(F.col("level").isNull())
         p = p.select(*DIRECT_GROUP, "v", F.lit(measure).alias("measure"), F.lit("sin receptor").alias("description"))
         out = p if out is None else out.unionByName(p)
@@ -119,13 +129,13 @@ def alert_missing_values(spark: SparkSession, folder: str) -> DataFrame:
 
 def direct_report(spark: SparkSession, folder: str) -> DataFrame:
     """Direct sales report with current and prior year allocated."""
-    return report(enrich(lines(spark, folder, DIRECT), lookups(spark, folder)))
+    return report(direct_lines(spark, folder))
 
 
 def direct_unallocated(spark: SparkSession, folder: str) -> DataFrame:
     """Direct sales groups whose unassigned amount finds no recipient at any
     level, per measure (reported as alerts beside the direct report)."""
-    return unallocated(enriched_direct(spark, folder))
+    return unallocated(groups_of_lines(direct_lines(spark, folder)))
 
 
 # ---- DuckDB statements of what the queries above return ------------------

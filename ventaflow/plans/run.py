@@ -16,19 +16,19 @@ from pyspark.sql import functions as F
 from ventaflow.operators import aggregate as agg
 from ventaflow.operators import allocate as alloc
 from ventaflow.operators import quality
-from ventaflow.operators.enrich import normalize_products
 from ventaflow.operators.lookup import sized_broadcast
 from ventaflow.plans import consolidated, direct, purchases, street
+from ventaflow.plans.alerts import EXTRA, with_loaded_bundle
 from ventaflow.plans.audit import unmapped_bundle
-from ventaflow.plans.common import Lookups, load_direct_sales, load_purchases, load_street_sales, lookup_sheet, lookups
-from ventaflow.session import input_key, new_run_dir, run_key, shared_dir
+from ventaflow.plans.common import Lookups, lines, load_purchases, lookup_sheet, lookups
+from ventaflow.session import input_key, keep_methods_compiled, new_run_dir, run_key, shared_dir
 from ventaflow.sources import uploads
-from ventaflow.sources.extracts import load_extract
+from ventaflow.sources.extracts import load_lines
 from ventaflow.sources.files import read_delimited, write_alerts, write_report
 from ventaflow.sources.landing import feeds_of, require_feeds, route
 from ventaflow.sources.snapshots import StageStore
 from ventaflow.sources.tables import read_table
-from ventaflow.spec import DIRECT, LINE_KEY, MEASURES, PRODUCT, PURCHASE_GROUP, PURCHASE_LEVELS, PURCHASES, STREET
+from ventaflow.spec import DIRECT, FEEDS, LINE_KEY, MEASURES, PURCHASE_GROUP, PURCHASE_LEVELS, PURCHASES, STREET, FeedSpec
 
 NEEDED_FEEDS = ("compra", "directa", "calle", "driver")
 ALERT_COLUMNS = ("feed", "src_file", "src_line", "description", "detail")
@@ -59,43 +59,53 @@ def _group_text(cols) -> F.Column:
     return F.concat_ws(" | ", *[F.col(c).cast("string") for c in cols])
 
 
-def purchase_alerts(loaded: DataFrame, enriched: DataFrame, groups: DataFrame, products: DataFrame) -> DataFrame:
+def enriched_lines(lines: DataFrame, spec: FeedSpec, lk: Lookups) -> DataFrame:
+    """Enriched lines of a feed with the loaded values that its alerts need; copies of a line stay.
+
+    Sums drop the copies where they shuffle anyway, and alerts are few, so whole
+    lines are never shuffled for it."""
+    lines = with_loaded_bundle(lines)
+    if spec is PURCHASES:
+        return purchases.enrich(lines.withColumn("loaded_agente", F.col("agente")), lk)
+    return (direct if spec is DIRECT else street).enrich(lines, lk, EXTRA)
+
+
+def purchase_alerts(enriched: DataFrame, groups: DataFrame) -> DataFrame:
     """Purchases alerts: missing values, unparseable amounts, unmapped
     bundles, lines left out of the grouping, and pools with no recipient."""
-    with_loaded = loaded.select(*loaded.columns, *[F.col(p).alias(f"loaded_{p}") for p in PRODUCT])
-    flagged = normalize_products(with_loaded, products)
+    loaded = ["loaded_agente" if c == "agente" else c for c in PURCHASES.columns]
     rules = {
-        "valor faltante": quality.any_null([*LINE_KEY, *PURCHASES.columns]),
+        "valor faltante": quality.any_null([*LINE_KEY, *loaded]),
         "monto invalido": quality.any_null(MEASURES),
         "amarre sin homologar": unmapped_bundle(),
     }
-    line_alerts = quality.collect_alerts(flagged, rules, LINE_KEY)
+    line_alerts = quality.collect_alerts(enriched, rules, LINE_KEY)
     out = line_alerts.select(
         F.lit("compra").alias("feed"), *LINE_KEY, "description", F.lit(None).cast("string").alias("detail")
     )
     left_out = agg.null_key_rows(agg.drop_all_zero(enriched, MEASURES), PURCHASE_GROUP, LINE_KEY)
-    out = out.unionByName(_alerts(left_out, "compra", "clave de agrupacion nula", F.concat_ws(",", "null_columns")))
+    out = out.unionByName(_alerts(left_out, "compra", "clave de agrupacion nula", F.concat_ws(",", "null_columns"))).distinct()
     pools = alloc.pool_levels(purchases.classified(groups), PURCHASE_LEVELS).where(F.col("level").isNull())
     out = out.unionByName(_alerts(pools, "compra", "sin receptor", _group_text([*PURCHASE_GROUP, "v"])))
     return out
 
 
-def direct_alerts(loaded: DataFrame, enriched: DataFrame, products: DataFrame) -> DataFrame:
+def direct_alerts(enriched: DataFrame, groups: DataFrame) -> DataFrame:
     """Direct sales alerts: missing values, unmapped bundles, pools with no
     recipient and unparseable amounts."""
     nulls = quality.null_column_alerts(enriched, direct.ENRICHED_COLUMNS, LINE_KEY)
     out = _alerts(nulls, "directa", "valor faltante", F.concat_ws(",", "null_columns"))
-    out = out.unionByName(_alerts(direct_bundles(loaded, products), "directa", "amarre sin homologar"))
+    out = out.unionByName(_alerts(enriched.where(unmapped_bundle()), "directa", "amarre sin homologar"))
+    out = out.unionByName(_alerts(enriched.where(quality.any_null(MEASURES)), "directa", "monto invalido")).distinct()
     pools = _group_text([*direct.DIRECT_GROUP, "measure", "v"])
-    out = out.unionByName(_alerts(direct.unallocated(enriched), "directa", "sin receptor", pools))
-    return out.unionByName(_alerts(loaded.where(quality.any_null(MEASURES)), "directa", "monto invalido"))
+    return out.unionByName(_alerts(direct.unallocated(groups), "directa", "sin receptor", pools))
 
 
-def street_alerts(loaded: DataFrame, enriched: DataFrame) -> DataFrame:
+def street_alerts(enriched: DataFrame) -> DataFrame:
     """Street sales alerts: missing values and unparseable amounts."""
     nulls = quality.null_column_alerts(enriched, street.ENRICHED_COLUMNS, LINE_KEY)
     out = _alerts(nulls, "calle", "valor faltante", F.concat_ws(",", "null_columns"))
-    return out.unionByName(_alerts(loaded.where(quality.any_null(MEASURES)), "calle", "monto invalido"))
+    return out.unionByName(_alerts(enriched.where(quality.any_null(MEASURES)), "calle", "monto invalido")).distinct()
 
 
 #: Each single report: its query and the feeds it is made from.
@@ -112,14 +122,13 @@ def write_single_report(spark: SparkSession, name: str, folder: str, out: str) -
     query, feeds = REPORTS[name]
     lk, alerts = lookups(spark, folder), None
     for feed in feeds:
+        enriched = enriched_lines(lines(spark, folder, FEEDS[feed]), FEEDS[feed], lk)
         if feed == "compra":
-            loaded = load_purchases(spark, folder)
-            enriched = purchases.enrich(loaded, lk)
-            part = purchase_alerts(loaded, enriched, purchases.groups(enriched), lk.products)
+            part = purchase_alerts(enriched, purchases.groups_of_lines(enriched))
         elif feed == "directa":
-            part = direct_alerts(load_direct_sales(spark, folder), direct.enriched_direct(spark, folder), lk.products)
+            part = direct_alerts(enriched, direct.groups_of_lines(enriched))
         else:
-            part = street_alerts(load_street_sales(spark, folder), street.enriched_street(spark, folder))
+            part = street_alerts(enriched)
         alerts = part if alerts is None else alerts.unionByName(part)
     write_report(query(spark, folder), out)
     alert_path = f"{out.rstrip('/')}-alerts"
@@ -184,20 +193,19 @@ def write_run(
     store = StageStore(spark, f"{shared_dir(spark)}/budget-stages-{key}")
     lk = Lookups(sheet)
 
-    def load(spec):
-        return store.run_stage(f"loaded_{spec.feed}", lambda: load_extract(raw[spec.feed], spec))
+    def enriched(spec):
+        return store.run_stage(f"enriched_{spec.feed}", lambda: enriched_lines(load_lines(raw[spec.feed], spec), spec, lk))
 
     def written(name, df, write):
         return store.run_output(f"{name}-{place}", f"{out}/{name}", lambda path: write(df, path))
 
-    loaded = {spec.feed: load(spec) for spec in (PURCHASES, DIRECT, STREET)}
-    enriched_p = store.run_stage("enriched_compra", lambda: purchases.enrich(loaded["compra"], lk))
-    enriched_d = store.run_stage("enriched_directa", lambda: direct.enrich(loaded["directa"], lk))
-    enriched_s = store.run_stage("enriched_calle", lambda: street.enrich(loaded["calle"], lk))
-    groups = store.run_stage("summed_compra", lambda: purchases.groups(enriched_p))
+    keep_methods_compiled(spark)
+    enriched_p, enriched_d, enriched_s = map(enriched, (PURCHASES, DIRECT, STREET))
+    groups = store.run_stage("summed_compra", lambda: purchases.groups_of_lines(enriched_p))
+    direct_groups = store.run_stage("summed_directa", lambda: direct.groups_of_lines(enriched_d))
 
     outputs = {
-        "direct_report": direct.report(enriched_d),
+        "direct_report": direct.report_of_groups(direct_groups),
         "street_report": street.report(enriched_s),
         "consolidated_report": consolidated.consolidated(groups, enriched_s),
     }
@@ -205,9 +213,9 @@ def write_run(
     if rejected is not None:
         written("rejected_lines", rejected, write_alerts)
 
-    alerts = purchase_alerts(loaded["compra"], enriched_p, groups, lk.products)
-    alerts = alerts.unionByName(direct_alerts(loaded["directa"], enriched_d, lk.products))
-    alerts = alerts.unionByName(street_alerts(loaded["calle"], enriched_s))
+    alerts = purchase_alerts(enriched_p, groups)
+    alerts = alerts.unionByName(direct_alerts(enriched_d, direct_groups))
+    alerts = alerts.unionByName(street_alerts(enriched_s))
     alert_path = written("alerts", alerts.select(*ALERT_COLUMNS), write_alerts)
 
     summary = None
@@ -220,12 +228,6 @@ def write_run(
     return summary.unionByName(a)
 
 
-def direct_bundles(loaded_direct: DataFrame, products: DataFrame) -> DataFrame:
-    """Direct sales bundle lines whose product has no lookup mapping."""
-    df = loaded_direct.select(*loaded_direct.columns, F.col("sub_categoria").alias("loaded_sub_categoria"))
-    return normalize_products(df, products).where(unmapped_bundle())
-
-
 PURCHASE_STAGES = ("loaded", "enriched", "summed")
 
 
