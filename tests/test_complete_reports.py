@@ -13,7 +13,7 @@ import pytest
 
 from ventaflow.operators.whole_units import whole_units
 from ventaflow.plans import alerts, all_measures, audit, common, consolidated, corrections, direct, purchases, street, subtotals
-from ventaflow.spec import DIRECT_GROUP, DIRECT_LEVELS, EXCLUDED_SECTORS, PRODUCT, PURCHASE_GROUP, PURCHASE_LEVELS, PURCHASES
+from ventaflow.spec import DIRECT_GROUP, DIRECT_LEVELS, EXCLUDED_SECTORS, PRODUCT, PURCHASE_GROUP, PURCHASE_LEVELS, PURCHASES, STREET
 
 STREET_MEASURES = {"ventas": "venta_nta_acum_anio_actual", "ventas_anterior": "venta_nta_acum_anio_anterior", "ppto": "ppto_nta_acum_anio_actual"}
 MEASURES = list(STREET_MEASURES.values())
@@ -270,3 +270,11 @@ def test_alerts_can_stop_a_run(spark, data_root, tmp_path):
     with pytest.raises(alerts.AlertsFound, match="directa_alerts"):
         alerts.write_all(spark, os.path.join(data_root, "sf0.001"), str(tmp_path / "run"), stop_on_alerts=True)
     assert sorted(os.listdir(tmp_path / "run")) == ["calle_alerts", "compra_alerts", "directa_alerts"]
+
+
+def test_copies_of_a_line_alert_once(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    loaded = alerts.with_loaded_bundle(common.lines(spark, folder, STREET))
+    sold = street.enrich(loaded, common.lookups(spark, folder), alerts.EXTRA)
+    found = alerts.line_alerts(sold.unionByName(sold), STREET.feed, street.ENRICHED_COLUMNS).collect()
+    assert len(found) == len(set(found)) > 0

@@ -14,7 +14,7 @@ from ventaflow.operators import allocate as alloc
 from ventaflow.operators.quality import null_columns
 from ventaflow.plans import consolidated, direct, purchases, street
 from ventaflow.plans.audit import unmapped_bundle
-from ventaflow.plans.common import load_direct_sales, load_purchases, load_street_sales, lookups
+from ventaflow.plans.common import lines, lookups
 from ventaflow.session import materialize, new_run_dir
 from ventaflow.sources.files import write_delimited, written_rows
 from ventaflow.spec import (
@@ -47,7 +47,9 @@ def with_loaded_bundle(loaded: DataFrame) -> DataFrame:
 
 
 def line_alerts(lines: DataFrame, feed: str, columns: Sequence[str]) -> DataFrame:
-    """Alerts that a line shows by itself: missing values, and a bundle without a product mapping."""
+    """Alerts that a line shows by itself: missing values, and a bundle without a product mapping.
+
+    ``lines`` may hold copies. A copy has the same alerts, so only these are shuffled to keep each once."""
     def alert(failed, description: str, detail):
         return F.when(failed, F.struct(F.lit(description).alias("description"), detail.alias("detail")))
 
@@ -57,13 +59,15 @@ def line_alerts(lines: DataFrame, feed: str, columns: Sequence[str]) -> DataFram
         alert(unmapped_bundle(), "amarre sin homologar", F.col("loaded_sub_categoria")),
     )
     lines = agg.drop_all_zero(lines, MEASURES)
-    return lines.select(F.lit(feed).alias("feed"), *LINE_KEY, F.explode(F.array_compact(found)).alias("a")).select("feed", *LINE_KEY, "a.*")
+    return lines.select(F.lit(feed).alias("feed"), *LINE_KEY, F.explode(F.array_compact(found)).alias("a")).select("feed", *LINE_KEY, "a.*").distinct()
+
 
+def stuck_lines(lines: DataFrame, groups: DataFrame, feed: str, keys: Sequence[str], levels: Sequence[Sequence[str]]) -> DataFrame:
+    """Lines of groups whose unassigned amount finds no recipient at any level, once per measure concerned.
 
-def stuck_lines(lines: DataFrame, feed: str, keys: Sequence[str], levels: Sequence[Sequence[str]]) -> DataFrame:
-    """Lines of groups whose unassigned amount finds no recipient at any level, once per measure concerned."""
+    ``groups`` are the sums of ``lines``, which may hold copies."""
     lines = agg.drop_all_zero(lines, MEASURES)
-    groups = agg.group_sum(lines, keys, ALLOCATED).withColumns({f"role_{s}": alloc.role(s) for s in ALLOCATED})
+    groups = groups.withColumns({f"role_{s}": alloc.role(s) for s in ALLOCATED})
     factors = alloc.level_factors(groups, levels, [(s, f"role_{s}") for s in ALLOCATED])
     factors = factors.select(*levels[0], *[F.col(f"level_{i}").alias(f"level_{s}") for i, s in enumerate(ALLOCATED)])
     stuck = [F.when((F.col(f"role_{s}") == alloc.POOL) & F.col(f"level_{s}").isNull(), F.lit(s)) for s in ALLOCATED]
@@ -72,22 +76,25 @@ def stuck_lines(lines: DataFrame, feed: str, keys: Sequence[str], levels: Sequen
     found = unassigned.join(groups.where(F.size("measures") > 0), list(keys))
     return found.select(
         F.lit(feed).alias("feed"), *LINE_KEY, F.lit("sin receptor").alias("description"), F.explode("measures").alias("detail")
-    )
+    ).distinct()
 
 
-def _enriched_direct(spark: SparkSession, folder: str) -> DataFrame:
-    lines = direct.enrich(with_loaded_bundle(load_direct_sales(spark, folder)), lookups(spark, folder), EXTRA)
-    return materialize(lines, "enriched-direct")
+def _direct_sales(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Enriched direct sales lines, which may hold copies, and their groups."""
+    loaded = with_loaded_bundle(lines(spark, folder, DIRECT))
+    enriched = materialize(direct.enrich(loaded, lookups(spark, folder), EXTRA), "enriched-direct")
+    return enriched, materialize(direct.groups_of_lines(enriched), "direct-groups")
 
 
-def alerts_of_direct_sales(enriched: DataFrame) -> DataFrame:
+def alerts_of_direct_sales(enriched: DataFrame, groups: DataFrame) -> DataFrame:
     own = line_alerts(enriched, DIRECT.feed, direct.ENRICHED_COLUMNS)
-    return own.unionByName(stuck_lines(enriched, DIRECT.feed, DIRECT_GROUP, DIRECT_LEVELS))
+    groups = groups.withColumnsRenamed(dict(zip(("v_cur", "v_prev"), ALLOCATED)))
+    return own.unionByName(stuck_lines(enriched, groups, DIRECT.feed, DIRECT_GROUP, DIRECT_LEVELS))
 
 
-def alerts_of_purchases(enriched: DataFrame) -> DataFrame:
+def alerts_of_purchases(enriched: DataFrame, groups: DataFrame) -> DataFrame:
     own = line_alerts(enriched, PURCHASES.feed, [*LINE_KEY, *PURCHASES.columns])
-    return own.unionByName(stuck_lines(enriched, PURCHASES.feed, PURCHASE_GROUP, PURCHASE_LEVELS))
+    return own.unionByName(stuck_lines(enriched, groups, PURCHASES.feed, PURCHASE_GROUP, PURCHASE_LEVELS))
 
 
 def write_all(spark: SparkSession, folder: str, out: str, stop_on_alerts: bool = False) -> DataFrame:
@@ -96,18 +103,19 @@ def write_all(spark: SparkSession, folder: str, out: str, stop_on_alerts: bool =
     Alerts are written first. With ``stop_on_alerts`` any alert ends the run there
     (``AlertsFound``), before a report is written."""
     lk = lookups(spark, folder)
-    directa = _enriched_direct(spark, folder)
-    calle = materialize(street.enrich(with_loaded_bundle(load_street_sales(spark, folder)), lk, EXTRA), "enriched-street")
-    compra = materialize(purchases.enrich(with_loaded_bundle(load_purchases(spark, folder)), lk), "enriched-purchases")
+    directa, direct_groups = _direct_sales(spark, folder)
+    calle = materialize(street.enrich(with_loaded_bundle(lines(spark, folder, STREET)), lk, EXTRA), "enriched-street")
+    compra = materialize(purchases.enrich(with_loaded_bundle(lines(spark, folder, PURCHASES)), lk), "enriched-purchases")
+    purchase_groups = materialize(purchases.groups_of_lines(compra), "purchase-groups")
     alerts = {
-        "directa_alerts": alerts_of_direct_sales(directa),
+        "directa_alerts": alerts_of_direct_sales(directa, direct_groups),
         "calle_alerts": line_alerts(calle, STREET.feed, street.ENRICHED_COLUMNS),
-        "compra_alerts": alerts_of_purchases(compra),
+        "compra_alerts": alerts_of_purchases(compra, purchase_groups),
     }
     reports = {
-        "directa": direct.report(directa),
+        "directa": direct.report_of_groups(direct_groups),
         "calle": street.report(calle),
-        "compra": consolidated.consolidated(purchases.groups(compra), calle),
+        "compra": consolidated.consolidated(purchase_groups, calle),
     }
 
     def write(name: str, df: DataFrame, sep: str) -> tuple[str, int]:
@@ -127,7 +135,7 @@ def write_all(spark: SparkSession, folder: str, out: str, stop_on_alerts: bool =
 
 def direct_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """All alerts of the direct sales report, by line."""
-    return alerts_of_direct_sales(_enriched_direct(spark, folder))
+    return alerts_of_direct_sales(*_direct_sales(spark, folder))
 
 
 def budget_run_outputs(spark: SparkSession, folder: str) -> DataFrame:
