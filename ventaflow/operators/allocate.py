@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ventaflow.functions.predicates import contains_any
-from ventaflow.operators.aggregate import exact_sum
+from ventaflow.operators.aggregate import exact_sum, exact_total
 from ventaflow.spec import EXCLUDED_SECTORS, UNASSIGNED
 
 EXCLUDED, POOL, NEGATIVE, RECIPIENT = "excluded", "pool", "negative", "recipient"
@@ -79,9 +79,10 @@ def level_factors(
     fine = list(levels[0])
     aggs = []
     for i, (v, r) in enumerate(measures):
+        total = exact_total(df, [v])
         aggs += [
-            exact_sum(F.when(F.col(r) == RECIPIENT, F.col(v))).alias(f"t0_{i}"),
-            exact_sum(F.when(F.col(r) == POOL, F.col(v))).alias(f"pool_{i}"),
+            total(F.when(F.col(r) == RECIPIENT, F.col(v))).alias(f"t0_{i}"),
+            total(F.when(F.col(r) == POOL, F.col(v))).alias(f"pool_{i}"),
             F.count(F.when(F.col(r) == POOL, F.lit(1))).alias(f"pools_{i}"),
         ]
     g = df.groupBy(*fine).agg(*aggs)

@@ -29,17 +29,19 @@ def clamped_weights(
     per key the total of those weights (column ``total_<name>``).
 
     ``measures`` maps weight name to measure column; null amounts count 0.
-    Rows with a null key or bucket are left out. The window runs over the
-    aggregated table (a handful of buckets per key), not over the rows.
+    Rows with a null key or bucket are left out.
     """
-    g = df.where(no_null_key([*keys, bucket])).groupBy(*keys, bucket).agg(
-        *[
-            F.greatest(exact_sum(m), F.lit(0)).alias(n)
-            for n, m in measures.items()
-        ]
-    )
+    sums = df.where(no_null_key([*keys, bucket])).groupBy(*keys, bucket).agg(*[exact_sum(m).alias(n) for n, m in measures.items()])
+    return clamped_sums(sums, keys, list(measures))
+
+
+def clamped_sums(sums: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """``clamped_weights`` from sums that have one row per key and bucket already.
+
+    The window runs over these sums (a handful of buckets per key), not over the rows."""
+    clamped = sums.withColumns({n: F.greatest(n, F.lit(0)) for n in names})
     w = Window.partitionBy(*keys)
-    return g.withColumns({f"total_{n}": F.sum(n).over(w) for n in measures})
+    return clamped.withColumns({f"total_{n}": F.sum(n).over(w) for n in names})
 
 
 @dataclass(frozen=True)

@@ -5,7 +5,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from ventaflow.operators import aggregate as agg
 from ventaflow.operators import consolidate as cons
@@ -34,10 +33,9 @@ REPORT_COLUMNS = (*SPLIT_GROUP, "tipologia", *REPORT_MEASURES, *ATTRIBUTES)
 
 def street_weights(enriched_street: DataFrame, measures: dict[str, str]) -> DataFrame:
     """Clamped sell-out weights per office, agent, product and shop type; the lines may hold copies."""
-    whole = all(enriched_street.schema[m].dataType == LongType() for m in measures.values())
-    total = agg.exact_long_sum if whole else agg.exact_sum
+    total = agg.exact_total(enriched_street, list(measures.values()))
     sums = agg.sum_lines(enriched_street, [*K_STREET, "tipologia"], measures, K_STREET, total)
-    return cons.clamped_weights(sums, K_STREET, "tipologia", {name: name for name in measures})
+    return cons.clamped_sums(sums, K_STREET, list(measures))
 
 
 def attributes(enriched_street: DataFrame) -> DataFrame:
