@@ -81,3 +81,16 @@ def test_the_jvm_can_compile_the_code_that_reads_sales_lines(spark, folder, caps
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
     assert sizes and max(sizes) <= 8000  # bytes of a method, beyond which the JVM only interprets it
+
+
+def test_lines_are_summed_in_one_hash_map(spark, folder):
+    df = purchases.group_sum(spark, folder)
+    df.collect()
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("codegen")
+    code = df._jdf.queryExecution().explainString(mode)
+    assert "doAggregateWithKeys" in code and "FastHashMap" not in code
+
+
+def test_amounts_without_marks_are_not_copied(spark, folder):
+    plan = _plan(purchases.group_sum(spark, folder))
+    assert "replace(" in plan and "translate(" not in plan

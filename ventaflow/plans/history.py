@@ -15,7 +15,7 @@ from ventaflow.operators.enrich import normalize_products, recode_agents
 from ventaflow.operators.lookup import sized_broadcast
 from ventaflow.plans import consolidated, purchases, street
 from ventaflow.plans.common import Lookups
-from ventaflow.session import input_key, keep_methods_compiled, materialize, shared_dir
+from ventaflow.session import input_key, materialize, shared_dir, suit_sales_lines
 from ventaflow.sources import lookup_sheet, uploads
 from ventaflow.sources.extracts import load_lines
 from ventaflow.sources.landing import feeds_of, require_feeds
@@ -151,7 +151,7 @@ def changes_by_corrections(lines: DataFrame, tolerance: float = 0.5) -> DataFram
     Without a file for each feed the run fails; lines that can't be read are
     written under the shared folder.
     """
-    keep_methods_compiled(lines.sparkSession)
+    suit_sales_lines(lines.sparkSession)
     require_feeds(lines.select(F.explode(feeds_of(F.col("file_path"))).alias("feed")), (*FEEDS, uploads.SHEET_FEED))
     first, latest = [materialize(pick(lines), "landed-lines") for pick in (uploads.first_uploads, uploads.latest_uploads)]
     materialize(uploads.rejected_lines(first.unionByName(latest), tuple(FEEDS.values())), "rejected-lines")

@@ -21,7 +21,7 @@ from ventaflow.plans import consolidated, direct, purchases, street
 from ventaflow.plans.alerts import EXTRA, with_loaded_bundle
 from ventaflow.plans.audit import unmapped_bundle
 from ventaflow.plans.common import Lookups, lines, load_purchases, lookup_sheet, lookups
-from ventaflow.session import input_key, keep_methods_compiled, new_run_dir, run_key, shared_dir
+from ventaflow.session import input_key, new_run_dir, run_key, shared_dir, suit_sales_lines
 from ventaflow.sources import uploads
 from ventaflow.sources.extracts import load_lines
 from ventaflow.sources.files import read_delimited, write_alerts, write_report
@@ -199,7 +199,7 @@ def write_run(
     def written(name, df, write):
         return store.run_output(f"{name}-{place}", f"{out}/{name}", lambda path: write(df, path))
 
-    keep_methods_compiled(spark)
+    suit_sales_lines(spark)
     enriched_p, enriched_d, enriched_s = map(enriched, (PURCHASES, DIRECT, STREET))
     groups = store.run_stage("summed_compra", lambda: purchases.groups_of_lines(enriched_p))
     direct_groups = store.run_stage("summed_directa", lambda: direct.groups_of_lines(enriched_d))
